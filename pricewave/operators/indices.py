@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewave.functions import fisher, fisher_components_agg, ratio, round_half_up
-from pricewave.operators.matching import mom_pairs, yoy_pairs
+from pricewave.operators.matching import matched_sums
 from pricewave.schemas import (
     CATEGORY,
     FISHER_MOM,
@@ -45,7 +45,7 @@ def restrict_categories(fact: DataFrame, categories: Iterable[int] | None) -> Da
 
 
 def fisher_components(pairs: DataFrame) -> DataFrame:
-    """``pairs, l_num, l_den, p_num, p_den`` per (date, category_id).
+    """``pairs, l_num, l_den, p_num, p_den`` per (date, category_id) from a table of pairs.
 
     A row is kept even when its sums are 0; both bases of a 28 February after a
     leap year count.
@@ -53,6 +53,19 @@ def fisher_components(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("date", "category_id").agg(*fisher_components_agg())
 
 
+def period_components(fact: DataFrame, months: int = 12) -> DataFrame:
+    """The same components per (date, category_id), computed from the panel in one pass.
+
+    Equivalent to ``fisher_components(match_periods(fact, months))`` but built
+    on :func:`matched_sums`, so the panel is read and shuffled once and no
+    pair is ever materialized.
+    """
+    per_sku = matched_sums(fact, months, same_category=True)
+    return per_sku.groupBy("date", "category_id").agg(
+        F.sum("pairs").alias("pairs"), *[F.sum(c).alias(c) for c in _SUMS]
+    )
+
+
 def overall_components(components: DataFrame) -> DataFrame:
     """Per-date sums of the category components, including categories whose own index is undefined."""
     return components.groupBy("date").agg(
@@ -131,7 +144,7 @@ def store_result(levels: DataFrame, index_type: str = FISHER_YOY, change: str =
 
 def yoy_components(fact: DataFrame, categories: Iterable[int] | None = None) -> DataFrame:
     """Year-over-year components per (date, category) of a fact panel."""
-    return fisher_components(yoy_pairs(restrict_categories(fact, categories)))
+    return period_components(restrict_categories(fact, categories), 12)
 
 
 def yoy_index(fact: DataFrame, categories: Iterable[int] | None = None) -> DataFrame:
@@ -175,22 +188,23 @@ def undefined_index_rows(components: DataFrame) -> DataFrame:
     )
 
 
-def panel_yoy(pairs_any_category: DataFrame) -> DataFrame:
-    """Daily Fisher index of the whole panel, SKUs matched on id alone.
+def panel_yoy(fact: DataFrame) -> DataFrame:
+    """Daily Fisher index of the whole panel, SKUs matched on id alone (category ignored).
 
     One row per date with pairs; the index is NULL (row kept) when a denominator is 0.
     """
-    sums = pairs_any_category.groupBy("date").agg(*fisher_components_agg())
+    per_sku = matched_sums(fact, 12, same_category=False)
+    sums = per_sku.groupBy("date").agg(*[F.sum(c).alias(c) for c in _SUMS])
     return _with_index(sums).select("date", "index_value", (F.col("index_value") - 100).alias("yoy_pct"))
 
 
-def sku_yoy(pairs: DataFrame) -> DataFrame:
+def sku_yoy(fact: DataFrame) -> DataFrame:
     """Fisher index for every SKU and day, stored form, dimension ``'sku'``.
 
     A SKU-day has one pair, or two on 28 February after a leap year; a 0
     denominator (no sales in either year) omits the row.
     """
-    per_sku = pairs.groupBy("date", "sku_id", "category_id").agg(*fisher_components_agg())
+    per_sku = matched_sums(fact, 12, same_category=True)
     return (
         _with_index(per_sku)
         .where(F.col("index_value").isNotNull())
@@ -207,15 +221,15 @@ def sku_yoy(pairs: DataFrame) -> DataFrame:
     )
 
 
-def jevons_yoy(pairs: DataFrame) -> DataFrame:
+def jevons_yoy(fact: DataFrame) -> DataFrame:
     """Unweighted Jevons year-over-year index per category and overall, stored form.
 
     ``100 * exp(mean(ln(p1 / p0)))`` over the pairs, each pair weighing the same;
     sales are ignored. The mean of logs is carried as a sum and a count so the
     overall level is again a partial and final aggregate.
     """
-    per_cat = pairs.groupBy("date", "category_id").agg(
-        F.sum(F.log(F.col("p1") / F.col("p0"))).alias("sum_log"), F.count(F.lit(1)).alias("pairs")
+    per_cat = matched_sums(fact, 12, same_category=True).groupBy("date", "category_id").agg(
+        F.sum("sum_log").alias("sum_log"), F.sum("pairs").alias("pairs")
     )
     overall = per_cat.groupBy("date").agg(F.sum("sum_log").alias("sum_log"), F.sum("pairs").alias("pairs"))
     levels = overall.select(
@@ -239,40 +253,30 @@ def fisher_mom(fact: DataFrame, categories: Iterable[int] | None = None) -> Data
     Bases move forward one calendar month; the change goes to ``mom_pct`` and
     ``yoy_pct`` is NULL.
     """
-    comps = fisher_components(mom_pairs(restrict_categories(fact, categories)))
+    comps = period_components(restrict_categories(fact, categories), 1)
     return store_result(index_levels(comps), FISHER_MOM, "mom")
 
 
 def index_for_dates(fact: DataFrame, dates: DataFrame, categories: Iterable[int] | None = None) -> DataFrame:
     """Stored-form year-over-year rows for the given current dates only.
 
-    ``dates`` has one column ``date``. Current facts are limited to those dates
-    and base facts to the days one year earlier, so the work is proportional to
-    the dates asked for. The date set is bounded by the calendar (a few thousand
-    days at most), which is what makes the semi-joins against it cheap.
+    ``dates`` has one column ``date``. The panel is cut to those dates and to
+    their base days one calendar year earlier (both 28 and 29 February for a
+    28 February after a leap year) with an equi-semi-join, so the work is
+    proportional to the dates asked for. The date set is bounded by the
+    calendar (a few thousand days at most).
     """
     wanted = dates.select("date").distinct()
-    fact = restrict_categories(fact, categories)
-    cur = fact.join(wanted, "date", "left_semi")
-    base_wanted = wanted.select(F.col("date").alias("_d"))
-    base = fact.join(base_wanted, F.add_months(fact["date"], 12) == base_wanted["_d"], "left_semi")
-    pairs = _pairs_from_sides(cur, base)
-    return store_result(index_levels(fisher_components(pairs)), FISHER_YOY, "yoy")
-
-
-def _pairs_from_sides(cur: DataFrame, base: DataFrame) -> DataFrame:
-    cur_p = cur.select(
-        "date", "sku_id", "category_id", F.col("price").cast("double").alias("p1"), F.col("sales").alias("q1")
-    )
-    base_p = base.select(
-        F.add_months("date", 12).alias("date"),
-        "sku_id",
-        "category_id",
-        F.col("date").alias("base_date"),
-        F.col("price").cast("double").alias("p0"),
-        F.col("sales").alias("q0"),
+    back = F.add_months("date", -12)
+    candidates = wanted.select(F.col("date").alias("_c"), F.explode(F.array(back, F.date_add(back, 1))).alias("date"))
+    bases = candidates.where(F.add_months("date", 12) == F.col("_c")).select("date")
+    needed = wanted.unionByName(bases).distinct()
+    panel = restrict_categories(fact, categories).join(needed, "date", "left_semi")
+    per_sku = matched_sums(panel, 12, same_category=True).join(wanted, "date", "left_semi")
+    comps = per_sku.groupBy("date", "category_id").agg(
+        F.sum("pairs").alias("pairs"), *[F.sum(c).alias(c) for c in _SUMS]
     )
-    return cur_p.join(base_p, ["date", "sku_id", "category_id"], "inner")
+    return store_result(index_levels(comps), FISHER_YOY, "yoy")
 
 
 def result_columns(df: DataFrame) -> DataFrame:
@@ -288,7 +292,7 @@ def projected_index(prices: DataFrame, sku_master: DataFrame) -> DataFrame:
     """
     weights = sku_master.select("sku_id", F.col("base_sales").alias("sales"))
     projected = prices.join(weights, "sku_id").select("date", "sku_id", "category_id", "price", "sales")
-    levels = index_levels(fisher_components(yoy_pairs(projected)))
+    levels = index_levels(period_components(projected, 12))
     return levels.where(F.col("index_value").isNotNull()).select(
         "date", "dimension", "dimension_id", "index_value", (F.col("index_value") - 100).alias("yoy_pct")
     )

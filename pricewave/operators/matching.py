@@ -76,3 +76,65 @@ def mom_pairs(fact: DataFrame) -> DataFrame:
     common year.
     """
     return match_periods(fact, 1, same_category=True)
+
+
+def matched_sums(fact: DataFrame, months: int = 12, same_category: bool = True) -> DataFrame:
+    """Sums over matched pairs per current date and SKU (and category), without a join.
+
+    Every fact row is emitted twice in one pass: as a *current* row on its own
+    date and as a *base* row on the date ``months`` calendar months later
+    (``add_months``, so 29 February feeds 28 February). Grouping by
+    ``(sku_id[, category_id], date)`` then puts each current row together with
+    exactly the base rows it matches, and every pair sum factors into sums
+    over the two sides::
+
+        pairs = n1 * n0          l_num = sum(p1) * sum(q0)   l_den = n1 * sum(p0*q0)
+        p_num = n0 * sum(p1*q1)  p_den = sum(p0) * sum(q1)
+        sum ln(p1/p0) = n0 * sum(ln p1) - n1 * sum(ln p0)
+
+    A group holds at most one current row per category and two base rows, so
+    groups are tiny whatever the data size. This reads the panel once and
+    shuffles it once (two rows per fact row), where a self-join reads it twice,
+    shuffles both sides and sorts them. Groups without both a current and a
+    base row are dropped: they have no pair.
+
+    Columns: ``date, sku_id[, category_id], pairs, l_num, l_den, p_num, p_den, sum_log``.
+    """
+    keys = ["sku_id", "category_id"] if same_category else ["sku_id"]
+    roles = F.explode(
+        F.array(
+            F.struct(F.lit(True).alias("is_cur"), F.col("date").alias("key_date")),
+            F.struct(F.lit(False).alias("is_cur"), plus_months("date", months).alias("key_date")),
+        )
+    )
+    stacked = fact.select(
+        *keys,
+        F.col("price").cast("double").alias("p"),
+        F.col("sales").cast("double").alias("q"),
+        roles.alias("role"),
+    ).select(*keys, "p", "q", F.col("role.is_cur").alias("is_cur"), F.col("role.key_date").alias("date"))
+    cur, base = F.col("is_cur"), ~F.col("is_cur")
+    p, q = F.col("p"), F.col("q")
+    sums = stacked.groupBy("date", *keys).agg(
+        F.count_if(cur).alias("n1"),
+        F.sum(F.when(cur, p)).alias("s_p1"),
+        F.sum(F.when(cur, q)).alias("s_q1"),
+        F.sum(F.when(cur, p * q)).alias("s_p1q1"),
+        F.sum(F.when(cur, F.log(p))).alias("s_lnp1"),
+        F.count_if(base).alias("n0"),
+        F.sum(F.when(base, p)).alias("s_p0"),
+        F.sum(F.when(base, q)).alias("s_q0"),
+        F.sum(F.when(base, p * q)).alias("s_p0q0"),
+        F.sum(F.when(base, F.log(p))).alias("s_lnp0"),
+    )
+    n1, n0 = F.col("n1"), F.col("n0")
+    return sums.where((n1 > 0) & (n0 > 0)).select(
+        "date",
+        *keys,
+        (n1 * n0).alias("pairs"),
+        (F.col("s_p1") * F.col("s_q0")).alias("l_num"),
+        (n1 * F.col("s_p0q0")).alias("l_den"),
+        (n0 * F.col("s_p1q1")).alias("p_num"),
+        (F.col("s_p0") * F.col("s_q1")).alias("p_den"),
+        (n0 * F.col("s_lnp1") - n1 * F.col("s_lnp0")).alias("sum_log"),
+    )

@@ -182,25 +182,25 @@ def undefined_index_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def panel_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily Fisher index of the whole panel with SKUs matched on id alone."""
-    return indices.panel_yoy(matching.yoy_pairs_any_category(_facts(spark, tables_dir)))
+    return indices.panel_yoy(_facts(spark, tables_dir))
 
 
 def category_move_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days where matching within the category and on SKU alone give different overall indices."""
     fact = _facts(spark, tables_dir)
     within = indices.overall_yoy(indices.yoy_components(fact))
-    anywhere = indices.panel_yoy(matching.yoy_pairs_any_category(fact))
+    anywhere = indices.panel_yoy(fact)
     return quality.category_move_gap(within, anywhere)
 
 
 def sku_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-over-year Fisher index for every SKU and day (stored form)."""
-    return indices.sku_yoy(matching.yoy_pairs(_facts(spark, tables_dir)))
+    return indices.sku_yoy(_facts(spark, tables_dir))
 
 
 def jevons_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unweighted Jevons year-over-year index per category and overall (stored form)."""
-    return indices.jevons_yoy(matching.yoy_pairs(_facts(spark, tables_dir)))
+    return indices.jevons_yoy(_facts(spark, tables_dir))
 
 
 def fisher_mom(spark: SparkSession, tables_dir: str) -> DataFrame:
