@@ -26,6 +26,11 @@ CSV_OPTIONS = {
 }
 
 
+#: Stands for a quoted empty field while reading, so that it stays an empty string
+#: instead of becoming NULL like an unquoted empty field.
+_EMPTY_MARK = "\u0001empty\u0001"
+
+
 class HeaderMismatchError(ValueError):
     """Files of one load do not share the same set of column names."""
 
@@ -61,13 +66,15 @@ def read_quotes_csv(
     Every file must have a header naming exactly ``columns`` in any order; a
     file whose header set differs fails the load (:class:`HeaderMismatchError`).
     Values are read as text and cast by name, so NULL, NaN and infinities keep
-    their meaning. With ``source_file`` the path of each row's file is carried
+    their meaning; an unquoted empty field is NULL and a quoted one (``""``) is
+    the empty string. With ``source_file`` the path of each row's file is carried
     as ``source_file``. Files are read in splits (no multi-line records), so a
     large file is spread over many tasks.
     """
     n = len(columns)
     raw_schema = StructType([StructField(f"_c{i}", StringType()) for i in range(n)])
     reader = spark.read.schema(raw_schema).option("header", "false").option("mode", "PERMISSIVE")
+    reader = reader.option("nullValue", "").option("emptyValue", _EMPTY_MARK)
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
     raw = reader.csv(list(paths) if not isinstance(paths, str) else paths).withColumn(
@@ -85,9 +92,11 @@ def read_quotes_csv(
         raise HeaderMismatchError(f"files without the expected header {sorted(columns)}: {names}")
 
     data = raw.where(~is_header).join(headers, "_file")
-    picked = [
-        F.element_at(values, F.array_position(F.col("_header"), c).cast("int")).alias(c) for c in columns
-    ]
+    def pick(c: str):
+        v = F.element_at(values, F.array_position(F.col("_header"), c).cast("int"))
+        return F.when(v == F.lit(_EMPTY_MARK), F.lit("")).otherwise(v).alias(c)
+
+    picked = [pick(c) for c in columns]
     out = data.select(*picked, "_file")
     typed = [
         F.col(f.name).cast(f.dataType).alias(f.name) for f in QUOTES_SCHEMA.fields if f.name in columns
