@@ -1,0 +1,27 @@
+"""Joins against small lookup tables.
+
+A lookup keyed by a few values (categories, files) must not be joined by
+hash-partitioning the big side on that key: one hot category or file would
+land in one task. Such lookups are broadcast, but only after their size is
+measured against a bound; above it the planner's own join is used.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest lookup (rows) broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``lookup``, broadcasting ``lookup`` when it has at most ``max_rows`` rows.
+
+    The row count is measured first (one small job over the lookup); a larger
+    lookup falls back to the planner's choice, where adaptive execution can
+    still split skewed partitions.
+    """
+    if lookup.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(lookup), on, how)
+    return big.join(lookup, on, how)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewave.functions import is_valid_price
+from pricewave.operators.joins import join_lookup
 
 
 def forward_fill(fact: DataFrame) -> DataFrame:
@@ -84,14 +85,14 @@ def project_prices(
 
     SKUs without a category or without a usable list price are left out;
     listing dates are ignored. Days without a rate row give no row. Prices are
-    rounded half up to 4 decimals. The growth table is small (categories by
-    days) and joins every SKU of its category; the planner broadcasts it when
-    its measured size allows.
+    rounded half up to 4 decimals. The growth table is bounded by categories
+    times span days, whatever the number of SKUs, so it is broadcast (after
+    measuring it) rather than hash-joined on a handful of category keys.
     """
     skus = sku_master.where(F.col("category_id").isNotNull() & is_valid_price("list_price")).select(
         "sku_id", "category_id", "list_price"
     )
     growth = category_growth(rates, start, end, bounds)
-    return skus.join(growth, "category_id").select(
+    return join_lookup(skus, growth, "category_id").select(
         "sku_id", "category_id", "date", F.round(F.col("list_price") * F.col("growth"), 4).alias("price")
     )

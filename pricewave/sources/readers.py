@@ -65,6 +65,8 @@ def read_quotes_csv(
 
     Every file must have a header naming exactly ``columns`` in any order; a
     file whose header set differs fails the load (:class:`HeaderMismatchError`).
+    One pass finds each file's header row; the resulting map (one small row
+    per file, like the file listing itself) is broadcast to bind the columns.
     Values are read as text and cast by name, so NULL, NaN and infinities keep
     their meaning; an unquoted empty field is NULL and a quoted one (``""``) is
     the empty string. With ``source_file`` the path of each row's file is carried
@@ -84,14 +86,20 @@ def read_quotes_csv(
     expected = F.array(*[F.lit(c) for c in sorted(columns)])
     is_header = F.coalesce(F.array_sort(values) == expected, F.lit(False))
 
-    headers = raw.where(is_header).select("_file", values.alias("_header"))
-    files = raw.groupBy("_file").agg(F.count_if(is_header).alias("_headers"))
-    bad = files.where(F.col("_headers") != 1).limit(5).collect()
+    per_file = raw.groupBy("_file").agg(
+        F.count_if(is_header).alias("_headers"), F.max(F.when(is_header, values)).alias("_header")
+    ).collect()
+    bad = [r["_file"] for r in per_file if r["_headers"] != 1]
     if bad:
-        names = ", ".join(r["_file"] for r in bad)
+        names = ", ".join(sorted(bad)[:5])
         raise HeaderMismatchError(f"files without the expected header {sorted(columns)}: {names}")
+    kept = [c for c in QUOTES_SCHEMA.names if c in columns] + (["source_file"] if source_file else [])
+    if not per_file:
+        return spark.createDataFrame([], QUOTES_SCHEMA).select(*kept)
+    header_schema = "_file string, _header array<string>"
+    headers = spark.createDataFrame([(r["_file"], list(r["_header"])) for r in per_file], header_schema)
+    data = raw.where(~is_header).join(F.broadcast(headers), "_file")
 
-    data = raw.where(~is_header).join(headers, "_file")
     def pick(c: str):
         v = F.element_at(values, F.array_position(F.col("_header"), c).cast("int"))
         return F.when(v == F.lit(_EMPTY_MARK), F.lit("")).otherwise(v).alias(c)
