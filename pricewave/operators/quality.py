@@ -179,3 +179,40 @@ def dedupe_index_history(history: DataFrame) -> DataFrame:
 def quote_columns(df: DataFrame) -> DataFrame:
     """Select the raw quote columns in their usual order."""
     return df.select(*QUOTE_COLUMNS)
+
+
+def sku_price_jumps(fact: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Fact rows whose price moved by ``factor`` or more against the SKU's previous fact day.
+
+    Compared within the same SKU and category, whatever the gap in days; a
+    ratio of at least ``factor`` or at most ``1 / factor`` is a jump (price
+    typos by 10, feeds in cents, mistaken repricings). One window per SKU and
+    category, holding one row per day.
+    """
+    w = Window.partitionBy("sku_id", "category_id").orderBy("date")
+    price = F.col("price").cast("double")
+    steps = fact.select(
+        "date",
+        "sku_id",
+        "category_id",
+        F.lag("date").over(w).alias("prev_date"),
+        F.lag(price).over(w).alias("prev_price"),
+        price.alias("price"),
+    ).withColumn("ratio", F.col("price") / F.col("prev_price"))
+    return steps.where((F.col("ratio") >= F.lit(factor)) | (F.col("ratio") <= F.lit(1.0 / factor)))
+
+
+def daily_jump_share(fact: DataFrame, factor: float = 5.0) -> DataFrame:
+    """Per day: SKU-days with a previous day, how many jumped by ``factor``, and their share.
+
+    A feed-wide incident (a day quoted in cents) shows as a day with a large
+    share, where single typos stay near 0.
+    """
+    w = Window.partitionBy("sku_id", "category_id").orderBy("date")
+    price = F.col("price").cast("double")
+    ratio = price / F.lag(price).over(w)
+    steps = fact.select("date", ratio.alias("ratio")).where(F.col("ratio").isNotNull())
+    jumped = (F.col("ratio") >= F.lit(factor)) | (F.col("ratio") <= F.lit(1.0 / factor))
+    return steps.groupBy("date").agg(
+        F.count(F.lit(1)).alias("compared"), F.count_if(jumped).alias("jumps")
+    ).withColumn("share", F.col("jumps") / F.col("compared"))

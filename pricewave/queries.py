@@ -333,3 +333,16 @@ def dedupe_index_history(spark: SparkSession, tables_dir: str, warehouse: Wareho
 def index_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing days inside each stored result series."""
     return quality.index_series_gaps(_history(spark, tables_dir))
+
+
+# ---- price jumps in the panel ----------------------------------------------------------
+
+
+def sku_price_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily fact prices that moved by a factor of 5 or more against the SKU's previous day."""
+    return quality.sku_price_jumps(_facts(spark, tables_dir))
+
+
+def daily_jump_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the share of SKU prices that jumped by a factor of 5 or more (feed-wide incidents)."""
+    return quality.daily_jump_share(_facts(spark, tables_dir))

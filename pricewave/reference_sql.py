@@ -414,6 +414,25 @@ SELECT dimension, dimension_id, index_type, CAST(prev + INTERVAL 1 DAY AS DATE)
        CAST(date - INTERVAL 1 DAY AS DATE) AS gap_end, CAST(date - prev - 1 AS INTEGER) AS days
 FROM l WHERE date - prev > 1"""
 
+_STEPS = "WITH " + _FACT + """,
+steps AS (
+  SELECT date, sku_id, category_id,
+         lag(date) OVER (PARTITION BY sku_id, category_id ORDER BY date) AS prev_date,
+         lag(CAST(price AS DOUBLE)) OVER (PARTITION BY sku_id, category_id ORDER BY date) AS prev_price,
+         CAST(price AS DOUBLE) AS price
+  FROM fact
+),
+ratios AS (SELECT *, price / prev_price AS ratio FROM steps)"""
+
+SKU_PRICE_JUMPS_SQL = _STEPS + """
+SELECT date, sku_id, category_id, prev_date, prev_price, price, ratio FROM ratios
+WHERE ratio >= 5.0 OR ratio <= 0.2"""
+
+DAILY_JUMP_SHARE_SQL = _STEPS + """
+SELECT date, count(*) AS compared, count(*) FILTER (WHERE ratio >= 5.0 OR ratio <= 0.2) AS jumps,
+       (count(*) FILTER (WHERE ratio >= 5.0 OR ratio <= 0.2)) / count(*) AS share
+FROM ratios WHERE ratio IS NOT NULL GROUP BY date"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "valid_quotes": VALID_QUOTES_SQL,
@@ -462,4 +481,6 @@ REFERENCE_SQL = {
     "export_index_csv": EXPORT_INDEX_CSV_SQL,
     "dedupe_index_history": DEDUPE_INDEX_HISTORY_SQL,
     "index_series_gaps": INDEX_SERIES_GAPS_SQL,
+    "sku_price_jumps": SKU_PRICE_JUMPS_SQL,
+    "daily_jump_share": DAILY_JUMP_SHARE_SQL,
 }

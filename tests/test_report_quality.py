@@ -170,3 +170,12 @@ def test_projection_clamps_rates_and_skips_bad_skus(spark):
     rows = panel.project_prices(skus, rates, "2025-05-01", "2025-05-31").orderBy("date").collect()
     assert {r["sku_id"] for r in rows} == {1}
     assert [r["price"] for r in rows] == pytest.approx([round(100 * (1 + 0.02 / 365), 4)] * 3)
+
+
+def test_sku_price_jumps_and_daily_share(spark):
+    f = fact(spark, [(1, 100, "2027-03-13", 10, 1), (1, 100, "2027-03-14", 1000, 1), (1, 100, "2027-03-16", 10, 1),
+                     (2, 100, "2027-03-13", 4, 1), (2, 100, "2027-03-14", 4.5, 1), (1, 200, "2027-03-14", 1, 1)])
+    jumps = sorted((r["date"], r["ratio"]) for r in quality.sku_price_jumps(f).collect())
+    assert jumps == [(d("2027-03-14"), 100.0), (d("2027-03-16"), 0.01)]
+    share = {r["date"]: (r["compared"], r["jumps"]) for r in quality.daily_jump_share(f).collect()}
+    assert share == {d("2027-03-14"): (2, 1), d("2027-03-16"): (1, 1)}
