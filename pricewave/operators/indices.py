@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewave.functions import fisher, fisher_components_agg, ratio, round_half_up
-from pricewave.operators.joins import join_lookup
 from pricewave.operators.matching import matched_sums
 from pricewave.schemas import (
     CATEGORY,
@@ -272,8 +271,9 @@ def index_for_dates(fact: DataFrame, dates: DataFrame, categories: Iterable[int]
     candidates = wanted.select(F.col("date").alias("_c"), F.explode(F.array(back, F.date_add(back, 1))).alias("date"))
     bases = candidates.where(F.add_months("date", 12) == F.col("_c")).select("date")
     needed = wanted.unionByName(bases).distinct()
-    panel = join_lookup(restrict_categories(fact, categories), needed, "date", "left_semi")
-    per_sku = join_lookup(matched_sums(panel, 12, same_category=True), wanted, "date", "left_semi")
+    # A set of distinct dates is bounded by the calendar (366 a year), so it is broadcast.
+    panel = restrict_categories(fact, categories).join(F.broadcast(needed), "date", "left_semi")
+    per_sku = matched_sums(panel, 12, same_category=True).join(F.broadcast(wanted), "date", "left_semi")
     comps = per_sku.groupBy("date", "category_id").agg(
         F.sum("pairs").alias("pairs"), *[F.sum(c).alias(c) for c in _SUMS]
     )
