@@ -268,7 +268,9 @@ def index_for_dates(fact: DataFrame, dates: DataFrame, categories: Iterable[int]
     """
     wanted = dates.select("date").distinct()
     back = F.add_months("date", -12)
-    candidates = wanted.select(F.col("date").alias("_c"), F.explode(F.array(back, F.date_add(back, 1))).alias("date"))
+    candidates = wanted.select(
+        F.col("date").alias("_c"), F.explode(F.array(back, F.date_add(back, 1))).alias("date")
+    )
     bases = candidates.where(F.add_months("date", 12) == F.col("_c")).select("date")
     needed = wanted.unionByName(bases).distinct()
     # A set of distinct dates is bounded by the calendar (366 a year), so it is broadcast.

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_lookup(
+    big: DataFrame, lookup: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Join ``big`` with ``lookup``, broadcasting ``lookup`` when it has at most ``max_rows`` rows.
 
     The row count is measured first (one small job over the lookup); a larger

@@ -138,7 +138,9 @@ def refresh_all(spark: SparkSession, load_quotes, warehouse: Warehouse) -> DataF
     result = compute_yoy_index(fact, warehouse)
     export_index_csv(result, warehouse)
     counts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        spark.read.parquet(path)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("table_name"), "rows")
         for name, path in (
             ("fact_price_daily", warehouse.fact),
             ("dim_product", warehouse.dim),

@@ -10,6 +10,9 @@ return what they stored.
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +36,16 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "yoy_history")
 
 
-def _wh(spark: SparkSession, name: str, warehouse: Warehouse | None) -> Warehouse:
-    return warehouse or default_warehouse(spark, name)
+def _wh(spark: SparkSession, name: str, warehouse: Warehouse | None, tables_dir: str = "") -> Warehouse:
+    """The warehouse a job query writes to: the given one, or its own folder per query and input.
+
+    Keying the folder by the input folder keeps stored tables of different
+    inputs apart, so an incremental job never updates tables built from other data.
+    """
+    if warehouse is not None:
+        return warehouse
+    key = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    return default_warehouse(spark, name).child(key)
 
 
 # ---- raw quotes --------------------------------------------------------------------------
@@ -47,7 +58,8 @@ def valid_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_quotes(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Quarantine: every raw quote the ingest drops, with its reason; stored as a table."""
-    return plans.quarantine_quotes(_quotes(spark, tables_dir), _wh(spark, "rejected_quotes", warehouse))
+    wh = _wh(spark, "rejected_quotes", warehouse, tables_dir)
+    return plans.quarantine_quotes(_quotes(spark, tables_dir), wh)
 
 
 def clean_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +69,8 @@ def clean_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_quotes(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Whole ingest job: validate, clean and store ``fact_price_daily``; returns the stored facts."""
-    return plans.ingest_quotes(_quotes(spark, tables_dir), _wh(spark, "ingest_quotes", warehouse))
+    wh = _wh(spark, "ingest_quotes", warehouse, tables_dir)
+    return plans.ingest_quotes(_quotes(spark, tables_dir), wh)
 
 
 def jevons_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +100,7 @@ def raw_file_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_raw_monthly_csv(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store raw quotes as headed CSV, one folder per arrival month; rows written per month."""
-    wh = _wh(spark, "write_raw_monthly_csv", warehouse)
+    wh = _wh(spark, "write_raw_monthly_csv", warehouse, tables_dir)
     return plans.write_raw_monthly_csv(_quotes(spark, tables_dir), wh.path("bronze_csv"))
 
 
@@ -111,7 +124,7 @@ def inject_faults_hashed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_month_summary(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Audit of the stored fact table per month partition: rows, SKUs, days and sales."""
-    wh = _wh(spark, "fact_month_summary", warehouse)
+    wh = _wh(spark, "fact_month_summary", warehouse, tables_dir)
     plans.ingest_quotes(_quotes(spark, tables_dir), wh)
     stored = spark.read.parquet(wh.fact)
     return stored.groupBy(F.col("month").cast("string").alias("month")).agg(
@@ -129,7 +142,8 @@ def product_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_product_dim(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Whole dimension job: store ``dim_product``, one row per SKU, from the facts."""
-    return plans.build_product_dim(_facts(spark, tables_dir), _wh(spark, "build_product_dim", warehouse))
+    wh = _wh(spark, "build_product_dim", warehouse, tables_dir)
+    return plans.build_product_dim(_facts(spark, tables_dir), wh)
 
 
 def sku_category_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,18 +251,18 @@ def yoy_daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compute_yoy_index(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Whole index job: ingest, index with jump check, store ``index_result``; returns it."""
-    wh = _wh(spark, "compute_yoy_index", warehouse)
+    wh = _wh(spark, "compute_yoy_index", warehouse, tables_dir)
     fact = plans.ingest_quotes(_quotes(spark, tables_dir), wh)
     return plans.compute_yoy_index(fact, wh)
 
 
 def index_for_window(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Recompute February 2029 only and replace those dates in the stored index result."""
-    wh = _wh(spark, "index_for_window", warehouse)
+    wh = _wh(spark, "index_for_window", warehouse, tables_dir)
     fact = plans.ingest_quotes(_quotes(spark, tables_dir), wh)
     try:
         read_result(spark, wh.result)
-    except Exception:
+    except AnalysisException:
         plans.compute_yoy_index(fact, wh)
     return plans.index_for_window(fact, wh, "2029-02-01", "2029-02-28")
 
@@ -275,19 +289,19 @@ def projected_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Whole import run: facts, dimension, index result and export; nothing on empty input."""
-    wh = _wh(spark, "refresh_all", warehouse)
+    wh = _wh(spark, "refresh_all", warehouse, tables_dir)
     return plans.refresh_all(spark, lambda: _quotes(spark, tables_dir), wh)
 
 
 def faulted_refresh(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Full run on corrupted input: inject faults and repeats, then refresh every table."""
-    wh = _wh(spark, "faulted_refresh", warehouse)
+    wh = _wh(spark, "faulted_refresh", warehouse, tables_dir)
     return plans.faulted_refresh(spark, _quotes(spark, tables_dir).select(*QUOTE_COLUMNS), wh)
 
 
 def quotes_to_chart(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """End to end: refresh from raw quotes, then the daily chart table of the stored index."""
-    wh = _wh(spark, "quotes_to_chart", warehouse)
+    wh = _wh(spark, "quotes_to_chart", warehouse, tables_dir)
     plans.refresh_all(spark, lambda: _quotes(spark, tables_dir), wh)
     return report.daily_chart_series(read_result(spark, wh.result))
 
@@ -317,17 +331,20 @@ def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_yoy(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Whole report job: daily chart table, and the compressed export written."""
-    return plans.report_yoy(_history(spark, tables_dir), _wh(spark, "report_yoy", warehouse), "D")
+    wh = _wh(spark, "report_yoy", warehouse, tables_dir)
+    return plans.report_yoy(_history(spark, tables_dir), wh, "D")
 
 
 def export_index_csv(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Export every stored result row, four columns, as one gzip CSV; returns the exported rows."""
-    return plans.export_index_csv(_history(spark, tables_dir), _wh(spark, "export_index_csv", warehouse))
+    wh = _wh(spark, "export_index_csv", warehouse, tables_dir)
+    return plans.export_index_csv(_history(spark, tables_dir), wh)
 
 
 def dedupe_index_history(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Distinct stored result rows with copies and rerun conflicts; the repaired table is stored."""
-    return plans.store_deduped_history(_history(spark, tables_dir), _wh(spark, "dedupe_index_history", warehouse))
+    wh = _wh(spark, "dedupe_index_history", warehouse, tables_dir)
+    return plans.store_deduped_history(_history(spark, tables_dir), wh)
 
 
 def index_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

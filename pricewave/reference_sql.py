@@ -332,7 +332,8 @@ WITH rates AS (
 ),
 f AS (
   SELECT category_id, date,
-         CASE WHEN annual_rate IS NULL THEN 1.0 ELSE 1.0 + least(greatest(annual_rate, 0.0), 0.02) / 365.0 END AS factor
+         CASE WHEN annual_rate IS NULL THEN 1.0
+              ELSE 1.0 + least(greatest(annual_rate, 0.0), 0.02) / 365.0 END AS factor
   FROM rates
 ),
 g AS (
