@@ -18,6 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewave.operators.joins import join_lookup
 from pricewave.schemas import FAULT_RATE
 
 #: Resolution of the hash buckets used to rank rows within a group: 2**20 buckets.
@@ -67,7 +68,8 @@ def lowest_per_group(
             F.max(q).alias(f"_q_{name}"),
         ]
     bounds = buckets.groupBy(group).agg(*aggs)
-    joined = keyed.join(bounds, group, "left")
+    # One row per group: broadcast it, so a hot group is never hash-partitioned into one task.
+    joined = join_lookup(keyed, bounds, group, "left")
 
     on_boundary = F.lit(False)
     for name in names:

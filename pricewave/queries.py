@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pricewave import plans
 from pricewave.operators import clean, dimension, faults, indices, matching, panel, quality, report
 from pricewave.schemas import CONFIGURED_CATEGORIES, QUOTE_COLUMNS
-from pricewave.sources.readers import read_quotes, read_result, read_table, table_path
+from pricewave.sources.readers import read_fact_for_dates, read_quotes, read_result, read_table, table_path
 from pricewave.sources.warehouse import Warehouse, default_warehouse
 
 
@@ -264,7 +264,8 @@ def index_for_window(spark: SparkSession, tables_dir: str, warehouse: Warehouse
         read_result(spark, wh.result)
     except AnalysisException:
         plans.compute_yoy_index(fact, wh)
-    return plans.index_for_window(fact, wh, "2029-02-01", "2029-02-28")
+    window = read_fact_for_dates(spark, wh.fact, "2029-02-01", "2029-02-28")
+    return plans.index_for_window(window, wh, "2029-02-01", "2029-02-28")
 
 
 # ---- projections -----------------------------------------------------------------------

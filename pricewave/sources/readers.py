@@ -119,6 +119,24 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("date", "sku_id", "category_id", "price", "sales")
 
 
+def read_fact_for_dates(spark: SparkSession, path: str, start, end) -> DataFrame:
+    """Stored facts needed to index dates ``start`` to ``end``: those days and one year earlier.
+
+    Filters on the ``month`` partition column as well as on ``date``, so only the
+    month folders of the window and of the year before are listed and read (a
+    filter on ``date`` alone cannot prune a partition derived from it).
+    """
+    first = F.add_months(F.lit(start).cast("date"), -12)
+    lo = F.date_format(first, "yyyyMM")
+    hi = F.date_format(F.lit(end).cast("date"), "yyyyMM")
+    df = spark.read.parquet(path)
+    month = F.col("month").cast("string")
+    pruned = df.where((month >= lo) & (month <= hi))
+    return pruned.where(F.col("date").between(first, F.lit(end).cast("date"))).select(
+        "date", "sku_id", "category_id", "price", "sales"
+    )
+
+
 def read_result(spark: SparkSession, path: str) -> DataFrame:
     """The stored index result table (partition column dropped)."""
     return spark.read.parquet(path).select(*RESULT_COLUMNS)

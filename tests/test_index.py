@@ -189,3 +189,14 @@ def test_index_for_dates_equals_full_index_on_those_dates(spark):
     part = sorted(tuple(r) for r in indices.index_for_dates(f, dates).collect())
     full = sorted(tuple(r) for r in indices.yoy_index(f).where(F.col("date") >= "2029-02-28").collect())
     assert part == full and len(part) == 4
+
+
+def test_repartitioning_changes_nothing(spark):
+    from pricewave.operators import clean
+    from pricewave.sources.readers import read_quotes, table_path
+    from tests.conftest import data_dir
+
+    q = read_quotes(spark, table_path(data_dir("sf0.001"), "quotes"))
+    a = sorted(tuple(r) for r in indices.yoy_index(clean.fact_rows(q.coalesce(1))).collect())
+    b = sorted(tuple(r) for r in indices.yoy_index(clean.fact_rows(q.repartition(7, "name"))).collect())
+    assert len(a) == len(b) and a == b

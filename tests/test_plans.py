@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricewave import queries
 from tests.conftest import data_dir
@@ -51,3 +52,17 @@ def test_quote_scan_prunes_columns_and_pushes_filters(spark):
 def test_aggregates_are_partial_before_the_shuffle(spark):
     plan = queries.clean_quotes(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "partial_avg" in plan and "partial_sum" in plan
+
+
+def test_window_read_prunes_month_partitions(spark, warehouse):
+    from pricewave import plans
+    from pricewave.sources.readers import read_fact_for_dates, read_quotes, table_path
+
+    plans.ingest_quotes(read_quotes(spark, table_path(data_dir("sf0.001"), "quotes")), warehouse)
+    df = read_fact_for_dates(spark, warehouse.fact, "2029-02-01", "2029-02-28")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+    months = {r["m"] for r in df.select(F.date_format("date", "yyyyMM").alias("m")).distinct().collect()}
+    assert months <= {"202802", "202803", "202804", "202805", "202806", "202807", "202808", "202809", "202810",
+                      "202811", "202812", "202901", "202902"}
+    assert df.where(F.col("date") < "2028-02-01").count() == 0
