@@ -69,9 +69,12 @@ def write_monthly_csv(quotes: DataFrame, path: str, columns: list[str]) -> None:
 
     The month comes from the ``source_file`` name. Values are written as they
     are: no trimming, NULL as an empty field, NaN and infinities as text.
+    There is no shuffle: each task writes its rows into the folders of the
+    months it holds (raw rows arrive grouped by file, so mostly one or two),
+    and a month holding a large share of the rows is written by many tasks.
     """
     month = F.regexp_extract("source_file", r"(\d{4}-\d{2})", 1)
-    rows = quotes.select(*columns, month.alias("month")).repartition("month")
+    rows = quotes.select(*columns, month.alias("month"))
     writer = rows.write.mode("overwrite").option("header", "true").option("nullValue", "")
     writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy("month")
     for k, v in CSV_OPTIONS.items():
