@@ -102,7 +102,7 @@ FISHER_MOM = "fisher_mom"
 JEVONS = "jevons"
 
 # Default parameters of the jobs.
-#: The five categories of the original configuration.
+#: The five categories of the default category list (the restricted index uses them).
 CONFIGURED_CATEGORIES = (1101010001, 1101010002, 1101010003, 1101010004, 1101010005)
 #: Largest allowed day-to-day change of the overall year-over-year series, as a fraction;
 #: the alert fires above 100 times this many percentage points.

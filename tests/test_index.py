@@ -9,7 +9,7 @@ from pricewave.functions import fisher, fisher_components_agg
 from pricewave.operators import indices, matching, quality
 from tests.builders import d, fact
 
-E1 = [
+TWO_CATEGORIES = [
     (1, 100, "2026-05-01", 10, 5),
     (1, 100, "2027-05-01", 12, 4),
     (2, 200, "2026-05-01", 20, 10),
@@ -48,7 +48,7 @@ def test_no_prior_year_gives_no_rows(spark):
 
 
 def test_overall_weights_categories_by_components(spark):
-    comps = indices.yoy_components(fact(spark, E1))
+    comps = indices.yoy_components(fact(spark, TWO_CATEGORIES))
     cat = {r["category_id"]: r["index_value"] for r in indices.category_yoy(comps).collect()}
     assert cat[100] == pytest.approx(120.0) and cat[200] == pytest.approx(95.0)
     (ov,) = indices.overall_components(comps).collect()
@@ -108,12 +108,12 @@ def test_category_move_breaks_within_category_match_only(spark):
 
 def test_listed_categories_leave_others_out_of_overall(spark):
     res = {(r["dimension"], r["dimension_id"]): float(r["index_value"])
-           for r in indices.yoy_index(fact(spark, E1), categories=[100]).collect()}
+           for r in indices.yoy_index(fact(spark, TWO_CATEGORIES), categories=[100]).collect()}
     assert res == {("overall", "ALL"): 120.0, ("category", "100"): 120.0}
 
 
 def test_stored_result_rounding_and_labels(spark):
-    rows = indices.yoy_index(fact(spark, E1)).collect()
+    rows = indices.yoy_index(fact(spark, TWO_CATEGORIES)).collect()
     ov = [r for r in rows if r["dimension"] == "overall"][0]
     assert ov["dimension_id"] == "ALL" and ov["index_type"] == "fisher_yoy"
     assert str(ov["index_value"]) == "99.283145" and str(ov["yoy_pct"]) == "-0.7169"
@@ -121,14 +121,14 @@ def test_stored_result_rounding_and_labels(spark):
 
 
 def test_formulas_fisher_lies_between_laspeyres_and_paasche(spark):
-    rows = indices.index_formulas(indices.yoy_components(fact(spark, E1))).collect()
+    rows = indices.index_formulas(indices.yoy_components(fact(spark, TWO_CATEGORIES))).collect()
     for r in rows:
         lo, hi = sorted([r["laspeyres"], r["paasche"]])
         assert lo - 1e-9 <= r["fisher"] <= hi + 1e-9
 
 
 def test_single_pass_sums_equal_join_sums(spark):
-    rows = E1 + [(3, 100, "2027-02-28", 7, 3), (3, 100, "2028-02-28", 8, 2), (3, 100, "2028-02-29", 9, 1),
+    rows = TWO_CATEGORIES + [(3, 100, "2027-02-28", 7, 3), (3, 100, "2028-02-28", 8, 2), (3, 100, "2028-02-29", 9, 1),
                  (3, 100, "2029-02-28", 10, 4), (4, 200, "2027-02-28", 5, 0), (4, 200, "2028-02-28", 6, 2)]
     f = fact(spark, rows)
     a = {(r["date"], r["category_id"]): r for r in indices.fisher_components(matching.yoy_pairs(f)).collect()}
