@@ -70,11 +70,15 @@ def checkpoint_dir(spark: SparkSession, fallback: Warehouse | None = None) -> st
     ``DataFrame.checkpoint()`` writes there, so it must be shared storage that
     survives the loss of an executor.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no local context; the server owns the setting.
+        return configured or ""
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     target = configured or (fallback or default_warehouse(spark)).path("_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
