@@ -299,3 +299,38 @@ def projected_index(prices: DataFrame, sku_master: DataFrame) -> DataFrame:
     return levels.where(F.col("index_value").isNotNull()).select(
         "date", "dimension", "dimension_id", "index_value", (F.col("index_value") - 100).alias("yoy_pct")
     )
+
+
+def category_contributions(components: DataFrame) -> DataFrame:
+    """Exact additive split of the overall Fisher change into category contributions.
+
+    With overall sums ``A = l_den, B = l_num, C = p_den, D = p_num`` and the
+    Fisher quantity index ``Q = sqrt((C / A) * (D / B))``, category ``c``
+    contributes (in percentage points of the overall ``yoy_pct``)::
+
+        100 * ((B_c - A_c) + (D_c - C_c) / Q) / (A + C / Q)
+
+    which weights each SKU's price relative by ``p0 * (q0 + q1 / Q)``; the
+    contributions of a date add up to the overall change exactly. Dates whose
+    overall index is undefined have no rows. Works on the small component
+    table only (one row per day and category).
+    """
+    overall = overall_components(components).select(
+        "date",
+        F.col("l_num").alias("_B"),
+        F.col("l_den").alias("_A"),
+        F.col("p_num").alias("_D"),
+        F.col("p_den").alias("_C"),
+    )
+    q = F.sqrt(ratio("_C", "_A") * ratio("_D", "_B"))
+    with_q = overall.withColumn("_Q", q).where(F.col("_Q").isNotNull() & (F.col("_Q") > 0))
+    with_q = with_q.withColumn("overall_yoy_pct", fisher("_B", "_A", "_D", "_C") - 100)
+    joined = components.join(with_q, "date")
+    num = (F.col("l_num") - F.col("l_den")) + (F.col("p_num") - F.col("p_den")) / F.col("_Q")
+    den = F.col("_A") + F.col("_C") / F.col("_Q")
+    return joined.select(
+        "date",
+        "category_id",
+        (F.lit(100.0) * num / den).alias("contribution"),
+        "overall_yoy_pct",
+    )

@@ -364,3 +364,8 @@ def sku_price_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_jump_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, the share of SKU prices that jumped by a factor of 5 or more (feed-wide incidents)."""
     return quality.daily_jump_share(_facts(spark, tables_dir))
+
+
+def category_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, each category's share of the overall year-over-year change, adding up exactly."""
+    return indices.category_contributions(indices.yoy_components(_facts(spark, tables_dir)))

@@ -434,6 +434,18 @@ SELECT date, count(*) AS compared, count(*) FILTER (WHERE ratio >= 5.0 OR ratio
        (count(*) FILTER (WHERE ratio >= 5.0 OR ratio <= 0.2)) / count(*) AS share
 FROM ratios WHERE ratio IS NOT NULL GROUP BY date"""
 
+CATEGORY_CONTRIBUTIONS_SQL = "WITH " + _FACT + _pairs() + _COMPS + """,
+q AS (
+  SELECT date, l_num AS b, l_den AS a, p_num AS d, p_den AS c,
+         sqrt((p_den / NULLIF(l_den, 0)) * (p_num / NULLIF(l_num, 0))) AS qf
+  FROM ov
+)
+SELECT comps.date, comps.category_id,
+       100 * ((comps.l_num - comps.l_den) + (comps.p_num - comps.p_den) / qf) / (a + c / qf) AS contribution,
+       100 * sqrt((b / a) * (d / c)) - 100 AS overall_yoy_pct
+FROM comps JOIN q ON comps.date = q.date
+WHERE qf IS NOT NULL AND qf > 0"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "valid_quotes": VALID_QUOTES_SQL,
@@ -484,4 +496,5 @@ REFERENCE_SQL = {
     "index_series_gaps": INDEX_SERIES_GAPS_SQL,
     "sku_price_jumps": SKU_PRICE_JUMPS_SQL,
     "daily_jump_share": DAILY_JUMP_SHARE_SQL,
+    "category_contributions": CATEGORY_CONTRIBUTIONS_SQL,
 }

@@ -200,3 +200,19 @@ def test_repartitioning_changes_nothing(spark):
     a = sorted(tuple(r) for r in indices.yoy_index(clean.fact_rows(q.coalesce(1))).collect())
     b = sorted(tuple(r) for r in indices.yoy_index(clean.fact_rows(q.repartition(7, "name"))).collect())
     assert len(a) == len(b) and a == b
+
+
+def test_category_contributions_add_up_to_overall_change(spark):
+    rows = TWO_CATEGORIES + [(3, 300, "2026-05-01", 7, 2), (3, 300, "2027-05-01", 9, 3)]
+    comps = indices.yoy_components(fact(spark, rows))
+    parts = indices.category_contributions(comps).collect()
+    (overall,) = indices.overall_yoy(comps).collect()
+    assert len(parts) == 3
+    assert sum(r["contribution"] for r in parts) == pytest.approx(overall["yoy_pct"], abs=1e-9)
+    assert all(r["overall_yoy_pct"] == pytest.approx(overall["yoy_pct"]) for r in parts)
+
+
+def test_single_category_contributes_everything(spark):
+    comps = indices.yoy_components(fact(spark, TWO_CATEGORIES[:2]))
+    (row,) = indices.category_contributions(comps).collect()
+    assert row["contribution"] == pytest.approx(20.0) and row["overall_yoy_pct"] == pytest.approx(20.0)
