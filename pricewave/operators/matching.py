@@ -93,10 +93,13 @@ def matched_sums(fact: DataFrame, months: int = 12, same_category: bool = True)
         sum ln(p1/p0) = n0 * sum(ln p1) - n1 * sum(ln p0)
 
     A group holds at most one current row per category and two base rows, so
-    groups are tiny whatever the data size. This reads the panel once and
-    shuffles it once (two rows per fact row), where a self-join reads it twice,
-    shuffles both sides and sorts them. Groups without both a current and a
-    base row are dropped: they have no pair.
+    groups are tiny whatever the data size. The panel is first hash-partitioned
+    by SKU (and category): a SKU's rows are bounded by the calendar, so no
+    partition is skewed by a hot SKU, and the doubling and the grouping then
+    run inside each partition with no further exchange. The panel is thus read
+    once and shuffled once as narrow fact rows, where a self-join reads it
+    twice, shuffles both sides and sorts them. Groups without both a current
+    and a base row are dropped: they have no pair.
 
     Columns: ``date, sku_id[, category_id], pairs, l_num, l_den, p_num, p_den, sum_log``.
     """
@@ -107,12 +110,10 @@ def matched_sums(fact: DataFrame, months: int = 12, same_category: bool = True)
             F.struct(F.lit(False).alias("is_cur"), plus_months("date", months).alias("key_date")),
         )
     )
-    stacked = fact.select(
-        *keys,
-        F.col("price").cast("double").alias("p"),
-        F.col("sales").cast("double").alias("q"),
-        roles.alias("role"),
-    ).select(*keys, "p", "q", F.col("role.is_cur").alias("is_cur"), F.col("role.key_date").alias("date"))
+    narrow = fact.select(
+        *keys, "date", F.col("price").cast("double").alias("p"), F.col("sales").cast("double").alias("q")
+    ).repartition(*keys)
+    stacked = narrow.select(*keys, "p", "q", roles.alias("role")).select(*keys, "p", "q", F.col("role.is_cur").alias("is_cur"), F.col("role.key_date").alias("date"))
     cur, base = F.col("is_cur"), ~F.col("is_cur")
     p, q = F.col("p"), F.col("q")
     sums = stacked.groupBy("date", *keys).agg(
