@@ -2,13 +2,15 @@
 
 The plan for the daily index is::
 
-    fact -> match_periods (one self-join) -> components per (date, category)
+    fact -> matched_sums (pair sums per SKU and day, one shuffle, no join)
+         -> components per (date, category)
          -> category rows  +  overall rows (components summed per date)
 
 Components are four additive sums, so the overall index is a second, tiny
 aggregate over the per-category components (a hand-written partial and final
 aggregate). The component table has one row per day and category, so everything
-after the first aggregate is small whatever the size of the panel.
+after the first aggregate is small whatever the size of the panel. Functions
+taking a table of pairs (``fisher_components``) serve the pair listing.
 """
 
 from __future__ import annotations

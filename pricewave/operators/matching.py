@@ -5,10 +5,16 @@ The base row moves forward; the current date never moves back. A base on
 (both counted) and 29 February itself never has a base. There is no fallback
 to a nearby day: a SKU missing on either day drops out.
 
-This is one equi-join of the panel with itself on ``(sku_id[, category_id], date)``
-after shifting the base side. Both sides are fact-sized, so it is left to the
-planner (sort-merge or shuffled hash join, with AQE); the keys are unique per
-side after the daily collapse, so a hot SKU cannot skew it.
+Two forms:
+
+* :func:`match_periods` lists the pairs: one equi-join of the panel with
+  itself on ``(sku_id[, category_id], date)`` after shifting the base side.
+  Both sides are fact-sized, so it is left to the planner (sort-merge or
+  shuffled hash join, with AQE); keys are unique per side after the daily
+  collapse, so a hot SKU cannot skew it.
+* :func:`matched_sums` gives the sums over pairs that every index needs
+  without building the pairs: one shuffle of the panel by SKU and a grouping
+  inside each partition.
 """
 
 from __future__ import annotations
