@@ -42,9 +42,15 @@ def match_periods(fact: DataFrame, months: int = 12, same_category: bool = True)
     output is ``date, sku_id, category_id, base_date, p0, q0, p1, q1``. Without it
     the SKU alone matches, and ``base_category_id`` is added after ``base_date``.
     """
-    panel = _panel(fact)
+    keys = ["sku_id", "category_id"] if same_category else ["sku_id"]
+    # The null checks the join would infer are applied once, before the split, so both
+    # sides keep one identical subtree and the panel is computed and shuffled once.
+    panel = _panel(fact).withColumn("_next", plus_months("date", months))
+    panel = panel.where(F.col("date").isNotNull() & F.col("_next").isNotNull())
+    for k in keys:
+        panel = panel.where(F.col(k).isNotNull())
     base = panel.select(
-        plus_months("date", months).alias("date"),
+        F.col("_next").alias("date"),
         "sku_id",
         F.col("category_id").alias("base_category_id"),
         F.col("date").alias("base_date"),

@@ -66,3 +66,8 @@ def test_window_read_prunes_month_partitions(spark, warehouse):
     assert months <= {"202802", "202803", "202804", "202805", "202806", "202807", "202808", "202809", "202810",
                       "202811", "202812", "202901", "202902"}
     assert df.where(F.col("date") < "2028-02-01").count() == 0
+
+
+def test_pair_listing_computes_the_panel_once(spark):
+    plan = _final_plan(queries.yoy_pairs(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") == 1
