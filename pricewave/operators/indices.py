@@ -289,14 +289,14 @@ def result_columns(df: DataFrame) -> DataFrame:
     return df.select(*RESULT_COLUMNS)
 
 
-def projected_index(prices: DataFrame, sku_master: DataFrame) -> DataFrame:
+def projected_index(prices: DataFrame) -> DataFrame:
     """Year-over-year Fisher index over projected price paths, unrounded.
 
-    Each SKU's typical daily sales (``base_sales``) weigh it in both years.
-    Pairs are the same SKU and category one calendar year apart, as for facts.
+    ``prices`` carries each SKU's typical daily sales (``base_sales``), which
+    weigh it in both years. Pairs are the same SKU and category one calendar
+    year apart, as for facts.
     """
-    weights = sku_master.select("sku_id", F.col("base_sales").alias("sales"))
-    projected = prices.join(weights, "sku_id").select("date", "sku_id", "category_id", "price", "sales")
+    projected = prices.select("date", "sku_id", "category_id", "price", F.col("base_sales").alias("sales"))
     levels = index_levels(period_components(projected, 12))
     return levels.where(F.col("index_value").isNotNull()).select(
         "date", "dimension", "dimension_id", "index_value", (F.col("index_value") - 100).alias("yoy_pct")

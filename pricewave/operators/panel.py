@@ -80,9 +80,13 @@ def project_prices(
     start: dt.date | str = "2025-05-01",
     end: dt.date | str = "2028-05-31",
     bounds: tuple[float, float] | None = (0.0, 0.02),
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Daily projected price per SKU: list price times its category's cumulative factor.
 
+    ``keep`` names further ``sku_master`` columns to carry on every row (such
+    as ``base_sales`` for weights), so no later join back to the master is needed.
+
     SKUs without a category or without a usable list price are left out;
     listing dates are ignored. Days without a rate row give no row. Prices are
     rounded half up to 4 decimals. The growth table is bounded by categories
@@ -90,9 +94,13 @@ def project_prices(
     measuring it) rather than hash-joined on a handful of category keys.
     """
     skus = sku_master.where(F.col("category_id").isNotNull() & is_valid_price("list_price")).select(
-        "sku_id", "category_id", "list_price"
+        "sku_id", "category_id", "list_price", *keep
     )
     growth = category_growth(rates, start, end, bounds)
     return join_lookup(skus, growth, "category_id").select(
-        "sku_id", "category_id", "date", F.round(F.col("list_price") * F.col("growth"), 4).alias("price")
+        "sku_id",
+        "category_id",
+        "date",
+        F.round(F.col("list_price") * F.col("growth"), 4).alias("price"),
+        *keep,
     )

@@ -281,8 +281,8 @@ def project_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def projected_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-over-year Fisher index over projected prices, typical sales as both weights."""
     skus = read_table(spark, tables_dir, "sku_master")
-    prices = panel.project_prices(skus, read_table(spark, tables_dir, "category_rates"))
-    return indices.projected_index(prices, skus)
+    rates = read_table(spark, tables_dir, "category_rates")
+    return indices.projected_index(panel.project_prices(skus, rates, keep=("base_sales",)))
 
 
 # ---- full runs -------------------------------------------------------------------------
