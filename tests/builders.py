@@ -1,4 +1,7 @@
-"""Small DataFrames built inline for unit tests."""
+"""Small DataFrames built inline for unit tests.
+
+All quotes, prices, titles and dates here are made up for the tests.
+"""
 
 from __future__ import annotations
 
