@@ -158,3 +158,11 @@ def test_quarantine_is_stored(spark, warehouse):
 def test_readers_table_path():
     assert readers.table_path("/data/x/", "quotes") == "/data/x/quotes.parquet"
     assert sinks.write_table is not None
+
+
+def test_refresh_from_an_empty_folder_changes_nothing(spark, warehouse):
+    empty = warehouse.path("empty_bronze")
+    os.makedirs(empty)
+    summary = plans.refresh_all(spark, lambda: spark.read.parquet(empty), warehouse)
+    assert summary.count() == 0
+    assert not os.path.exists(warehouse.fact) and not os.path.exists(warehouse.result)
