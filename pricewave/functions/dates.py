@@ -19,11 +19,7 @@ def quote_day(change_date: Column | str) -> Column:
     malformed value fails the job under ANSI mode rather than being dropped.
     """
     c = _col(change_date)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("date"))
-        .when(F.length(c) == 8, F.to_date(c, "yyyyMMdd"))
-        .otherwise(F.substring(c, 1, 10).cast("date"))
-    )
+    return F.when(F.length(c) == 8, F.to_date(c, "yyyyMMdd")).otherwise(F.substring(c, 1, 10).cast("date"))
 
 
 def plus_months(d: Column | str, months: int) -> Column:

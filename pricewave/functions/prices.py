@@ -16,10 +16,12 @@ def is_valid_price(price: Column | str) -> Column:
     """True for a usable price: not NULL, not NaN, finite and above 0.
 
     Spark orders NaN above every number, so ``NaN > 0`` is true; the explicit
-    ``isnan`` test keeps NaN out. NULL input gives false, never NULL.
+    ``isnan`` test keeps NaN out. NULL input gives false, never NULL (``false
+    AND x`` is false), and the NULL and range tests reach the Parquet scan as
+    pushed filters.
     """
     p = _col(price)
-    return F.coalesce(p.isNotNull() & ~F.isnan(p) & (p > 0) & (p < F.lit(_INF)), F.lit(False))
+    return p.isNotNull() & (p > 0) & (p < F.lit(_INF)) & ~F.isnan(p)
 
 
 def rejection_reason(price: Column | str, change_date: Column | str) -> Column:

@@ -44,7 +44,9 @@ def test_index_reads_raw_quotes_once_without_sorting(spark):
 def test_quote_scan_prunes_columns_and_pushes_filters(spark):
     df = queries.clean_quotes(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(change_date)" in plan
+    pushed = plan[plan.index("PushedFilters: "):].split("]")[0]
+    for f in ("IsNotNull(price)", "GreaterThan(price,0.0)", "IsNotNull(change_date)"):
+        assert f in pushed, pushed
     read_schema = plan[plan.index("ReadSchema: "):].split("\n")[0]
     assert "name" not in read_schema and "source_file" not in read_schema
 
