@@ -29,7 +29,6 @@ from pricewave.schemas import (
     JEVONS,
     OVERALL,
     OVERALL_ID,
-    RESULT_COLUMNS,
     SKU,
 )
 
@@ -284,11 +283,6 @@ def index_for_dates(fact: DataFrame, dates: DataFrame, categories: Iterable[int]
     return store_result(index_levels(comps), FISHER_YOY, "yoy")
 
 
-def result_columns(df: DataFrame) -> DataFrame:
-    """Select the stored result columns in order."""
-    return df.select(*RESULT_COLUMNS)
-
-
 def projected_index(prices: DataFrame) -> DataFrame:
     """Year-over-year Fisher index over projected price paths, unrounded.
 

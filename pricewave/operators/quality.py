@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewave.functions import is_valid_price, quote_day
-from pricewave.schemas import MAX_DAILY_CHANGE, QUOTE_COLUMNS
+from pricewave.schemas import MAX_DAILY_CHANGE
 
 
 def series_changes(series: DataFrame, keys: Sequence[str], value: str = "yoy_pct") -> DataFrame:
@@ -176,11 +176,6 @@ def dedupe_index_history(history: DataFrame) -> DataFrame:
     return distinct.withColumn("conflict", F.count(F.lit(1)).over(key) > 1)
 
 
-def quote_columns(df: DataFrame) -> DataFrame:
-    """Select the raw quote columns in their usual order."""
-    return df.select(*QUOTE_COLUMNS)
-
-
 def sku_price_jumps(fact: DataFrame, factor: float = 5.0) -> DataFrame:
     """Fact rows whose price moved by ``factor`` or more against the SKU's previous fact day.
 

@@ -69,7 +69,7 @@ def compute_yoy_index(
     The jump check runs on the unrounded overall series before undefined rows
     are dropped; alerts are stored in ``jump_alerts`` and logged as a warning,
     and the load goes on. The per-(date, category) components are checkpointed
-    once (a small table), so the self-join runs once for both outputs.
+    once (a small table), so the pass over the panel runs once for both outputs.
     """
     spark = fact.sparkSession
     checkpoint_dir(spark, warehouse)
