@@ -367,5 +367,5 @@ def daily_jump_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day, each category's share of the overall year-over-year change, adding up exactly."""
+    """Per day, each category's contribution in points to the overall year-over-year change; they add up exactly."""
     return indices.category_contributions(indices.yoy_components(_facts(spark, tables_dir)))
