@@ -204,6 +204,7 @@ def store_deduped_history(history: DataFrame, warehouse: Warehouse) -> DataFrame
     The returned rows carry ``copies`` and ``conflict`` (reruns that disagree on
     one key); the stored table holds each distinct row once.
     """
+    checkpoint_dir(history.sparkSession, warehouse)
     report = dedupe_index_history(history).checkpoint(eager=True)
     write_table(report.drop("copies", "conflict"), warehouse.path("index_history_deduped"))
     return report

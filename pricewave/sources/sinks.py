@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pricewave.functions import month_key
 from pricewave.schemas import DIM_COLUMNS, FACT_COLUMNS, RESULT_COLUMNS
 from pricewave.sources.readers import CSV_OPTIONS
+from pricewave.sources.warehouse import checkpoint_dir
 
 
 def monthly_layout(df: DataFrame, sort_keys: list[str]) -> DataFrame:
@@ -94,6 +95,7 @@ def replace_dates(existing: DataFrame | None, fresh: DataFrame, dates: DataFrame
     checkpointed first, so the write never reads the files it replaces.
     Returns the merged rows of the rewritten months.
     """
+    checkpoint_dir(fresh.sparkSession)
     wanted = dates.select("date").distinct()
     months = wanted.select(month_key("date").alias("month")).distinct()
     fresh = fresh.select(*RESULT_COLUMNS)
