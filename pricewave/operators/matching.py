@@ -122,9 +122,15 @@ def matched_sums(fact: DataFrame, months: int = 12, same_category: bool = True)
             F.struct(F.lit(False).alias("is_cur"), plus_months("date", months).alias("key_date")),
         )
     )
-    narrow = fact.select(
-        *keys, "date", F.col("price").cast("double").alias("p"), F.col("sales").cast("double").alias("q")
-    ).repartition(*keys)
+    # Like an equi-join, a NULL key or date never matches (grouping alone would pair NULLs).
+    present = F.col("date").isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    narrow = (
+        fact.where(present)
+        .select(*keys, "date", F.col("price").cast("double").alias("p"), F.col("sales").cast("double").alias("q"))
+        .repartition(*keys)
+    )
     stacked = narrow.select(*keys, "p", "q", roles.alias("role")).select(*keys, "p", "q", F.col("role.is_cur").alias("is_cur"), F.col("role.key_date").alias("date"))
     cur, base = F.col("is_cur"), ~F.col("is_cur")
     p, q = F.col("p"), F.col("q")

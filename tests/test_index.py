@@ -216,3 +216,14 @@ def test_single_category_contributes_everything(spark):
     comps = indices.yoy_components(fact(spark, TWO_CATEGORIES[:2]))
     (row,) = indices.category_contributions(comps).collect()
     assert row["contribution"] == pytest.approx(20.0) and row["overall_yoy_pct"] == pytest.approx(20.0)
+
+
+def test_null_keys_never_match(spark):
+    df = spark.createDataFrame(
+        [(d("2026-05-01"), None, 100, 10.0, 5), (d("2027-05-01"), None, 100, 12.0, 5),
+         (d("2026-05-01"), 7, None, 10.0, 5), (d("2027-05-01"), 7, None, 12.0, 5)],
+        "date date, sku_id bigint, category_id bigint, price double, sales bigint",
+    )
+    assert indices.yoy_components(df).count() == 0
+    assert indices.panel_yoy(df).count() == 1
+    assert matching.yoy_pairs(df).count() == 0
