@@ -18,6 +18,8 @@ from pricewave.operators.indices import (
     index_for_dates,
     index_levels,
     overall_series,
+    restrict_categories,
+    sku_yoy,
     store_result,
     yoy_components,
 )
@@ -63,6 +65,7 @@ def compute_yoy_index(
     warehouse: Warehouse,
     categories: Iterable[int] | None = None,
     max_daily_change: float = MAX_DAILY_CHANGE,
+    include_sku: bool = False,
 ) -> DataFrame:
     """Daily year-over-year Fisher index per category and overall, stored as ``index_result``.
 
@@ -70,6 +73,7 @@ def compute_yoy_index(
     are dropped; alerts are stored in ``jump_alerts`` and logged as a warning,
     and the load goes on. The per-(date, category) components are checkpointed
     once (a small table), so the pass over the panel runs once for both outputs.
+    With ``include_sku`` the SKU level (dimension ``'sku'``) is stored too.
     """
     spark = fact.sparkSession
     checkpoint_dir(spark, warehouse)
@@ -86,7 +90,10 @@ def compute_yoy_index(
             100 * max_daily_change,
             worst["worst"],
         )
-    write_result(store_result(index_levels(comps), FISHER_YOY, "yoy"), warehouse.result)
+    rows = store_result(index_levels(comps), FISHER_YOY, "yoy")
+    if include_sku:
+        rows = rows.unionByName(sku_yoy(restrict_categories(fact, categories)).drop("category_id"))
+    write_result(rows, warehouse.result)
     return read_result(spark, warehouse.result)
 
 

@@ -166,3 +166,12 @@ def test_refresh_from_an_empty_folder_changes_nothing(spark, warehouse):
     summary = plans.refresh_all(spark, lambda: spark.read.parquet(empty), warehouse)
     assert summary.count() == 0
     assert not os.path.exists(warehouse.fact) and not os.path.exists(warehouse.result)
+
+
+def test_index_job_can_store_the_sku_level(spark, warehouse):
+    q = read_quotes(spark, table_path(data_dir("sf0.001"), "quotes"))
+    fact = plans.ingest_quotes(q, warehouse)
+    stored = plans.compute_yoy_index(fact, warehouse, include_sku=True)
+    levels = {r["dimension"]: r["count"] for r in stored.groupBy("dimension").count().collect()}
+    assert levels["sku"] == indices.sku_yoy(fact).count()
+    assert levels["overall"] + levels["category"] == indices.yoy_index(fact).count()
