@@ -8,7 +8,10 @@ Two selection modes:
 * ``exact`` corrupts exactly ``k = max(1, floor(n * rate))`` rows per raw file
   (``floor(k / 2)`` get price 0, the rest -1) and appends exactly
   ``round(n * rate / 2)`` copies per file. It ranks rows by a seeded hash with
-  :func:`lowest_per_group`, which never sorts a whole group in one task.
+  :func:`lowest_per_group`, which never sorts a whole group in one task; when
+  no row ids tell exact copies apart, it ranks distinct rows weighted by their
+  number of copies (:func:`lowest_units_per_group`) and regenerates the copies
+  with :func:`expand_copies`.
 """
 
 from __future__ import annotations
@@ -94,6 +97,85 @@ def lowest_per_group(
     return out.drop(*drop)
 
 
+def lowest_units_per_group(
+    df: DataFrame,
+    group: str,
+    order_key: str,
+    weight: str,
+    quotas: Callable[[Column], dict[str, Column]],
+    tie_break: Sequence[str] = (),
+) -> DataFrame:
+    """Like :func:`lowest_per_group`, for rows that each stand for ``weight`` identical units.
+
+    For each quota name a column of the same name tells how many of the row's
+    units fall within the first ``quota`` units of its group (0 to ``weight``),
+    counting rows in ``order_key`` order. Used on distinct rows with their
+    number of copies, so a huge group of copies is one row, not a hot bucket.
+    """
+    keyed = df.withColumn("_b", F.shiftright(F.col(order_key), 64 - _BUCKET_BITS))
+    buckets = keyed.groupBy(group, "_b").agg(F.sum(weight).alias("_cnt"))
+    per_group = Window.partitionBy(group)
+    running = per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = buckets.withColumn("_n", F.sum("_cnt").over(per_group)).withColumn(
+        "_cum", F.sum("_cnt").over(running)
+    )
+    quota_exprs = quotas(F.col("_n"))
+    names = list(quota_exprs)
+    aggs = [F.max("_n").alias("_n")]
+    for name in names:
+        q = quota_exprs[name]
+        inside = ((F.col("_cum") - F.col("_cnt")) < q) & (q <= F.col("_cum"))
+        aggs += [
+            F.max(F.when(inside, F.col("_b"))).alias(f"_bq_{name}"),
+            F.max(F.when(inside, F.col("_cum") - F.col("_cnt"))).alias(f"_before_{name}"),
+            F.max(q).alias(f"_q_{name}"),
+        ]
+    bounds = buckets.groupBy(group).agg(*aggs)
+    joined = join_lookup(keyed, bounds, group, "left")
+    on_boundary = F.lit(False)
+    for name in names:
+        on_boundary = on_boundary | (F.col("_b") == F.col(f"_bq_{name}"))
+    on_boundary = F.coalesce(on_boundary, F.lit(False))
+    in_bucket = (
+        Window.partitionBy(group, "_b")
+        .orderBy(order_key, *tie_break)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    ranked = joined.where(on_boundary).withColumn("_prev", F.sum(weight).over(in_bucket) - F.col(weight))
+    plain = joined.where(~on_boundary).withColumn("_prev", F.lit(None).cast("long"))
+    out = ranked.unionByName(plain)
+    w = F.col(weight).cast("long")
+    for name in names:
+        bq, before, q = F.col(f"_bq_{name}"), F.col(f"_before_{name}"), F.col(f"_q_{name}")
+        partial = F.least(F.greatest(q - before - F.col("_prev"), F.lit(0)), w)
+        units = (
+            F.when(bq.isNull(), F.when(q >= F.col("_n"), w).otherwise(F.lit(0)))
+            .when(F.col("_b") < bq, w)
+            .when(F.col("_b") > bq, F.lit(0))
+            .otherwise(partial)
+        )
+        out = out.withColumn(name, units.cast("long"))
+    drop = ["_b", "_n", "_prev"] + [f"_{p}_{n}" for n in names for p in ("bq", "before", "q")]
+    return out.drop(*drop)
+
+
+def expand_copies(df: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
+    """One row per copy: a row standing for ``count`` copies becomes that many rows, with ``_i`` = 0..count-1.
+
+    Copies are generated in chunks of at most ``chunk`` rows, and chunks are
+    spread over tasks before they are expanded, so a row standing for a third
+    of all rows is not generated by a single task.
+    """
+    n = F.col(count).cast("long")
+    chunked = df.where(n > 0).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / F.lit(chunk)).cast("long")))
+    )
+    spread = chunked.repartition(*[c for c in df.columns if c != count], "_chunk")
+    first = F.col("_chunk") * F.lit(chunk)
+    last = F.least(first + F.lit(chunk), n) - 1
+    return spread.withColumn("_i", F.explode(F.sequence(first, last))).drop("_chunk")
+
+
 def inject_faults_hashed(
     quotes: DataFrame, rate: float = FAULT_RATE, seed: int = 42, selector: Column | None = None
 ) -> DataFrame:
@@ -142,6 +224,12 @@ def inject_faults_exact(
         k = F.greatest(F.lit(1), F.floor(n * F.lit(rate)))
         return {"_corrupt": k, "_zero": F.floor(k / 2)}
 
+    def copy_quota(n: Column) -> dict[str, Column]:
+        return {"_copy": F.bround(n * F.lit(rate) / F.lit(2.0), 0)}
+
+    if not row_id:
+        return _inject_exact_by_copies(quotes, cols, rate, seed, group, fault_quotas, copy_quota)
+
     keyed = quotes.select(*cols, *row_id, _row_hash(seed, hashed).alias("_u"))
     flagged = lowest_per_group(keyed, group, "_u", fault_quotas, tie_break=cols)
     faulty = flagged.withColumn(
@@ -149,11 +237,32 @@ def inject_faults_exact(
         F.when(F.col("_zero"), F.lit(0.0)).when(F.col("_corrupt"), F.lit(-1.0)).otherwise(F.col("price")),
     ).select(*cols, *row_id)
 
-    def copy_quota(n: Column) -> dict[str, Column]:
-        return {"_copy": F.bround(n * F.lit(rate) / F.lit(2.0), 0)}
-
     rehashed = [F.col(c) for c in cols] + [F.col(c) for c in row_id]
     keyed2 = faulty.withColumn("_u", _row_hash(seed + 1, rehashed))
     picked = lowest_per_group(keyed2, group, "_u", copy_quota, tie_break=cols)
     copies = picked.where(F.col("_copy")).select(*cols)
     return faulty.select(*cols).unionByName(copies)
+
+
+def _inject_exact_by_copies(quotes, cols, rate, seed, group, fault_quotas, copy_quota) -> DataFrame:
+    """Exact injection without row ids: rank distinct rows, each weighted by its number of copies.
+
+    Identical rows are interchangeable, so only how many copies of a distinct
+    row are corrupted (or repeated) matters; copies are collapsed map-side,
+    selected by weighted rank and generated again with :func:`expand_copies`.
+    """
+    counted = quotes.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    keyed = counted.withColumn("_u", _row_hash(seed, [F.col(c) for c in cols]))
+    units = lowest_units_per_group(keyed, group, "_u", "_c", fault_quotas, tie_break=cols)
+    copies = expand_copies(units, "_c")
+    price = (
+        F.when(F.col("_i") < F.col("_zero"), F.lit(0.0))
+        .when(F.col("_i") < F.col("_corrupt"), F.lit(-1.0))
+        .otherwise(F.col("price"))
+    )
+    faulty = copies.withColumn("price", price).select(*cols)
+    recounted = faulty.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    keyed2 = recounted.withColumn("_u", _row_hash(seed + 1, [F.col(c) for c in cols]))
+    picked = lowest_units_per_group(keyed2, group, "_u", "_c", copy_quota, tie_break=cols)
+    repeats = expand_copies(picked.select(*cols, "_copy"), "_copy").select(*cols)
+    return faulty.unionByName(repeats)

@@ -92,3 +92,47 @@ def test_lowest_per_group_matches_a_sort(spark):
         members = sorted((r["u"], r["id"]) for r in rows if r["g"] == g)
         expected |= {(g, i) for _, i in members[: len(members) // 7]}
     assert {(r["g"], r["id"]) for r in flagged.collect()} == expected
+
+
+def test_exact_injection_with_a_huge_copy_group(spark):
+    # Made-up file where one row is repeated 1,500 times among 500 distinct rows.
+    rows = [(1, 100, 5.0, "2025-05-01", 10)] * 1500 + [(i, 100, 5.0 + i, "2025-05-02", 1) for i in range(2, 502)]
+    q = quotes(spark, rows).select(*QUOTE_COLUMNS)
+    out = faults.inject_faults_exact(q, rate=0.01, seed=3)
+    n = len(rows)
+    assert out.count() == n + round(n * 0.01 / 2)
+    base = q
+    lost = base.exceptAll(out).count()
+    added = out.exceptAll(base)
+    assert lost == max(1, math.floor(n * 0.01))
+    assert added.count() - lost == round(n * 0.01 / 2)
+    zeros = out.where(F.col("price") == 0.0).count()
+    minus = out.where(F.col("price") == -1.0).count()
+    k = max(1, math.floor(n * 0.01))
+    assert zeros >= k // 2 and minus >= k - k // 2
+
+
+def test_expand_copies_spreads_a_hot_row(spark):
+    df = spark.createDataFrame([("a", 250_001), ("b", 1), ("c", 0)], "k string, c bigint")
+    out = faults.expand_copies(df, "c", chunk=100_000)
+    counts = {r["k"]: (r["n"], r["lo"], r["hi"]) for r in out.groupBy("k").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_i").alias("lo"), F.max("_i").alias("hi")).collect()}
+    assert counts == {"a": (250_001, 0, 250_000), "b": (1, 0, 0)}
+
+
+def test_weighted_units_match_a_sort(spark):
+    rows = [(g, i, (i * 7919) % 101, 1 + (i % 4)) for g in range(2) for i in range(300)]
+    df = spark.createDataFrame(rows, "g int, id int, u bigint, w bigint")
+
+    def quotas(n):
+        return {"_q": F.floor(n / 3)}
+
+    got = {(r["g"], r["id"]): r["_q"] for r in faults.lowest_units_per_group(df, "g", "u", "w", quotas, ("id",)).collect()}
+    for g in range(2):
+        members = sorted((u, i, w) for gg, i, u, w in rows if gg == g)
+        total = sum(w for _, _, w in members)
+        left = total // 3
+        for u, i, w in members:
+            take = max(0, min(w, left))
+            assert got[(g, i)] == take
+            left -= w
