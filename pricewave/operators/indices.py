@@ -330,3 +330,32 @@ def category_contributions(components: DataFrame) -> DataFrame:
         (F.lit(100.0) * num / den).alias("contribution"),
         "overall_yoy_pct",
     )
+
+
+def monthly_contributions(daily: DataFrame) -> DataFrame:
+    """Category contributions per calendar month, adding up to the month's mean overall change.
+
+    ``daily`` is the output of :func:`category_contributions`. A category's
+    monthly contribution is the sum of its daily contributions divided by the
+    number of days of the month with an overall index (a day a category has no
+    pairs counts as 0 for it), so the categories of a month add up exactly to
+    the mean overall ``yoy_pct`` of that month's days.
+    """
+    with_month = daily.withColumn("bucket", F.trunc("date", "month"))
+    overall = (
+        with_month.select("bucket", "date", "overall_yoy_pct")
+        .distinct()
+        .groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("days"), F.avg("overall_yoy_pct").alias("overall_yoy_pct"))
+    )
+    per_cat = with_month.groupBy("bucket", "category_id").agg(F.sum("contribution").alias("_sum"))
+    return (
+        per_cat.join(overall, "bucket")
+        .select(
+            "bucket",
+            "category_id",
+            (F.col("_sum") / F.col("days")).alias("contribution"),
+            "overall_yoy_pct",
+            "days",
+        )
+    )

@@ -369,3 +369,9 @@ def daily_jump_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, each category's contribution in points to the overall year-over-year change; they add up exactly."""
     return indices.category_contributions(indices.yoy_components(_facts(spark, tables_dir)))
+
+
+def category_contributions_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, each category's contribution in points to the month's mean overall change."""
+    comps = indices.yoy_components(_facts(spark, tables_dir))
+    return indices.monthly_contributions(indices.category_contributions(comps))

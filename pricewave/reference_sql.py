@@ -446,6 +446,18 @@ SELECT comps.date, comps.category_id,
 FROM comps JOIN q ON comps.date = q.date
 WHERE qf IS NOT NULL AND qf > 0"""
 
+CATEGORY_CONTRIBUTIONS_MONTHLY_SQL = """
+WITH daily AS (""" + CATEGORY_CONTRIBUTIONS_SQL + """),
+m AS (SELECT *, CAST(date_trunc('month', date) AS DATE) AS bucket FROM daily),
+o AS (
+  SELECT bucket, count(*) AS days, avg(overall_yoy_pct) AS overall_yoy_pct
+  FROM (SELECT DISTINCT bucket, date, overall_yoy_pct FROM m) GROUP BY bucket
+)
+SELECT m.bucket, m.category_id, sum(m.contribution) / any_value(o.days) AS contribution,
+       any_value(o.overall_yoy_pct) AS overall_yoy_pct, any_value(o.days) AS days
+FROM m JOIN o ON m.bucket = o.bucket
+GROUP BY m.bucket, m.category_id"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "valid_quotes": VALID_QUOTES_SQL,
@@ -497,4 +509,5 @@ REFERENCE_SQL = {
     "sku_price_jumps": SKU_PRICE_JUMPS_SQL,
     "daily_jump_share": DAILY_JUMP_SHARE_SQL,
     "category_contributions": CATEGORY_CONTRIBUTIONS_SQL,
+    "category_contributions_monthly": CATEGORY_CONTRIBUTIONS_MONTHLY_SQL,
 }

@@ -227,3 +227,13 @@ def test_null_keys_never_match(spark):
     assert indices.yoy_components(df).count() == 0
     assert indices.panel_yoy(df).count() == 1
     assert matching.yoy_pairs(df).count() == 0
+
+
+def test_monthly_contributions_add_up_to_mean_overall_change(spark):
+    rows = [(1, 100, "2026-05-01", 10, 5), (1, 100, "2027-05-01", 12, 4), (2, 200, "2026-05-01", 20, 10),
+            (2, 200, "2027-05-01", 19, 12), (1, 100, "2026-05-02", 10, 5), (1, 100, "2027-05-02", 11, 5)]
+    comps = indices.yoy_components(fact(spark, rows))
+    monthly = indices.monthly_contributions(indices.category_contributions(comps)).collect()
+    overall = [r["yoy_pct"] for r in indices.overall_yoy(comps).collect()]
+    assert sum(r["contribution"] for r in monthly) == pytest.approx(sum(overall) / len(overall), abs=1e-9)
+    assert {r["days"] for r in monthly} == {2}
