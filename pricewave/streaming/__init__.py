@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep the stored tables current as raw files arrive."""
 
-from pricewave.streaming.quote_stream import QuoteStream, run_quote_stream
+from pricewave.streaming.quote_stream import QuoteStream, run_quote_stream, stream_facts, stream_index
 
-__all__ = ["QuoteStream", "run_quote_stream"]
+__all__ = ["QuoteStream", "run_quote_stream", "stream_facts", "stream_index"]

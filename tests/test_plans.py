@@ -17,7 +17,8 @@ LAZY = [
     "category_yoy", "overall_yoy", "index_formulas", "undefined_index_rows", "panel_yoy", "category_move_gap",
     "sku_yoy", "jevons_yoy", "fisher_mom", "index_result_listed_categories", "filled_yoy_index", "jump_alerts",
     "max_jump", "yoy_daily_change", "project_prices", "projected_index", "resample_daily", "resample_weekly",
-    "resample_monthly", "chart_series", "index_series_gaps",
+    "resample_monthly", "chart_series", "index_series_gaps", "sku_price_jumps", "daily_jump_share",
+    "category_contributions", "category_contributions_monthly",
 ]
 
 
