@@ -237,3 +237,16 @@ def test_monthly_contributions_add_up_to_mean_overall_change(spark):
     overall = [r["yoy_pct"] for r in indices.overall_yoy(comps).collect()]
     assert sum(r["contribution"] for r in monthly) == pytest.approx(sum(overall) / len(overall), abs=1e-9)
     assert {r["days"] for r in monthly} == {2}
+
+
+def test_fisher_between_laspeyres_and_paasche_on_real_quotes(spark):
+    from pyspark.sql import functions as F
+
+    from pricewave import queries
+    from tests.conftest import data_dir
+
+    df = queries.index_formulas(spark, data_dir("sf0.01")).where(F.col("fisher").isNotNull())
+    lo = F.least("laspeyres", "paasche") * F.lit(1 - 1e-12)
+    hi = F.greatest("laspeyres", "paasche") * F.lit(1 + 1e-12)
+    assert df.count() > 1000
+    assert df.where((F.col("fisher") < lo) | (F.col("fisher") > hi)).count() == 0
