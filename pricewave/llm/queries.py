@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewave.llm.decontaminate import benchmark_leaks
+from pricewave.llm.language_model import score_texts
 from pricewave.llm.mixing import mix_sources
 from pricewave.llm.repetition import with_repetition
 from pricewave.llm.shards import assign_shards
@@ -56,3 +57,8 @@ def without_repeated_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that an earlier document has."""
     return remove_repeated_bytes(_table(spark, tables_dir, "documents")).drop("kept").withColumnRenamed("id", "doc_id")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability under word frequencies and under the language model."""
+    return score_texts(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
