@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricewave.llm.decontaminate import benchmark_leaks
 from pricewave.llm.language_model import score_texts
 from pricewave.llm.mixing import mix_sources
+from pricewave.llm.personal import find_personal_data
 from pricewave.llm.repetition import with_repetition
 from pricewave.llm.shards import assign_shards
 from pricewave.llm.simhash import near_duplicates
@@ -62,3 +63,8 @@ def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log10 probability under word frequencies and under the language model."""
     return score_texts(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds emails, IP addresses, card and phone numbers."""
+    return find_personal_data(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
