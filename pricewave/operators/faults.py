@@ -7,21 +7,19 @@ Two selection modes:
   counts are close to ``rate`` but not exact.
 * ``exact`` corrupts exactly ``k = max(1, floor(n * rate))`` rows per raw file
   (``floor(k / 2)`` get price 0, the rest -1) and appends exactly
-  ``round(n * rate / 2)`` copies per file. It ranks rows by a seeded hash with
-  :func:`lowest_per_group`, which never sorts a whole group in one task; when
-  no row ids tell exact copies apart, it ranks distinct rows weighted by their
-  number of copies (:func:`lowest_units_per_group`) and regenerates the copies
-  with :func:`expand_copies`.
+  ``round(n * rate / 2)`` copies per file. Distinct rows, weighted by their
+  number of copies, are ranked by a seeded hash with :func:`with_rank`, which
+  never sorts a whole group in one task, and :func:`expand_copies` generates the
+  copies again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewave.operators.joins import join_lookup
 from pricewave.schemas import FAULT_RATE
 
 #: Resolution of the hash buckets used to rank rows within a group: 2**20 buckets.
@@ -33,130 +31,32 @@ def _row_hash(seed: int, cols: Sequence[Column]) -> Column:
     return F.xxhash64(F.lit(seed), *cols)
 
 
-def lowest_per_group(
-    df: DataFrame,
-    group: str,
-    order_key: str,
-    quotas: Callable[[Column], dict[str, Column]],
-    tie_break: Sequence[str] = (),
+def with_rank(
+    df: DataFrame, units: DataFrame, group: str, order_key: str, weight: str, before: str, tie_break: Sequence[str] = ()
 ) -> DataFrame:
-    """Flag, per group, the rows ranked within the first ``quota`` by ``order_key``.
-
-    ``quotas`` maps the group's row count (a Column) to named quota expressions;
-    for each name a boolean column ``name`` is added, true when the row's rank in
-    its group (ascending ``order_key``, then ``tie_break``) is at most the quota.
-
-    Rows are bucketed by the top bits of the 64-bit key. Bucket counts give each
-    group's cumulative count, so only the bucket in which a quota falls needs an
-    exact rank; every other row is decided by comparing its bucket. A group's
-    window covers at most 2**20 bucket rows and the boundary bucket holds about
-    ``1 / 2**20`` of the group, so no task ever ranks a whole group.
+    """Add ``_n``, the units in the row's group, and ``before``, how many of them come before the row.
+
+    Each row stands for ``weight`` units, ordered by a 64-bit hash in
+    ``order_key``, then by ``tie_break``. ``units`` has the same groups, keys and
+    weights. Its counts by the key's top bits give the units before each bucket;
+    only inside a bucket (about a millionth of a group) are rows ranked. Rows and
+    counts meet on group and bucket, so a group with most of the rows is dealt
+    over all tasks.
     """
-    keyed = df.withColumn("_b", F.shiftright(F.col(order_key), 64 - _BUCKET_BITS))
-    buckets = keyed.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
-    per_group = Window.partitionBy(group)
-    running = per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = buckets.withColumn("_n", F.sum("_cnt").over(per_group)).withColumn(
-        "_cum", F.sum("_cnt").over(running)
-    )
-    quota_exprs = quotas(F.col("_n"))
-    names = list(quota_exprs)
-    aggs = [F.max("_n").alias("_n")]
-    for name in names:
-        q = quota_exprs[name]
-        inside = ((F.col("_cum") - F.col("_cnt")) < q) & (q <= F.col("_cum"))
-        aggs += [
-            F.max(F.when(inside, F.col("_b"))).alias(f"_bq_{name}"),
-            F.max(F.when(inside, F.col("_cum") - F.col("_cnt"))).alias(f"_before_{name}"),
-            F.max(q).alias(f"_q_{name}"),
-        ]
-    bounds = buckets.groupBy(group).agg(*aggs)
-    # One row per group: broadcast it, so a hot group is never hash-partitioned into one task.
-    joined = join_lookup(keyed, bounds, group, "left")
-
-    on_boundary = F.lit(False)
-    for name in names:
-        on_boundary = on_boundary | (F.col("_b") == F.col(f"_bq_{name}"))
-    on_boundary = F.coalesce(on_boundary, F.lit(False))
-    ranked = joined.where(on_boundary).withColumn(
-        "_rank",
-        F.row_number().over(Window.partitionBy(group, "_b").orderBy(order_key, *tie_break)),
-    )
-    plain = joined.where(~on_boundary).withColumn("_rank", F.lit(None).cast("int"))
-    out = ranked.unionByName(plain)
-    for name in names:
-        bq, before, q = F.col(f"_bq_{name}"), F.col(f"_before_{name}"), F.col(f"_q_{name}")
-        flag = (
-            F.when(bq.isNull(), q >= F.col("_n"))
-            .when(F.col("_b") < bq, F.lit(True))
-            .when(F.col("_b") > bq, F.lit(False))
-            .otherwise(before + F.col("_rank") <= q)
-        )
-        out = out.withColumn(name, flag)
-    drop = ["_b", "_n", "_rank"] + [f"_{p}_{n}" for n in names for p in ("bq", "before", "q")]
-    return out.drop(*drop)
-
-
-def lowest_units_per_group(
-    df: DataFrame,
-    group: str,
-    order_key: str,
-    weight: str,
-    quotas: Callable[[Column], dict[str, Column]],
-    tie_break: Sequence[str] = (),
-) -> DataFrame:
-    """Like :func:`lowest_per_group`, for rows that each stand for ``weight`` identical units.
-
-    For each quota name a column of the same name tells how many of the row's
-    units fall within the first ``quota`` units of its group (0 to ``weight``),
-    counting rows in ``order_key`` order. Used on distinct rows with their
-    number of copies, so a huge group of copies is one row, not a hot bucket.
-    """
-    keyed = df.withColumn("_b", F.shiftright(F.col(order_key), 64 - _BUCKET_BITS))
-    buckets = keyed.groupBy(group, "_b").agg(F.sum(weight).alias("_cnt"))
-    per_group = Window.partitionBy(group)
-    running = per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = buckets.withColumn("_n", F.sum("_cnt").over(per_group)).withColumn(
-        "_cum", F.sum("_cnt").over(running)
-    )
-    quota_exprs = quotas(F.col("_n"))
-    names = list(quota_exprs)
-    aggs = [F.max("_n").alias("_n")]
-    for name in names:
-        q = quota_exprs[name]
-        inside = ((F.col("_cum") - F.col("_cnt")) < q) & (q <= F.col("_cum"))
-        aggs += [
-            F.max(F.when(inside, F.col("_b"))).alias(f"_bq_{name}"),
-            F.max(F.when(inside, F.col("_cum") - F.col("_cnt"))).alias(f"_before_{name}"),
-            F.max(q).alias(f"_q_{name}"),
-        ]
-    bounds = buckets.groupBy(group).agg(*aggs)
-    joined = join_lookup(keyed, bounds, group, "left")
-    on_boundary = F.lit(False)
-    for name in names:
-        on_boundary = on_boundary | (F.col("_b") == F.col(f"_bq_{name}"))
-    on_boundary = F.coalesce(on_boundary, F.lit(False))
-    in_bucket = (
-        Window.partitionBy(group, "_b")
-        .orderBy(order_key, *tie_break)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bucket = F.shiftright(F.col(order_key), 64 - _BUCKET_BITS)
+    per_group = Window.partitionBy("_g")
+    running = per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # A missing group is a group of its own.
+    key = F.struct(F.col(group)).alias("_g")
+    counts = (
+        units.groupBy(key, bucket.alias("_b"))
+        .agg(F.sum(weight).alias("_cnt"))
+        .select("_g", "_b", F.sum("_cnt").over(per_group).alias("_n"), F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_earlier"))
     )
-    ranked = joined.where(on_boundary).withColumn("_prev", F.sum(weight).over(in_bucket) - F.col(weight))
-    plain = joined.where(~on_boundary).withColumn("_prev", F.lit(None).cast("long"))
-    out = ranked.unionByName(plain)
-    w = F.col(weight).cast("long")
-    for name in names:
-        bq, before, q = F.col(f"_bq_{name}"), F.col(f"_before_{name}"), F.col(f"_q_{name}")
-        partial = F.least(F.greatest(q - before - F.col("_prev"), F.lit(0)), w)
-        units = (
-            F.when(bq.isNull(), F.when(q >= F.col("_n"), w).otherwise(F.lit(0)))
-            .when(F.col("_b") < bq, w)
-            .when(F.col("_b") > bq, F.lit(0))
-            .otherwise(partial)
-        )
-        out = out.withColumn(name, units.cast("long"))
-    drop = ["_b", "_n", "_prev"] + [f"_{p}_{n}" for n in names for p in ("bq", "before", "q")]
-    return out.drop(*drop)
+    in_bucket = Window.partitionBy("_g", "_b").orderBy(order_key, *tie_break).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = df.drop("_n").withColumn("_g", F.struct(F.col(group))).withColumn("_b", bucket)
+    ranked = ranked.withColumn("_own", F.sum(weight).over(in_bucket) - F.col(weight))
+    return ranked.join(counts, ["_g", "_b"]).withColumn(before, F.col("_earlier") + F.col("_own")).drop("_g", "_b", "_own", "_earlier")
 
 
 def expand_copies(df: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
@@ -201,68 +101,43 @@ def inject_faults_hashed(
 
 
 def inject_faults_exact(
-    quotes: DataFrame,
-    rate: float = FAULT_RATE,
-    seed: int = 42,
-    group: str = "source_file",
-    row_id: Sequence[str] = (),
+    quotes: DataFrame, rate: float = FAULT_RATE, seed: int = 42, group: str = "source_file"
 ) -> DataFrame:
     """Corrupt exactly ``max(1, floor(n * rate))`` prices per raw file and append exact copies.
 
-    In each file of ``n`` rows the chosen rows are the lowest by a seeded hash;
-    the first ``floor(k / 2)`` of them get price 0 and the rest -1. Then
-    ``round(n * rate / 2)`` rows of the corrupted file (half to even) are chosen
-    again with another seed and appended. ``row_id`` may name columns that tell
-    exact copies apart (such as a file path and row index) so that a large group
-    of copies spreads over many hash buckets; the result does not depend on it
-    beyond which of the identical rows is picked.
-    """
-    cols = [c for c in quotes.columns if c not in row_id]
-    hashed = [F.col(c) for c in cols] + [F.col(c) for c in row_id]
-
-    def fault_quotas(n: Column) -> dict[str, Column]:
-        k = F.greatest(F.lit(1), F.floor(n * F.lit(rate)))
-        return {"_corrupt": k, "_zero": F.floor(k / 2)}
-
-    def copy_quota(n: Column) -> dict[str, Column]:
-        return {"_copy": F.bround(n * F.lit(rate) / F.lit(2.0), 0)}
-
-    if not row_id:
-        return _inject_exact_by_copies(quotes, cols, rate, seed, group, fault_quotas, copy_quota)
-
-    keyed = quotes.select(*cols, *row_id, _row_hash(seed, hashed).alias("_u"))
-    flagged = lowest_per_group(keyed, group, "_u", fault_quotas, tie_break=cols)
-    faulty = flagged.withColumn(
-        "price",
-        F.when(F.col("_zero"), F.lit(0.0)).when(F.col("_corrupt"), F.lit(-1.0)).otherwise(F.col("price")),
-    ).select(*cols, *row_id)
-
-    rehashed = [F.col(c) for c in cols] + [F.col(c) for c in row_id]
-    keyed2 = faulty.withColumn("_u", _row_hash(seed + 1, rehashed))
-    picked = lowest_per_group(keyed2, group, "_u", copy_quota, tie_break=cols)
-    copies = picked.where(F.col("_copy")).select(*cols)
-    return faulty.select(*cols).unionByName(copies)
-
+    In each file of ``n`` rows the chosen rows are the lowest by a seeded hash of
+    their values; the first ``floor(k / 2)`` of them get price 0 and the rest -1.
+    Then ``round(n * rate / 2)`` rows of the corrupted file (half to even), chosen
+    with another seed, are appended. The choice depends on the rows alone, not on
+    where or how they are stored.
 
-def _inject_exact_by_copies(quotes, cols, rate, seed, group, fault_quotas, copy_quota) -> DataFrame:
-    """Exact injection without row ids: rank distinct rows, each weighted by its number of copies.
-
-    Identical rows are interchangeable, so only how many copies of a distinct
-    row are corrupted (or repeated) matters; copies are collapsed map-side,
-    selected by weighted rank and generated again with :func:`expand_copies`.
+    Identical rows are interchangeable, so they are counted before the shuffle,
+    ranked as one row with a weight and generated again by ``expand_copies``. The
+    quotes are read once: both rankings start from the same counts.
     """
-    counted = quotes.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    keyed = counted.withColumn("_u", _row_hash(seed, [F.col(c) for c in cols]))
-    units = lowest_units_per_group(keyed, group, "_u", "_c", fault_quotas, tie_break=cols)
-    copies = expand_copies(units, "_c")
+    cols = quotes.columns
+    hashes = [_row_hash(seed + i, [F.col(c) for c in cols]).alias(f"_u{i}") for i in range(2)]
+    counted = quotes.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c")).select("*", *hashes)
+    ranked = with_rank(counted, counted, group, "_u0", "_c", "_before0", cols)
+    ranked = with_rank(ranked, counted, group, "_u1", "_c", "_before1", cols)
+
+    def units(quota: Column, before: str) -> Column:
+        return F.least(F.greatest(quota - F.col(before), F.lit(0)), F.col("_c"))
+
+    corrupt = F.greatest(F.lit(1), F.floor(F.col("_n") * F.lit(rate)))
+    repeated = F.bround(F.col("_n") * F.lit(rate) / F.lit(2.0), 0).cast("long")
+    chosen = ranked.select(
+        *cols,
+        "_c",
+        units(corrupt, "_before0").alias("_corrupt"),
+        units(F.floor(corrupt / 2), "_before0").alias("_zero"),
+        units(repeated, "_before1").alias("_copy"),
+    )
     price = (
         F.when(F.col("_i") < F.col("_zero"), F.lit(0.0))
         .when(F.col("_i") < F.col("_corrupt"), F.lit(-1.0))
         .otherwise(F.col("price"))
     )
-    faulty = copies.withColumn("price", price).select(*cols)
-    recounted = faulty.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
-    keyed2 = recounted.withColumn("_u", _row_hash(seed + 1, [F.col(c) for c in cols]))
-    picked = lowest_units_per_group(keyed2, group, "_u", "_c", copy_quota, tie_break=cols)
-    repeats = expand_copies(picked.select(*cols, "_copy"), "_copy").select(*cols)
-    return faulty.unionByName(repeats)
+    times = F.when(F.col("_i") < F.col("_copy"), F.lit(2)).otherwise(F.lit(1))
+    rows = expand_copies(chosen, "_c").withColumn("price", price)
+    return rows.select(*cols, F.explode(F.array_repeat(F.lit(0), times)).alias("_again")).select(*cols)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewave.functions import is_valid_price
-from pricewave.operators.joins import join_lookup
 
 
 def forward_fill(fact: DataFrame) -> DataFrame:
@@ -89,15 +88,16 @@ def project_prices(
 
     SKUs without a category or without a usable list price are left out;
     listing dates are ignored. Days without a rate row give no row. Prices are
-    rounded half up to 4 decimals. The growth table is bounded by categories
-    times span days, whatever the number of SKUs, so it is broadcast (after
-    measuring it) rather than hash-joined on a handful of category keys.
+    rounded half up to 4 decimals. SKUs are first spread over the days of the
+    span and meet the growth table on category and day, so a category with very
+    many SKUs is dealt over as many keys as there are days.
     """
+    days = F.sequence(F.lit(_as_date(start)), F.lit(_as_date(end)))
     skus = sku_master.where(F.col("category_id").isNotNull() & is_valid_price("list_price")).select(
-        "sku_id", "category_id", "list_price", *keep
+        "sku_id", "category_id", "list_price", *keep, F.explode(days).alias("date")
     )
     growth = category_growth(rates, start, end, bounds)
-    return join_lookup(skus, growth, "category_id").select(
+    return skus.join(growth, ["category_id", "date"]).select(
         "sku_id",
         "category_id",
         "date",

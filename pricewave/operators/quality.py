@@ -66,7 +66,7 @@ def duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
-def _file_month_index(source_file) -> F.Column:
+def file_month_index(source_file) -> F.Column:
     parts = F.regexp_extract(source_file, r"(\d{4})-(\d{2})\.[^/]*$", 0)
     year = F.substring(parts, 1, 4).try_cast("int")
     month = F.substring(parts, 6, 2).try_cast("int")
@@ -86,7 +86,7 @@ def late_quotes(quotes: DataFrame) -> DataFrame:
         "category_id",
         day.alias("date"),
         "source_file",
-        (_file_month_index(F.col("source_file")) - day_index).cast("int").alias("months_late"),
+        (file_month_index(F.col("source_file")) - day_index).cast("int").alias("months_late"),
     )
     return late.where(F.col("months_late") >= 1)
 

@@ -13,6 +13,7 @@ from pricewave.plans.jobs import (
     ingest_quotes,
     quarantine_quotes,
     refresh_all,
+    repair_facts,
     report_yoy,
     store_deduped_history,
     write_raw_monthly_csv,
@@ -27,6 +28,7 @@ __all__ = [
     "ingest_quotes",
     "quarantine_quotes",
     "refresh_all",
+    "repair_facts",
     "report_yoy",
     "store_deduped_history",
     "write_raw_monthly_csv",

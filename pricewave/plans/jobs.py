@@ -24,9 +24,10 @@ from pricewave.operators.indices import (
     yoy_components,
 )
 from pricewave.operators.quality import dedupe_index_history, jump_alerts
+from pricewave.operators.revisions import repaired_facts
 from pricewave.operators.report import chart_series, export_rows, resample
 from pricewave.schemas import FISHER_YOY, MAX_DAILY_CHANGE, RAW_QUOTE_COLUMNS
-from pricewave.sources.readers import read_fact, read_result
+from pricewave.sources.readers import if_stored, read_fact, read_result
 from pricewave.sources.sinks import (
     replace_dates,
     write_dim,
@@ -54,6 +55,16 @@ def ingest_quotes(quotes: DataFrame, warehouse: Warehouse) -> DataFrame:
     return read_fact(quotes.sparkSession, warehouse.fact)
 
 
+def repair_facts(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store facts with wrong prices repaired as a warehouse of their own, ``repaired``, for the index job.
+
+    Returns the repaired rows with their original prices.
+    """
+    rows = repaired_facts(fact)
+    write_fact(rows, warehouse.child("repaired").fact)
+    return rows
+
+
 def quarantine_quotes(quotes: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store every raw quote the ingest drops, with its reason, and return the stored rows."""
     write_table(rejected_quotes(quotes), warehouse.quarantine)
@@ -127,13 +138,22 @@ def _quotes_or_none(load) -> DataFrame | None:
     return None if quotes.isEmpty() else quotes
 
 
-def refresh_all(spark: SparkSession, load_quotes, warehouse: Warehouse) -> DataFrame:
+def refresh_all(
+    spark: SparkSession,
+    load_quotes,
+    warehouse: Warehouse,
+    categories: Iterable[int] | None = None,
+    max_daily_change: float = MAX_DAILY_CHANGE,
+    include_sku: bool = False,
+) -> DataFrame:
     """Rebuild facts, product dimension, index result and export from all raw quotes.
 
     ``load_quotes`` is a callable returning the raw quotes DataFrame. With no
     raw input (missing folder or no rows) nothing is written and the result is
     empty. Input is validated before the first overwrite, and every table is
-    overwritten, so running twice gives the same tables as once. Returns one
+    overwritten, so running twice gives the same tables as once. The settings are
+    those of :func:`compute_yoy_index`; facts and dimension always hold all
+    categories. Returns one
     row per stored table with its row count.
     """
     quotes = _quotes_or_none(load_quotes)
@@ -142,16 +162,14 @@ def refresh_all(spark: SparkSession, load_quotes, warehouse: Warehouse) -> DataF
         return spark.createDataFrame([], SUMMARY_SCHEMA)
     fact = ingest_quotes(quotes, warehouse)
     build_product_dim(fact, warehouse)
-    result = compute_yoy_index(fact, warehouse)
+    result = compute_yoy_index(fact, warehouse, categories, max_daily_change, include_sku)
     export_index_csv(result, warehouse)
     counts = [
-        spark.read.parquet(path)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("table_name"), "rows")
-        for name, path in (
-            ("fact_price_daily", warehouse.fact),
-            ("dim_product", warehouse.dim),
-            ("index_result", warehouse.result),
+        table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        for name, table in (
+            ("fact_price_daily", fact),
+            ("dim_product", spark.read.parquet(warehouse.dim)),
+            ("index_result", result),
         )
     ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
@@ -167,14 +185,12 @@ def faulted_refresh(
 ) -> DataFrame:
     """Full run on corrupted input: inject price faults and repeats, then refresh every table.
 
-    The corrupted quotes are checkpointed so the whole run sees one fixed input.
+    The choice depends on the rows and the seed alone, so each pass over the input sees the same faults.
     """
-    checkpoint_dir(spark, warehouse)
     if exact:
         dirty = inject_faults_exact(quotes, rate, seed)
     else:
         dirty = inject_faults_hashed(quotes, rate, seed)
-    dirty = dirty.checkpoint(eager=True)
     return refresh_all(spark, lambda: dirty, warehouse)
 
 
@@ -197,10 +213,7 @@ def index_for_window(
     end = window_end if isinstance(window_end, dt.date) else dt.date.fromisoformat(window_end)
     dates = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
     fresh = index_for_dates(fact, dates, categories)
-    try:
-        existing = read_result(spark, warehouse.result)
-    except AnalysisException:
-        existing = None
+    existing = if_stored(lambda: read_result(spark, warehouse.result))
     replace_dates(existing, fresh, dates, warehouse.result)
     return read_result(spark, warehouse.result).where(F.col("date").between(F.lit(start), F.lit(end)))
 

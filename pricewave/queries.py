@@ -12,14 +12,21 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewave import plans
-from pricewave.operators import clean, dimension, faults, indices, matching, panel, quality, report
-from pricewave.schemas import CONFIGURED_CATEGORIES, QUOTE_COLUMNS
-from pricewave.sources.readers import read_fact_for_dates, read_quotes, read_result, read_table, table_path
+from pricewave.operators import clean, dimension, faults, indices, matching, panel, quality, report, revisions
+from pricewave.schemas import CONFIGURED_CATEGORIES, FACT_SCHEMA, QUOTE_COLUMNS, RESULT_SCHEMA
+from pricewave.sources.readers import (
+    if_stored,
+    read_fact_for_dates,
+    read_quotes,
+    read_result,
+    read_stored,
+    read_table,
+    table_path,
+)
 from pricewave.sources.warehouse import Warehouse, default_warehouse
 
 
@@ -106,12 +113,7 @@ def write_raw_monthly_csv(spark: SparkSession, tables_dir: str, warehouse: Wareh
 
 def inject_faults_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exactly 1% of prices corrupted per raw file, and 0.5% of rows repeated, chosen by seed."""
-    raw = spark.read.parquet(table_path(tables_dir, "quotes"))
-    quotes = raw.select(
-        *QUOTE_COLUMNS, F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row")
-    )
-    out = faults.inject_faults_exact(quotes, rate=0.01, seed=42, row_id=("_path", "_row"))
-    return out.select(*QUOTE_COLUMNS)
+    return faults.inject_faults_exact(_quotes(spark, tables_dir).select(*QUOTE_COLUMNS), rate=0.01, seed=42)
 
 
 def inject_faults_hashed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,8 +128,8 @@ def fact_month_summary(spark: SparkSession, tables_dir: str, warehouse: Warehous
     """Audit of the stored fact table per month partition: rows, SKUs, days and sales."""
     wh = _wh(spark, "fact_month_summary", warehouse, tables_dir)
     plans.ingest_quotes(_quotes(spark, tables_dir), wh)
-    stored = spark.read.parquet(wh.fact)
-    return stored.groupBy(F.col("month").cast("string").alias("month")).agg(
+    stored = read_stored(spark, wh.fact, FACT_SCHEMA)
+    return stored.groupBy("month").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("sku_id").alias("skus"),
         F.count_distinct("date").alias("days"),
@@ -260,9 +262,7 @@ def index_for_window(spark: SparkSession, tables_dir: str, warehouse: Warehouse
     """Recompute February 2029 only and replace those dates in the stored index result."""
     wh = _wh(spark, "index_for_window", warehouse, tables_dir)
     fact = plans.ingest_quotes(_quotes(spark, tables_dir), wh)
-    try:
-        read_result(spark, wh.result)
-    except AnalysisException:
+    if if_stored(lambda: read_result(spark, wh.result)) is None:
         plans.compute_yoy_index(fact, wh)
     window = read_fact_for_dates(spark, wh.fact, "2029-02-01", "2029-02-28")
     return plans.index_for_window(window, wh, "2029-02-01", "2029-02-28")
@@ -375,3 +375,29 @@ def category_contributions_monthly(spark: SparkSession, tables_dir: str) -> Data
     """Per month, each category's contribution in points to the month's mean overall change."""
     comps = indices.yoy_components(_facts(spark, tables_dir))
     return indices.monthly_contributions(indices.category_contributions(comps))
+
+
+def configured_refresh(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Whole import run with settings: the listed categories, the jump limit, and SKU rows in the stored result."""
+    wh = _wh(spark, "configured_refresh", warehouse, tables_dir)
+    plans.refresh_all(
+        spark, lambda: _quotes(spark, tables_dir), wh, CONFIGURED_CATEGORIES, max_daily_change=0.5, include_sku=True
+    )
+    stored = if_stored(lambda: read_result(spark, wh.result))
+    return spark.createDataFrame([], RESULT_SCHEMA) if stored is None else stored
+
+
+def index_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's first published year-over-year change beside its final value."""
+    return revisions.index_revisions(_quotes(spark, tables_dir))
+
+
+def match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how much of the sales value has a price a year earlier and so enters the index."""
+    return revisions.match_coverage(_facts(spark, tables_dir))
+
+
+def repaired_facts(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Daily facts with prices that are wrong by a factor of 5 replaced by the typical one; stored as facts."""
+    wh = _wh(spark, "repaired_facts", warehouse, tables_dir)
+    return plans.repair_facts(plans.ingest_quotes(_quotes(spark, tables_dir), wh), wh)

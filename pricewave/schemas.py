@@ -28,6 +28,8 @@ PCT_DECIMAL = DecimalType(18, 4)
 
 #: Raw quote columns as they arrive in the bronze area.
 RAW_QUOTE_COLUMNS = ("product_id", "category_id", "name", "price", "change_date", "sales")
+#: Those that the index jobs read.
+NEEDED_QUOTE_COLUMNS = ("product_id", "category_id", "price", "change_date", "sales")
 #: Raw quote columns plus the file each row arrived in.
 QUOTE_COLUMNS = RAW_QUOTE_COLUMNS + ("source_file",)
 

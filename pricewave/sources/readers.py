@@ -2,20 +2,30 @@
 
 Columns are always bound by name. For CSV this matters: Spark binds a schema to
 CSV columns by position, so a file listing its columns in another order would
-silently read one column as another. :func:`read_quotes_csv` instead finds each
-file's own header row and maps every column by its name, in one distributed
-pass without reading anything on the driver.
+silently read one column as another. :func:`read_quotes_csv` instead looks at
+each file's own first line and picks every column by its name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import datetime as dt
+from collections.abc import Callable, Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pricewave.schemas import QUOTES_SCHEMA, RAW_QUOTE_COLUMNS, RESULT_COLUMNS
+from pricewave.schemas import (
+    FACT_COLUMNS,
+    FACT_SCHEMA,
+    NEEDED_QUOTE_COLUMNS,
+    QUOTES_SCHEMA,
+    RESULT_COLUMNS,
+    RESULT_SCHEMA,
+)
 
 CSV_OPTIONS = {
     "quote": '"',
@@ -32,7 +42,7 @@ _EMPTY_MARK = "\u0001empty\u0001"
 
 
 class HeaderMismatchError(ValueError):
-    """Files of one load do not share the same set of column names."""
+    """Files of one load differ in their column names or lack a needed one."""
 
 
 def table_path(folder: str, name: str) -> str:
@@ -55,88 +65,109 @@ def read_quotes(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*cols)
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str] | None:
+    """Column names in a CSV file's first line, or ``None`` for an empty file."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(conf).open(file)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+    text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+    reader = jvm.java.io.BufferedReader(text)
+    try:
+        line = reader.readLine()
+    finally:
+        reader.close()
+    return next(csv.reader([line.removeprefix("\ufeff")])) if line else None
+
+
 def read_quotes_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
-    columns: Sequence[str] = RAW_QUOTE_COLUMNS,
+    needed: Sequence[str] = NEEDED_QUOTE_COLUMNS,
     source_file: bool = True,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Raw quotes from CSV files with a header, columns bound by header name.
 
-    Every file must have a header naming exactly ``columns`` in any order; a
-    file whose header set differs fails the load (:class:`HeaderMismatchError`).
-    One pass finds each file's header row; the resulting map (one small row
-    per file, like the file listing itself) is broadcast to bind the columns.
+    The files may hold any further columns, in any order, but all the same set:
+    a load whose files differ, or lack a needed column, fails before any row is
+    read (:class:`HeaderMismatchError`). Only the first line of each file is read
+    to find this out; files with the same header are then read together.
+
     Values are read as text and cast by name, so NULL, NaN and infinities keep
     their meaning; an unquoted empty field is NULL and a quoted one (``""``) is
     the empty string. With ``source_file`` the path of each row's file is carried
-    as ``source_file``. Files are read in splits (no multi-line records), so a
-    large file is spread over many tasks.
+    as ``source_file``. A quoted field may hold line breaks; this takes one task
+    for each file, so for large files without them turn ``multi_line`` off.
     """
-    n = len(columns)
-    raw_schema = StructType([StructField(f"_c{i}", StringType()) for i in range(n)])
-    reader = spark.read.schema(raw_schema).option("header", "false").option("mode", "PERMISSIVE")
-    reader = reader.option("nullValue", "").option("emptyValue", _EMPTY_MARK)
+    reader = spark.read.option("header", "true").option("nullValue", "").option("emptyValue", _EMPTY_MARK)
+    reader = reader.option("multiLine", multi_line)
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
-    raw = reader.csv(list(paths) if not isinstance(paths, str) else paths).withColumn(
-        "_file", F.col("_metadata.file_path")
-    )
-    values = F.array(*[F.col(f"_c{i}") for i in range(n)])
-    expected = F.array(*[F.lit(c) for c in sorted(columns)])
-    is_header = F.coalesce(F.array_sort(values) == expected, F.lit(False))
-
-    per_file = raw.groupBy("_file").agg(
-        F.count_if(is_header).alias("_headers"), F.max(F.when(is_header, values)).alias("_header")
-    ).collect()
-    bad = [r["_file"] for r in per_file if r["_headers"] != 1]
-    if bad:
-        names = ", ".join(sorted(bad)[:5])
-        raise HeaderMismatchError(f"files without the expected header {sorted(columns)}: {names}")
-    kept = [c for c in QUOTES_SCHEMA.names if c in columns] + (["source_file"] if source_file else [])
-    if not per_file:
-        return spark.createDataFrame([], QUOTES_SCHEMA).select(*kept)
-    header_schema = "_file string, _header array<string>"
-    headers = spark.createDataFrame([(r["_file"], list(r["_header"])) for r in per_file], header_schema)
-    data = raw.where(~is_header).join(F.broadcast(headers), "_file")
-
-    def pick(c: str):
-        v = F.element_at(values, F.array_position(F.col("_header"), c).cast("int"))
-        return F.when(v == F.lit(_EMPTY_MARK), F.lit("")).otherwise(v).alias(c)
-
-    picked = [pick(c) for c in columns]
-    out = data.select(*picked, "_file")
-    typed = [
-        F.col(f.name).cast(f.dataType).alias(f.name) for f in QUOTES_SCHEMA.fields if f.name in columns
-    ]
-    if source_file:
-        typed.append(F.col("_file").alias("source_file"))
-    return out.select(*typed)
+    listed = spark.read.text(paths if isinstance(paths, str) else list(paths)).inputFiles()
+    to_path, to_uri = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jvm.java.net.URI
+    files: dict[tuple[str, ...], list[str]] = {}
+    for path in (to_path(to_uri(url)).toString() for url in listed):
+        header = csv_header(spark, path)
+        if header:
+            files.setdefault(tuple(header), []).append(path)
+    if len({tuple(sorted(header)) for header in files}) > 1:
+        raise HeaderMismatchError(f"files with different columns: {', '.join(sorted(names[0] for names in files.values())[:5])}")
+    missing = [c for c in needed if any(header.count(c) != 1 for header in files)]
+    if missing:
+        raise HeaderMismatchError(f"columns {missing} are not there once in each file")
+
+    def read(header: tuple[str, ...], names: list[str]) -> DataFrame:
+        places = [f"_c{i}" for i in range(len(header))]
+        rows = reader.schema(StructType([StructField(p, StringType()) for p in places])).csv(names)
+        picked = []
+        for f in QUOTES_SCHEMA.fields:
+            if f.name in header and f.name != "source_file":
+                value = F.col(places[header.index(f.name)])
+                picked.append(F.when(value == _EMPTY_MARK, F.lit("")).otherwise(value).cast(f.dataType).alias(f.name))
+        return rows.select(*picked, *([F.col("_metadata.file_path").alias("source_file")] if source_file else []))
+
+    parts = [read(header, names) for header, names in files.items()]
+    if not parts:
+        return spark.createDataFrame([], QUOTES_SCHEMA).select(*needed, *(["source_file"] if source_file else []))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table stored by month, with its ``month`` column (``yyyyMM``). It may be empty; a missing folder is an error."""
+    return spark.read.schema(StructType([*schema.fields, StructField("month", StringType())])).parquet(path)
+
+
+def if_stored(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table that ``read`` opens, or ``None`` if there is no such folder yet. Other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """The stored daily fact table (partition column dropped)."""
-    return spark.read.parquet(path).select("date", "sku_id", "category_id", "price", "sales")
+    return read_stored(spark, path, FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
-def read_fact_for_dates(spark: SparkSession, path: str, start, end) -> DataFrame:
-    """Stored facts needed to index dates ``start`` to ``end``: those days and one year earlier.
+def read_fact_for_dates(spark: SparkSession, path: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Stored facts needed to index dates ``start`` to ``end``: those days and the same ones a year earlier.
 
     Filters on the ``month`` partition column as well as on ``date``, so only the
-    month folders of the window and of the year before are listed and read (a
-    filter on ``date`` alone cannot prune a partition derived from it).
+    window's months and the same months of the year before are read (a filter on
+    ``date`` alone cannot prune a partition derived from it).
     """
-    first = F.add_months(F.lit(start).cast("date"), -12)
-    lo = F.date_format(first, "yyyyMM")
-    hi = F.date_format(F.lit(end).cast("date"), "yyyyMM")
-    df = spark.read.parquet(path)
-    month = F.col("month").cast("string")
-    pruned = df.where((month >= lo) & (month <= hi))
-    return pruned.where(F.col("date").between(first, F.lit(end).cast("date"))).select(
-        "date", "sku_id", "category_id", "price", "sales"
-    )
+    first, last = (d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in (start, end))
+    months = [divmod(m, 12) for m in range(12 * first.year + first.month - 1, 12 * last.year + last.month)]
+    wanted = sorted({f"{year - back}{month + 1:02d}" for year, month in months for back in (0, 1)})
+    current = F.col("date").between(F.lit(first), F.lit(last))
+    base = F.add_months("date", 12).between(F.lit(first), F.lit(last))
+    return read_stored(spark, path, FACT_SCHEMA).where(F.col("month").isin(wanted)).where(current | base).select(*FACT_COLUMNS)
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:
     """The stored index result table (partition column dropped)."""
-    return spark.read.parquet(path).select(*RESULT_COLUMNS)
+    return read_stored(spark, path, RESULT_SCHEMA).select(*RESULT_COLUMNS)

@@ -2,10 +2,9 @@
 
 Monthly tables (facts, index results) are partitioned by ``month`` (``yyyyMM``)
 with a static overwrite, so a month that disappeared from the input disappears
-from the table too. Rows are range-partitioned on ``(month, date)`` before the
-write, so each task writes a contiguous run of days into few month folders
-(no one-task-per-month skew and no small-file explosion), and sorted inside
-each file for Parquet min/max pruning.
+from the table too. Rows are range-partitioned on month and sort keys before the
+write, so each task writes a contiguous run into few month folders, a large day
+is spread over many tasks, and files are sorted for Parquet min/max pruning.
 """
 
 from __future__ import annotations
@@ -14,15 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewave.functions import month_key
-from pricewave.schemas import DIM_COLUMNS, FACT_COLUMNS, RESULT_COLUMNS
+from pricewave.schemas import CATEGORY, DIM_COLUMNS, FACT_COLUMNS, FISHER_YOY, OVERALL, RESULT_COLUMNS
 from pricewave.sources.readers import CSV_OPTIONS
 from pricewave.sources.warehouse import checkpoint_dir
 
 
 def monthly_layout(df: DataFrame, sort_keys: list[str]) -> DataFrame:
-    """Add ``month`` and lay rows out for a month-partitioned write (range on month and date)."""
+    """Add ``month`` and lay rows out for a month-partitioned write (range on month and sort keys)."""
     with_month = df.withColumn("month", month_key("date"))
-    return with_month.repartitionByRange("month", "date").sortWithinPartitions("month", *sort_keys)
+    return with_month.repartitionByRange("month", *sort_keys).sortWithinPartitions("month", *sort_keys)
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> None:
@@ -83,13 +82,21 @@ def write_monthly_csv(quotes: DataFrame, path: str, columns: list[str]) -> None:
     writer.csv(path)
 
 
-def replace_dates(existing: DataFrame | None, fresh: DataFrame, dates: DataFrame, path: str) -> DataFrame:
-    """Replace the rows of the given dates in a month-partitioned result table.
+def replace_dates(
+    existing: DataFrame | None,
+    fresh: DataFrame,
+    dates: DataFrame,
+    path: str,
+    levels: tuple[str, ...] = (OVERALL, CATEGORY),
+    index_type: str = FISHER_YOY,
+) -> DataFrame:
+    """Replace the rows of the given dates, levels and index type in a month-partitioned result table.
 
     ``existing`` is the stored table (or ``None`` if there is none yet),
     ``fresh`` the recomputed rows and ``dates`` the dates being replaced. Only
     the months holding those dates are rewritten (dynamic partition overwrite);
-    stored rows of a replaced date that is now undefined disappear. If a month
+    stored rows of a replaced date that is now undefined disappear, while its
+    rows of other levels and index types (such as SKU rows) stay. If a month
     would be left with no rows at all, the whole table is rewritten instead,
     since an empty output cannot replace a partition. Merged rows are
     checkpointed first, so the write never reads the files it replaces.
@@ -104,14 +111,16 @@ def replace_dates(existing: DataFrame | None, fresh: DataFrame, dates: DataFrame
         write_result(merged, path)
         return merged
     stored = existing.select(*RESULT_COLUMNS).withColumn("month", month_key("date"))
-    kept = stored.join(months, "month", "left_semi").join(wanted, "date", "left_anti").drop("month")
+    old = wanted.select("date", F.explode(F.array(*map(F.lit, levels))).alias("dimension"), F.lit(index_type).alias("index_type"))
+    replaced = ["date", "dimension", "index_type"]
+    kept = stored.join(months, "month", "left_semi").join(old, replaced, "left_anti").drop("month")
     merged = kept.unionByName(fresh).checkpoint(eager=True)
     merged_months = merged.select(month_key("date").alias("month")).distinct()
     emptied = stored.select("month").distinct().join(months, "month", "left_semi").join(
         merged_months, "month", "left_anti"
     )
     if emptied.limit(1).count():
-        whole = stored.drop("month").join(wanted, "date", "left_anti").unionByName(fresh)
+        whole = stored.drop("month").join(old, replaced, "left_anti").unionByName(fresh)
         write_result(whole.checkpoint(eager=True), path)
         return merged
     rows = monthly_layout(merged, ["dimension", "dimension_id", "date"])

@@ -53,8 +53,7 @@ def test_hashed_counts_within_tolerance_per_file(spark):
 
 def test_exact_counts_per_file_on_real_quotes(spark):
     raw = spark.read.parquet(table_path(data_dir("sf0.01"), "quotes"))
-    q = raw.select(*QUOTE_COLUMNS, F.col("_metadata.row_index").alias("_row"))
-    out = faults.inject_faults_exact(q, rate=0.01, seed=7, row_id=("_row",)).cache()
+    out = faults.inject_faults_exact(raw.select(*QUOTE_COLUMNS), rate=0.01, seed=7).cache()
     n = {r["source_file"]: r["count"] for r in raw.groupBy("source_file").count().collect()}
     got = {r["source_file"]: r["count"] for r in out.groupBy("source_file").count().collect()}
     for f, rows in n.items():
@@ -78,20 +77,20 @@ def test_exact_counts_per_file_on_real_quotes(spark):
         assert added_bad.get(f, 0) >= lost_n.get(f, 0)
 
 
-def test_lowest_per_group_matches_a_sort(spark):
-    df = spark.range(0, 5000).select(
-        (F.col("id") % 3).alias("g"), F.xxhash64("id").alias("u"), F.col("id")
-    )
-    def quotas(n):
-        return {"_top": F.floor(n / 7)}
+def test_exact_choice_depends_on_rows_alone(spark, warehouse):
+    q = read_quotes(spark, table_path(data_dir("sf0.001"), "quotes")).select(*QUOTE_COLUMNS)
+    q.repartition(5, "name").write.parquet(warehouse.path("elsewhere"))
+    one = faults.inject_faults_exact(q, rate=0.01, seed=42)
+    other = faults.inject_faults_exact(spark.read.parquet(warehouse.path("elsewhere")), rate=0.01, seed=42)
+    assert one.exceptAll(other).count() == 0 and other.exceptAll(one).count() == 0
 
-    flagged = faults.lowest_per_group(df, "g", "u", quotas).where("_top").select("g", "id")
-    rows = df.collect()
-    expected = set()
-    for g in range(3):
-        members = sorted((r["u"], r["id"]) for r in rows if r["g"] == g)
-        expected |= {(g, i) for _, i in members[: len(members) // 7]}
-    assert {(r["g"], r["id"]) for r in flagged.collect()} == expected
+
+def test_exact_injection_reads_the_quotes_once(spark):
+    q = read_quotes(spark, table_path(data_dir("sf0.001"), "quotes")).select(*QUOTE_COLUMNS)
+    out = faults.inject_faults_exact(q, rate=0.01, seed=42)
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan parquet") == 1
 
 
 def test_exact_injection_with_a_huge_copy_group(spark):
@@ -120,19 +119,14 @@ def test_expand_copies_spreads_a_hot_row(spark):
     assert counts == {"a": (250_001, 0, 250_000), "b": (1, 0, 0)}
 
 
-def test_weighted_units_match_a_sort(spark):
-    rows = [(g, i, (i * 7919) % 101, 1 + (i % 4)) for g in range(2) for i in range(300)]
+def test_ranks_match_a_sort(spark):
+    rows = [(g, i, (i * 7919) % 101, 1 + (i % 4)) for g in (0, 1, None) for i in range(300)]
     df = spark.createDataFrame(rows, "g int, id int, u bigint, w bigint")
-
-    def quotas(n):
-        return {"_q": F.floor(n / 3)}
-
-    got = {(r["g"], r["id"]): r["_q"] for r in faults.lowest_units_per_group(df, "g", "u", "w", quotas, ("id",)).collect()}
-    for g in range(2):
+    ranked = faults.with_rank(df, df, "g", "u", "w", "before", ("id",)).collect()
+    got = {(r["g"], r["id"]): (r["_n"], r["before"]) for r in ranked}
+    for g in (0, 1, None):
         members = sorted((u, i, w) for gg, i, u, w in rows if gg == g)
-        total = sum(w for _, _, w in members)
-        left = total // 3
-        for u, i, w in members:
-            take = max(0, min(w, left))
-            assert got[(g, i)] == take
-            left -= w
+        before = 0
+        for _, i, w in members:
+            assert got[(g, i)] == (sum(m[2] for m in members), before)
+            before += w

@@ -64,11 +64,10 @@ def test_window_read_prunes_month_partitions(spark, warehouse):
     plans.ingest_quotes(read_quotes(spark, table_path(data_dir("sf0.001"), "quotes")), warehouse)
     df = read_fact_for_dates(spark, warehouse.fact, "2029-02-01", "2029-02-28")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(month" in plan
+    assert "PartitionFilters: [month" in plan
     months = {r["m"] for r in df.select(F.date_format("date", "yyyyMM").alias("m")).distinct().collect()}
-    assert months <= {"202802", "202803", "202804", "202805", "202806", "202807", "202808", "202809", "202810",
-                      "202811", "202812", "202901", "202902"}
-    assert df.where(F.col("date") < "2028-02-01").count() == 0
+    assert months <= {"202802", "202902"}
+    assert df.inputFiles() and df.where(~F.month("date").isin(2)).count() == 0
 
 
 def test_pair_listing_computes_the_panel_once(spark):
