@@ -60,6 +60,17 @@ def summed(keys: np.ndarray, counts: np.ndarray, firsts: np.ndarray) -> Known:
     return Known(keys[at], np.add.reduceat(counts[order], at), np.minimum.reduceat(firsts[order], at))
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The values' bytes, in half the width if they fit."""
+    small = values.dtype == np.int64 and len(values) and values.min() >= 0 and values.max() < 1 << 32
+    return (values.astype(np.uint32) if small else values).tobytes()
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys = np.frombuffer(row["keys"], np.uint64)
+    return keys, *(np.frombuffer(row[name], np.int64 if len(row[name]) == 8 * len(keys) else np.uint32).astype(np.int64) for name in ("counts", "firsts"))
+
+
 #: Gets ids and texts of a block's documents and what earlier rounds have told, by topic.
 Collect = Callable[[np.ndarray, list[bytes], dict[str, Known]], Known]
 
@@ -77,8 +88,11 @@ class Corpus:
         block = F.pmod(F.xxhash64(id), F.lit(self.blocks)).cast("int")
         self._rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), block.alias("block")).groupBy("block")
 
-    def ask(self, topic: str, collect: Collect, told: DataFrame | None = None, least: int = 2) -> DataFrame:
-        """For each block, what the corpus knows of its keys that occur ``least`` times or more."""
+    def ask(self, topic: str, collect: Collect, told: DataFrame | None = None, least: int = 2, earlier: bool = False) -> DataFrame:
+        """For each block, what the corpus knows of its keys that occur ``least`` times or more.
+
+        With ``earlier``, a key that occurs once in a block is told to it only if an earlier document has it.
+        """
         shards = self.blocks
 
         def asked(ids: np.ndarray, texts: list[bytes], block: int, known: dict[str, Known]) -> pa.Table:
@@ -87,18 +101,20 @@ class Corpus:
             order = np.argsort(owner, kind="stable")
             bounds = np.searchsorted(owner[order], np.arange(shards + 1, dtype=np.uint64))
             rows = [(s, order[a:b]) for s, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
-            return pa.table([[s for s, _ in rows], [block] * len(rows), *([column[at].tobytes() for _, at in rows] for column in found)], schema=_ASK)
+            return pa.table([[s for s, _ in rows], [block] * len(rows), *([_packed(column[at]) for _, at in rows] for column in found)], schema=_ASK)
 
         def answered(asks: pa.Table) -> pa.Table:
-            columns = [[np.frombuffer(x, kind) for x in asks.column(name).to_pylist()] for name, kind in (("keys", np.uint64), ("counts", np.int64), ("firsts", np.int64))]
+            columns = [list(column) for column in zip(*map(_unpacked, asks.to_pylist()), strict=True)]
             known = summed(*(np.concatenate(column) for column in columns))
             often = known.counts >= least
             known = Known(*(column[often] for column in known))
             replies = []
-            for block, keys in zip(asks.column("block").to_pylist(), columns[0], strict=True):
+            for block, keys, counts, firsts in zip(asks.column("block").to_pylist(), *columns, strict=True):
                 there, at = known.find(keys)
+                if earlier and len(known.keys):
+                    there &= (counts > 1) | (known.firsts[at] < firsts)
                 if there.any():
-                    replies.append((block, topic, *(column[at[there]].tobytes() for column in known)))
+                    replies.append((block, topic, *(_packed(column[at[there]]) for column in known)))
             return pa.table([list(column) for column in zip(*replies)] or [[]] * len(_REPLY), schema=_REPLY)
 
         return self.visit(asked, _ASK, told).groupBy("shard").applyInArrow(answered, schema_of(_REPLY))
@@ -124,7 +140,7 @@ class Corpus:
 def _by_topic(replies: pa.Table | None) -> dict[str, Known]:
     parts: dict[str, list] = {}
     for row in replies.to_pylist() if replies else ():
-        parts.setdefault(row["topic"], []).append([np.frombuffer(row[name], kind) for name, kind in (("keys", np.uint64), ("counts", np.int64), ("firsts", np.int64))])
+        parts.setdefault(row["topic"], []).append(_unpacked(row))
     return {topic: summed(*(np.concatenate(column) for column in zip(*rows, strict=True))) for topic, rows in parts.items()}
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,7 @@ from pricewave.llm.words import groups, inside, mix
 
 _BASE = 0x9E3779B97F4A7C15
 #: Windows to a stretch of text, on average, as a multiple of the window's size.
-STRETCH = 4
+STRETCH = 2
 
 
 class Symbols(NamedTuple):
@@ -63,12 +63,11 @@ class Windows:
     """The windows of some texts: runs of ``size`` symbols within one text, and what stands for them."""
 
     def __init__(self, symbols: Symbols, ids: np.ndarray, size: int, phrase: int, seen: Known) -> None:
-        self.runs, self.size, self.phrase = Runs(symbols), size, phrase
+        self.runs, self.size = Runs(symbols), size
         count = max(0, self.runs.count - size + 1)
         self.valid = inside(symbols.first, size, count)
-        self.phrases = self.runs.every(phrase)
         self.id = np.repeat(ids, np.diff(symbols.first))[:count]
-        starts, ends, keys, owner = self._stretches(ids)
+        starts, ends, keys, owner = self._stretches(ids, phrase)
         self.stretches = keys, owner
         there, at = seen.find(keys)
         old = there.copy()
@@ -78,10 +77,10 @@ class Windows:
         np.add.at(marks, ends[old], -1)
         self.old = (np.cumsum(marks)[:count] > 0) & self.valid
 
-    def _stretches(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _stretches(self, ids: np.ndarray, phrase: int) -> tuple[np.ndarray, ...]:
         """Cut the texts where a phrase says so. A stretch's key covers all windows that start in it."""
         first = self.runs.first
-        cut = np.flatnonzero(self.phrases % np.uint64(STRETCH * self.size) == 0)
+        cut = np.flatnonzero(self.runs.every(phrase) % np.uint64(STRETCH * self.size) == 0)
         starts = np.unique(np.concatenate((first[:-1], cut)))
         text = np.searchsorted(first, starts, side="right") - 1
         last = first[text + 1]
@@ -94,65 +93,73 @@ class Windows:
         """Windows of stretches that no earlier document has whole."""
         return np.flatnonzero(self.valid & ~self.old)
 
-    def leads(self) -> np.ndarray:
-        """Each window's smallest phrase key: equal windows have equal ones."""
-        return sliding(np.minimum, self.phrases, self.size - self.phrase + 1)
+    def leads(self, phrase: int) -> np.ndarray:
+        """Each window's smallest key of a phrase of this size: equal windows have equal ones."""
+        return sliding(np.minimum, self.runs.every(phrase), self.size - phrase + 1)
 
-    def lead_places(self) -> np.ndarray:
-        """Where phrases stand that lead a fresh window."""
-        width = self.size - self.phrase + 1
-        leads = np.where(self.valid & ~self.old, self.leads(), 0)
+    def leading(self, phrase: int, at: np.ndarray) -> np.ndarray:
+        """Keys of the phrases that lead one of these windows, once for each place where they stand."""
+        phrases, width = self.runs.every(phrase), self.size - phrase + 1
+        leads = np.zeros(len(self.valid), np.uint64)
+        leads[at] = self.leads(phrase)[at]
         most = sliding(np.maximum, np.pad(leads, width - 1), width)
-        return np.flatnonzero((most == self.phrases) & (most > 0)) if len(leads) else np.empty(0, np.int64)
+        return phrases[(most == phrases) & (most > 0)] if len(leads) else phrases[:0]
 
     def keys(self, at: np.ndarray) -> np.ndarray:
         return self.runs.keys(at, at + self.size)
 
 
-#: Which of the windows at these places hold one of the known phrases.
-Locate = Callable[[Windows, Symbols, np.ndarray, Known], np.ndarray]
+#: Which of the windows at these places hold one of the known phrases of a size.
+Locate = Callable[[Windows, Symbols, np.ndarray, int, Known], np.ndarray]
 
 
-def by_lead(windows: Windows, symbols: Symbols, at: np.ndarray, phrases: Known) -> np.ndarray:
-    return phrases.find(windows.leads()[at])[0]
+def by_lead(windows: Windows, symbols: Symbols, at: np.ndarray, phrase: int, known: Known) -> np.ndarray:
+    return known.find(windows.leads(phrase)[at])[0]
 
 
 class Repeats:
-    """Finds windows that occur earlier in the corpus, in three rounds of questions.
+    """Finds windows that occur earlier in the corpus, in rounds of questions.
 
     First whole stretches of text, cut by content: most copied text is found here.
     Windows in other stretches are then looked up by one phrase each, the
-    smallest in hash order, which equal windows share. Only windows with a phrase
-    that occurs again are looked up themselves. The earliest document of a window
+    smallest in hash order, which equal windows share; with several ``phrases``
+    sizes, the longer ones are asked only where a shorter one occurs again. Only
+    the windows left are looked up themselves. The earliest document of a window
     always has it in a stretch that is not itself copied, so nothing is missed.
     """
 
-    def __init__(self, symbols: Callable[[list[bytes]], Symbols], size: int, phrase: int, locate: Locate = by_lead) -> None:
-        self.symbols, self.size, self.phrase, self.locate = symbols, size, phrase, locate
+    def __init__(self, symbols: Callable[[list[bytes]], Symbols], size: int, phrases: tuple[int, ...], locate: Locate = by_lead) -> None:
+        self.symbols, self.size, self.phrases, self.locate = symbols, size, phrases, locate
 
     def windows(self, ids: np.ndarray, texts: list[bytes], known: dict[str, Known]):
         for start, part in groups(texts):
             symbols = self.symbols(part)
-            yield start, part, symbols, Windows(symbols, ids[start : start + len(part)], self.size, self.phrase, known.get("stretches", NOTHING))
+            yield start, part, symbols, Windows(symbols, ids[start : start + len(part)], self.size, self.phrases[0], known.get("stretches", NOTHING))
 
     def ask(self, corpus: Corpus) -> DataFrame:
         """What each block must know to mark its windows."""
         def stretches(ids, texts, known):
             return gathered(w.stretches for *_, w in self.windows(ids, texts, known))
 
-        def phrases(ids, texts, known):
-            return gathered((w.phrases[at], np.zeros(len(at), np.int64)) for *_, w in self.windows(ids, texts, known) for at in [w.lead_places()])
+        def phrases(size, ids, texts, known):
+            shorter = self.phrases[: self.phrases.index(size)]
+            found = (w.leading(size, self.candidates(w, s, known, shorter)) for *_, s, w in self.windows(ids, texts, known))
+            return gathered((keys, np.zeros(len(keys), np.int64)) for keys in found)
 
         def whole(ids, texts, known):
-            return gathered((w.keys(at), w.id[at]) for *_, s, w in self.windows(ids, texts, known) for at in [self.candidates(w, s, known)])
+            return gathered((w.keys(at), w.id[at]) for *_, s, w in self.windows(ids, texts, known) for at in [self.candidates(w, s, known, self.phrases)])
 
-        old = corpus.ask("stretches", stretches)
-        again = corpus.ask("phrases", phrases, old)
-        return old.union(corpus.ask("windows", whole, old.union(again)))
+        old = told = corpus.ask("stretches", stretches, earlier=True)
+        for size in self.phrases:
+            told = told.union(corpus.ask(f"phrases of {size}", partial(phrases, size), told))
+        return old.union(corpus.ask("windows", whole, told, earlier=True))
 
-    def candidates(self, windows: Windows, symbols: Symbols, known: dict[str, Known]) -> np.ndarray:
+    def candidates(self, windows: Windows, symbols: Symbols, known: dict[str, Known], phrases: tuple[int, ...]) -> np.ndarray:
+        """Fresh windows whose phrases of all these sizes occur again."""
         at = windows.fresh()
-        return at[self.locate(windows, symbols, at, known.get("phrases", NOTHING))]
+        for size in phrases:
+            at = at[self.locate(windows, symbols, at, size, known.get(f"phrases of {size}", NOTHING))]
+        return at
 
     def marked(self, windows: Windows, known: dict[str, Known], within: bool) -> np.ndarray:
         """Windows that an earlier document has, and with ``within`` those that start earlier in their own."""

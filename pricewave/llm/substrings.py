@@ -14,7 +14,7 @@ from pricewave.llm.repeats import Repeats, Symbols, Windows
 from pricewave.llm.words import covered, split_words, sums, word_hashes
 
 WINDOW_WORDS, PHRASE_WORDS = 20, 8
-WINDOW_BYTES, PHRASE_BYTES = 50, 24
+WINDOW_BYTES, PHRASE_BYTES = 50, (24, 40)
 
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -28,9 +28,9 @@ def _byte_symbols(texts: list[bytes]) -> Symbols:
     return Symbols(_BYTE_VALUES[np.frombuffer(b"".join(texts), np.uint8)], np.cumsum([0, *map(len, texts)]))
 
 
-def by_automaton(windows: Windows, symbols: Symbols, at: np.ndarray, phrases: Known) -> np.ndarray:
+def by_automaton(windows: Windows, symbols: Symbols, at: np.ndarray, phrase: int, phrases: Known) -> np.ndarray:
     """Compile the recurring phrases found here into an Aho-Corasick automaton over words, and stream the texts through it."""
-    there, which = phrases.find(windows.phrases)
+    there, which = phrases.find(windows.runs.every(phrase))
     if not there.any():
         return np.zeros(len(at), bool)
     places = np.flatnonzero(there)
@@ -38,13 +38,13 @@ def by_automaton(windows: Windows, symbols: Symbols, at: np.ndarray, phrases: Kn
     numbers = np.unique(symbols.values, return_inverse=True)[1].tolist()
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
     for place in places.tolist():
-        automaton.add_word(tuple(numbers[place : place + windows.phrase]))
+        automaton.add_word(tuple(numbers[place : place + phrase]))
     automaton.make_automaton()
     hits = np.zeros(len(numbers) + 1, np.int64)
     ends = np.fromiter((end for end, _ in automaton.iter(tuple(numbers))), np.int64)
-    hits[ends + 2 - windows.phrase] = 1
-    before = np.cumsum(hits)
-    return before[at + windows.size - windows.phrase + 1] > before[at]
+    hits[ends + 1 - phrase] = 1
+    before = np.concatenate(([0], np.cumsum(hits)))
+    return before[at + windows.size - phrase + 1] > before[at]
 
 
 def remove_repeated_words(docs: DataFrame, id: str = "doc_id", text: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
@@ -60,7 +60,7 @@ def remove_repeated_words(docs: DataFrame, id: str = "doc_id", text: str = "text
     order. Rows that share an id are taken as one document by the comparison
     between documents. An empty table gives no rows.
     """
-    repeats = Repeats(_word_symbols, window, min(PHRASE_WORDS, window), by_automaton)
+    repeats = Repeats(_word_symbols, window, (min(PHRASE_WORDS, window),), by_automaton)
     fields = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string()), ("kept_sha256", pa.string())])
 
     def cut(ids: np.ndarray, texts: list[bytes], block: int, known: dict[str, Known]) -> pa.Table:
@@ -93,7 +93,7 @@ def remove_repeated_bytes(docs: DataFrame, id: str = "doc_id", text: str = "text
     not compared with each other, nor are rows that share an id. An empty table
     gives no rows.
     """
-    repeats = Repeats(_byte_symbols, window, min(PHRASE_BYTES, window))
+    repeats = Repeats(_byte_symbols, window, tuple(min(size, window) for size in PHRASE_BYTES))
     fields = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()), ("kept_sha256", pa.string())])
 
     def cut(ids: np.ndarray, texts: list[bytes], block: int, known: dict[str, Known]) -> pa.Table:
