@@ -61,14 +61,16 @@ def summed(keys: np.ndarray, counts: np.ndarray, firsts: np.ndarray) -> Known:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """The values' bytes, in half the width if they fit."""
-    small = values.dtype == np.int64 and len(values) and values.min() >= 0 and values.max() < 1 << 32
-    return (values.astype(np.uint32) if small else values).tobytes()
+    """The values' bytes; whole numbers take one, four or eight each, as few as hold them all."""
+    if values.dtype == np.int64 and len(values) and values.min() >= 0:
+        values = values.astype(np.uint8 if values.max() < 1 << 8 else np.uint32 if values.max() < 1 << 32 else np.int64)
+    return values.tobytes()
 
 
 def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keys = np.frombuffer(row["keys"], np.uint64)
-    return keys, *(np.frombuffer(row[name], np.int64 if len(row[name]) == 8 * len(keys) else np.uint32).astype(np.int64) for name in ("counts", "firsts"))
+    kinds = {len(keys): np.uint8, 4 * len(keys): np.uint32, 8 * len(keys): np.int64}
+    return keys, *(np.frombuffer(row[name], kinds[len(row[name])]).astype(np.int64) for name in ("counts", "firsts"))
 
 
 #: Gets ids and texts of a block's documents and what earlier rounds have told, by topic.
@@ -92,6 +94,7 @@ class Corpus:
         """For each block, what the corpus knows of its keys that occur ``least`` times or more.
 
         With ``earlier``, a key that occurs once in a block is told to it only if an earlier document has it.
+        Counts are told only where every key is (``least`` 0).
         """
         shards = self.blocks
 
@@ -108,6 +111,8 @@ class Corpus:
             known = summed(*(np.concatenate(column) for column in columns))
             often = known.counts >= least
             known = Known(*(column[often] for column in known))
+            if least:
+                known = known._replace(counts=np.zeros_like(known.counts))
             replies = []
             for block, keys, counts, firsts in zip(asks.column("block").to_pylist(), *columns, strict=True):
                 there, at = known.find(keys)

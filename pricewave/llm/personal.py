@@ -114,7 +114,10 @@ def training_windows(text: str) -> Iterator[tuple[str, bytes]]:
 def train_tagger(docs: DataFrame, id: str, text: str, windows: int = TRAINING_WINDOWS) -> Tagger | None:
     """Fit a tagger to at most so many windows, chosen by a hash; none if there is nothing to learn from."""
     fields = pa.schema([("id", pa.int64()), ("window", pa.string()), ("tags", pa.binary())])
-    rows = docs.where(F.col(text).rlike("[0-9@]")).select(F.xxhash64(id).alias("id"), F.col(text).alias("text"))
+    # Thinned by hash first, so that tasks send the driver few more windows than it keeps.
+    share = min(1.0, 40 * windows / max(1, docs.count()))
+    drawn = F.pmod(F.xxhash64(id, F.lit(1)), F.lit(1_000_000)) < F.lit(int(1_000_000 * share))
+    rows = docs.where(drawn).where(F.col(text).rlike("[0-9@]")).select(F.xxhash64(id).alias("id"), F.col(text).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

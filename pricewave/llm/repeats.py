@@ -141,25 +141,22 @@ class Repeats:
         def stretches(ids, texts, known):
             return gathered(w.stretches for *_, w in self.windows(ids, texts, known))
 
-        def phrases(size, ids, texts, known):
-            shorter = self.phrases[: self.phrases.index(size)]
-            found = (w.leading(size, self.candidates(w, s, known, shorter)) for *_, s, w in self.windows(ids, texts, known))
+        def phrases(size, asked, ids, texts, known):
+            found = (w.leading(size, self.candidates(w, s, known, asked)) for *_, s, w in self.windows(ids, texts, known))
             return gathered((keys, np.zeros(len(keys), np.int64)) for keys in found)
 
         def whole(ids, texts, known):
-            return gathered((w.keys(at), w.id[at]) for *_, s, w in self.windows(ids, texts, known) for at in [self.candidates(w, s, known, self.phrases)])
+            return gathered((w.keys(at), w.id[at]) for *_, s, w in self.windows(ids, texts, known) for at in [self.candidates(w, s, known, self.phrases[-1])])
 
         old = told = corpus.ask("stretches", stretches, earlier=True)
-        for size in self.phrases:
-            told = told.union(corpus.ask(f"phrases of {size}", partial(phrases, size), told))
+        for size, asked in zip(self.phrases, (None, *self.phrases)):
+            told = old.union(corpus.ask(f"phrases of {size}", partial(phrases, size, asked), told))
         return old.union(corpus.ask("windows", whole, told, earlier=True))
 
-    def candidates(self, windows: Windows, symbols: Symbols, known: dict[str, Known], phrases: tuple[int, ...]) -> np.ndarray:
-        """Fresh windows whose phrases of all these sizes occur again."""
+    def candidates(self, windows: Windows, symbols: Symbols, known: dict[str, Known], asked: int | None) -> np.ndarray:
+        """Fresh windows; if phrases of a size have been asked for, those with one that occurs again."""
         at = windows.fresh()
-        for size in phrases:
-            at = at[self.locate(windows, symbols, at, size, known.get(f"phrases of {size}", NOTHING))]
-        return at
+        return at[self.locate(windows, symbols, at, asked, known.get(f"phrases of {asked}", NOTHING))] if asked else at
 
     def marked(self, windows: Windows, known: dict[str, Known], within: bool) -> np.ndarray:
         """Windows that an earlier document has, and with ``within`` those that start earlier in their own."""
