@@ -61,16 +61,25 @@ def summed(keys: np.ndarray, counts: np.ndarray, firsts: np.ndarray) -> Known:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """The values' bytes; whole numbers take one, four or eight each, as few as hold them all."""
+    """The values' bytes; whole numbers take one, four or eight each, as few as hold them all.
+
+    All first bytes come first, then all second ones: high bytes of sorted keys
+    and of ids repeat, so Spark's shuffle compresses them away.
+    """
     if values.dtype == np.int64 and len(values) and values.min() >= 0:
         values = values.astype(np.uint8 if values.max() < 1 << 8 else np.uint32 if values.max() < 1 << 32 else np.int64)
-    return values.tobytes()
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
 def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys = np.frombuffer(row["keys"], np.uint64)
-    kinds = {len(keys): np.uint8, 4 * len(keys): np.uint32, 8 * len(keys): np.int64}
-    return keys, *(np.frombuffer(row[name], kinds[len(row[name])]).astype(np.int64) for name in ("counts", "firsts"))
+    count = len(row["keys"]) // 8
+
+    def values(packed: bytes, kind: type) -> np.ndarray:
+        planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, count)
+        return np.ascontiguousarray(planes.T).view(kind)[:, 0]
+
+    kinds = {count: np.uint8, 4 * count: np.uint32, 8 * count: np.int64}
+    return values(row["keys"], np.uint64), *(values(row[name], kinds[len(row[name])]).astype(np.int64) for name in ("counts", "firsts"))
 
 
 #: Gets ids and texts of a block's documents and what earlier rounds have told, by topic.
