@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewave import plans
-from pricewave.operators import clean, dimension, faults, indices, matching, panel, quality, report, revisions
+from pricewave.operators import clean, dimension, drivers, faults, indices, matching, panel, quality, report, revisions
 from pricewave.schemas import CONFIGURED_CATEGORIES, FACT_SCHEMA, QUOTE_COLUMNS, RESULT_SCHEMA
 from pricewave.sources.readers import (
     if_stored,
@@ -377,6 +377,16 @@ def category_contributions_monthly(spark: SparkSession, tables_dir: str) -> Data
     return indices.monthly_contributions(indices.category_contributions(comps))
 
 
+def index_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the ten SKUs that pull the overall year-over-year index most."""
+    return drivers.index_drivers(_facts(spark, tables_dir))
+
+
+def price_level_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price level per category and overall, every month compared with every other."""
+    return drivers.price_level_monthly(_facts(spark, tables_dir))
+
+
 def configured_refresh(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Whole import run with settings: the listed categories, the jump limit, and SKU rows in the stored result."""
     wh = _wh(spark, "configured_refresh", warehouse, tables_dir)

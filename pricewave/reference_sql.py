@@ -458,6 +458,44 @@ SELECT m.bucket, m.category_id, sum(m.contribution) / any_value(o.days) AS contr
 FROM m JOIN o ON m.bucket = o.bucket
 GROUP BY m.bucket, m.category_id"""
 
+INDEX_DRIVERS_SQL = "WITH " + _FACT + _pairs() + """,
+own AS (
+  SELECT date, sku_id, sum(CAST(p1 AS DECIMAL(18,4)) * q0) AS l_num, sum(CAST(p0 AS DECIMAL(18,4)) * q0) AS l_den,
+         sum(CAST(p1 AS DECIMAL(18,4)) * q1) AS p_num, sum(CAST(p0 AS DECIMAL(18,4)) * q1) AS p_den
+  FROM pairs GROUP BY date, sku_id
+),
+day AS (SELECT date, sum(l_num) AS a, sum(l_den) AS b, sum(p_num) AS c, sum(p_den) AS d FROM own GROUP BY date),
+pull AS (
+  SELECT date, sku_id, CAST(round(
+           100 * sqrt(CAST(a AS DOUBLE) / NULLIF(b, 0) * (CAST(c AS DOUBLE) / NULLIF(d, 0)))
+         - 100 * sqrt(CAST(a - l_num AS DOUBLE) / NULLIF(b - l_den, 0) * (CAST(c - p_num AS DOUBLE) / NULLIF(d - p_den, 0))), 6) AS DECIMAL(18,6)) AS influence
+  FROM own JOIN day USING (date)
+)
+SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY abs(influence) DESC, sku_id) AS INTEGER) AS rank, sku_id, influence
+FROM pull WHERE influence IS NOT NULL
+QUALIFY rank <= 10"""
+
+PRICE_LEVEL_MONTHLY_SQL = "WITH " + _FACT + """,
+item AS (
+  SELECT sku_id, category_id, CAST(date_trunc('month', date) AS DATE) AS month,
+         CAST(sum(sales) AS DOUBLE) AS q, sum(CAST(price AS DOUBLE) * sales) / NULLIF(sum(sales), 0) AS p
+  FROM fact GROUP BY ALL HAVING sum(sales) > 0 AND sum(price * sales) > 0
+),
+member AS (
+  SELECT *, 'overall' AS dimension, 'ALL' AS dimension_id FROM item
+  UNION ALL SELECT *, 'category', CAST(category_id AS VARCHAR) FROM item
+),
+f AS (
+  SELECT a.dimension, a.dimension_id, a.month AS a, b.month AS b,
+         sqrt(sum(b.p * a.q) / sum(a.p * a.q) * (sum(b.p * b.q) / sum(a.p * b.q))) AS f
+  FROM member a JOIN member b USING (dimension, dimension_id, sku_id, category_id) GROUP BY ALL
+),
+start AS (SELECT dimension, dimension_id, min(month) AS first FROM member GROUP BY ALL),
+way AS (SELECT f.dimension, f.dimension_id, f.b AS via, f.f FROM f JOIN start s ON f.dimension = s.dimension AND f.dimension_id = s.dimension_id AND f.a = s.first)
+SELECT f.b AS month, f.dimension, f.dimension_id, 100 * exp(avg(ln(way.f * f.f))) AS index_value, CAST(count(way.f) AS INTEGER) AS links
+FROM f LEFT JOIN way ON f.dimension = way.dimension AND f.dimension_id = way.dimension_id AND f.a = way.via
+GROUP BY f.b, f.dimension, f.dimension_id"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "valid_quotes": VALID_QUOTES_SQL,
@@ -510,4 +548,6 @@ REFERENCE_SQL = {
     "daily_jump_share": DAILY_JUMP_SHARE_SQL,
     "category_contributions": CATEGORY_CONTRIBUTIONS_SQL,
     "category_contributions_monthly": CATEGORY_CONTRIBUTIONS_MONTHLY_SQL,
+    "index_drivers": INDEX_DRIVERS_SQL,
+    "price_level_monthly": PRICE_LEVEL_MONTHLY_SQL,
 }
