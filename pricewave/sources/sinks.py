@@ -9,7 +9,10 @@ is spread over many tasks, and files are sorted for Parquet min/max pruning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gzip
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewave.functions import month_key
@@ -52,16 +55,40 @@ def write_dim(dim: DataFrame, path: str) -> None:
 def write_export(rows: DataFrame, path: str, single_file: bool = True) -> None:
     """Write the export as gzip-compressed CSV with a header; NULL is an empty field.
 
-    With ``single_file`` the rows go to one file in one final task (the
-    upstream work stays parallel); otherwise every partition writes its own
-    part file, which is the choice for exports too large for one writer.
+    With ``single_file`` the file ``path`` is joined from parts written in
+    parallel: gzip files one after the other are one valid gzip file, so the
+    compressed bytes are only copied and no task sees all rows. Otherwise
+    ``path`` is a folder of part files, each with a header; choose this for
+    exports too large to be one file.
     """
-    out = rows.repartition(1) if single_file else rows
-    writer = out.write.mode("overwrite").option("header", "true").option("compression", "gzip")
+    parts = f"{path}.parts-{uuid.uuid4().hex}" if single_file else path
+    writer = rows.write.mode("overwrite").option("header", not single_file).option("compression", "gzip")
     writer = writer.option("dateFormat", "yyyy-MM-dd").option("nullValue", "")
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
-    writer.csv(path)
+    writer.csv(parts)
+    if single_file:
+        _join_gzip(rows.sparkSession, parts, path, ",".join(rows.columns) + "\n")
+
+
+def _join_gzip(spark: SparkSession, parts: str, path: str, header: str) -> None:
+    """Join the gzip files in the folder ``parts``, which was just written, behind a header, and remove the folder."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = hadoop.fs.Path(parts)
+    fs = folder.getFileSystem(conf)
+    out = fs.create(hadoop.fs.Path(path), True)
+    try:
+        out.write(gzip.compress(header.encode("utf-8")))
+        for file in sorted(status.getPath().toString() for status in fs.listStatus(folder)):
+            if file.endswith(".gz"):
+                part = fs.open(hadoop.fs.Path(file))
+                try:
+                    hadoop.io.IOUtils.copyBytes(part, out, conf, False)
+                finally:
+                    part.close()
+    finally:
+        out.close()
+    fs.delete(folder, True)
 
 
 def write_monthly_csv(quotes: DataFrame, path: str, columns: list[str]) -> None:

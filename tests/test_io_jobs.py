@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import glob
+import csv
 import gzip
 import os
 
@@ -84,14 +84,12 @@ def test_ingest_writes_month_partitions_and_overwrites(spark, warehouse):
 def test_export_is_one_gzip_csv_that_reads_back(spark, warehouse):
     hist = spark.read.parquet(table_path(data_dir("sf0.01"), "yoy_history"))
     rows = plans.export_index_csv(hist, warehouse)
-    files = glob.glob(warehouse.path("export/index_result.csv") + "/*.csv.gz")
-    assert len(files) == 1
-    with gzip.open(files[0], "rt", encoding="utf-8") as fh:
-        assert fh.readline().strip() == "date,dimension,dimension_id,yoy_pct"
-    back = spark.read.option("header", "true").schema("date date, dimension string, dimension_id string, yoy_pct double").csv(
-        warehouse.path("export/index_result.csv")
-    )
-    assert not mismatches([tuple(r) for r in back.collect()], [tuple(r) for r in rows.collect()], rel=0, abs_tol=0)
+    with gzip.open(warehouse.path("export/index_result.csv"), "rt", encoding="utf-8", newline="") as fh:
+        lines = list(csv.reader(fh))
+    assert lines[0] == ["date", "dimension", "dimension_id", "yoy_pct"]
+    back = [(day, level, member, float(pct) if pct else None) for day, level, member, pct in lines[1:]]
+    assert not mismatches(back, [tuple(r) for r in rows.collect()], rel=0, abs_tol=0)
+    assert os.listdir(warehouse.path("export")) in (["index_result.csv"], [".index_result.csv.crc", "index_result.csv"], ["index_result.csv", ".index_result.csv.crc"])
     assert rows.where(F.isnan("yoy_pct")).count() == 0
 
 
@@ -107,7 +105,7 @@ def test_refresh_twice_then_empty_leaves_same_tables(spark, warehouse):
     none = plans.refresh_all(spark, lambda: read_quotes(spark, path).where(F.lit(False)), warehouse)
     assert none.count() == 0
     assert sorted(tuple(r) for r in read_result(spark, warehouse.result).collect()) == first
-    assert glob.glob(warehouse.path("export/index_result.csv") + "/*.csv.gz")
+    assert os.path.isfile(warehouse.path("export/index_result.csv"))
 
 
 def test_window_update_replaces_only_window_dates(spark, warehouse):
