@@ -40,11 +40,11 @@ def check_quotes(quotes: DataFrame) -> None:
         raise InvalidQuotesError(f"raw quotes rejected: {problems}")
 
 
-def valid_quotes(quotes: DataFrame) -> DataFrame:
+def valid_quotes(quotes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw quotes with a usable positive price and a date, in fact column names.
 
     One row per kept raw row (repeats stay): ``sku_id, category_id, date, price, sales``.
-    ``date`` is the calendar day at the start of ``change_date``.
+    ``date`` is the calendar day at the start of ``change_date``. Raw columns named in ``keep`` follow.
     """
     return quotes.where(is_valid_price("price") & F.col("change_date").isNotNull()).select(
         F.col("product_id").alias("sku_id"),
@@ -52,6 +52,7 @@ def valid_quotes(quotes: DataFrame) -> DataFrame:
         quote_day("change_date").alias("date"),
         "price",
         "sales",
+        *keep,
     )
 
 

@@ -18,6 +18,7 @@ from pricewave.plans.jobs import (
     store_deduped_history,
     write_raw_monthly_csv,
 )
+from pricewave.plans.reload import load_raw_files, reload_raw_file
 
 __all__ = [
     "build_product_dim",
@@ -26,8 +27,10 @@ __all__ = [
     "faulted_refresh",
     "index_for_window",
     "ingest_quotes",
+    "load_raw_files",
     "quarantine_quotes",
     "refresh_all",
+    "reload_raw_file",
     "repair_facts",
     "report_yoy",
     "store_deduped_history",

@@ -10,6 +10,7 @@ return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pricewave.operators import clean, dimension, drivers, faults, indices, matc
 from pricewave.schemas import CONFIGURED_CATEGORIES, FACT_SCHEMA, QUOTE_COLUMNS, RESULT_SCHEMA
 from pricewave.sources.readers import (
     if_stored,
-    read_fact_for_dates,
+    needed_for_dates,
     read_quotes,
     read_result,
     read_stored,
@@ -259,13 +260,13 @@ def compute_yoy_index(spark: SparkSession, tables_dir: str, warehouse: Warehouse
 
 
 def index_for_window(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Recompute February 2029 only and replace those dates in the stored index result."""
+    """Recompute February 2029 only and replace those dates in the stored index result.
+
+    Only quotes of that month and of the year before it are grouped to facts.
+    """
     wh = _wh(spark, "index_for_window", warehouse, tables_dir)
-    fact = plans.ingest_quotes(_quotes(spark, tables_dir), wh)
-    if if_stored(lambda: read_result(spark, wh.result)) is None:
-        plans.compute_yoy_index(fact, wh)
-    window = read_fact_for_dates(spark, wh.fact, "2029-02-01", "2029-02-28")
-    return plans.index_for_window(window, wh, "2029-02-01", "2029-02-28")
+    first, last = dt.date(2029, 2, 1), dt.date(2029, 2, 28)
+    return plans.index_for_window(_facts(spark, tables_dir).where(needed_for_dates(first, last)), wh, first, last)
 
 
 # ---- projections -----------------------------------------------------------------------

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -153,6 +153,11 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path, FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
+def needed_for_dates(first: dt.date, last: dt.date) -> Column:
+    """Whether the index of the days from ``first`` to ``last`` needs a row's ``date``: one of them or a year before one."""
+    return F.col("date").between(F.lit(first), F.lit(last)) | F.add_months("date", 12).between(F.lit(first), F.lit(last))
+
+
 def read_fact_for_dates(spark: SparkSession, path: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Stored facts needed to index dates ``start`` to ``end``: those days and the same ones a year earlier.
 
@@ -163,9 +168,7 @@ def read_fact_for_dates(spark: SparkSession, path: str, start: dt.date | str, en
     first, last = (d if isinstance(d, dt.date) else dt.date.fromisoformat(d) for d in (start, end))
     months = [divmod(m, 12) for m in range(12 * first.year + first.month - 1, 12 * last.year + last.month)]
     wanted = sorted({f"{year - back}{month + 1:02d}" for year, month in months for back in (0, 1)})
-    current = F.col("date").between(F.lit(first), F.lit(last))
-    base = F.add_months("date", 12).between(F.lit(first), F.lit(last))
-    return read_stored(spark, path, FACT_SCHEMA).where(F.col("month").isin(wanted)).where(current | base).select(*FACT_COLUMNS)
+    return read_stored(spark, path, FACT_SCHEMA).where(F.col("month").isin(wanted)).where(needed_for_dates(first, last)).select(*FACT_COLUMNS)
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:

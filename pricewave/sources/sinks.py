@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import gzip
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,14 @@ def write_result(result: DataFrame, path: str) -> None:
     write_table(rows, path, "month")
 
 
+def replace_months(rows: DataFrame, path: str, sort_keys: list[str], emptied: Iterable[str] = ()) -> None:
+    """Replace the months that ``rows`` have, and leave no row in the months ``emptied``; other months stay."""
+    writer = monthly_layout(rows, sort_keys).write.mode("overwrite").option("compression", "zstd")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    for month in emptied:
+        write_table(rows.sparkSession.createDataFrame([], rows.schema), f"{path}/month={month}")
+
+
 def write_dim(dim: DataFrame, path: str) -> None:
     """Store ``dim_product`` (one row per SKU), replacing the previous table."""
     write_table(dim.select(*DIM_COLUMNS).sortWithinPartitions("sku_id"), path)
@@ -150,8 +159,5 @@ def replace_dates(
         whole = stored.drop("month").join(old, replaced, "left_anti").unionByName(fresh)
         write_result(whole.checkpoint(eager=True), path)
         return merged
-    rows = monthly_layout(merged, ["dimension", "dimension_id", "date"])
-    rows.write.mode("overwrite").option("compression", "zstd").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("month").parquet(path)
+    replace_months(merged, path, ["dimension", "dimension_id", "date"])
     return merged
