@@ -35,10 +35,11 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item, told apart by their texts: ids may repeat or be missing."""
     items = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    leaks = benchmark_leaks(docs.select("doc_id", "text"), items).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    told = docs.withColumn("_text", F.xxhash64("text"))
+    leaks = benchmark_leaks(told.select("_text", "text"), items, id="_text").select(F.col("id").alias("_text")).distinct()
+    return told.join(leaks, "_text", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -69,9 +69,11 @@ def benchmark_leaks(
     Words are runs of letters and digits without regard to case. An item shorter
     than a shingle is one shingle. Documents are looked at every few shingles,
     as many as still hit each similar enough window. Missing or empty texts and
-    items without a word match nothing; rows that share an id are taken
-    together; empty tables give no rows. Texts are joined only with the windows
-    marked in them, and no step gathers the rows of an item or a source.
+    items without a word match nothing; empty tables give no rows. A row is known
+    by its id and a hash of its text, so a repeated row counts once. Of different
+    texts that share an id, the best window counts; each different text without
+    an id has rows of its own. Texts are joined only with the windows marked in
+    them, and no step gathers the rows of an item or a source.
     """
     length = F.least(F.size("words"), F.lit(SHINGLE_WORDS))
     known = settled(
@@ -81,28 +83,29 @@ def benchmark_leaks(
     )
     sizes = known.groupBy("length").agg(F.min(F.size("shingles")).alias("fewest")).orderBy("length").collect()
     marks = known.select("length", "window", F.explode("shingles").alias("s")).select("length", "window", F.col("s.shingle").alias("shingle"), F.col("s.place").alias("offset")).distinct()
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where("text IS NOT NULL AND id IS NOT NULL")
+    rows = docs.select(F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("copy")).alias("doc"), F.col(text).alias("text")).where("text IS NOT NULL")
     looked_at = F.flatten(F.array(*(_looked_at(F.col("words"), r["length"], sampling_step(r["fewest"], similarity)) for r in sizes or [{"length": SHINGLE_WORDS, "fewest": 1}])))
-    seen = rows.select("id", _words(F.col("text")).alias("words")).select("id", F.size("words").alias("n_words"), F.explode(looked_at).alias("s")).select("id", "n_words", "s.*")
+    seen = rows.select("doc", _words(F.col("text")).alias("words")).select("doc", F.size("words").alias("n_words"), F.explode(looked_at).alias("s")).select("doc", "n_words", "s.*")
     start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("offset"), F.col("n_words") - F.col("window")))
-    windows = settled(seen.join(marks, ["length", "shingle"]).select("id", "length", "window", start.alias("start")).distinct())
-    wanted = windows.groupBy("id").agg(F.collect_set(F.struct("length", "window", "start")).alias("windows"))
+    windows = settled(seen.join(marks, ["length", "shingle"]).select("doc", "length", "window", start.alias("start")).distinct())
+    wanted = windows.groupBy("doc").agg(F.collect_set(F.struct("length", "window", "start")).alias("windows"))
     cut = (
-        rows.join(wanted, "id").select("id", _words(F.col("text")).alias("words"), "windows").select("id", "words", F.explode("windows").alias("w"))
-        .select("id", "w.*", F.slice("words", F.col("w.start") + 1, F.col("w.window")).alias("words"))
-        .select("id", "length", "window", "start", _shingles(F.col("words"), F.col("length"))["shingle"].alias("shingles"))
+        rows.join(wanted, "doc").select("doc", _words(F.col("text")).alias("words"), "windows").select("doc", "words", F.explode("windows").alias("w"))
+        .select("doc", "w.*", F.slice("words", F.col("w.start") + 1, F.col("w.window")).alias("words"))
+        .select("doc", "length", "window", "start", _shingles(F.col("words"), F.col("length"))["shingle"].alias("shingles"))
         .where(F.size("shingles") > 0)
         .withColumn("print", _simhash(F.col("shingles")))
     )
     cut = settled(cut)
     by_block = ["length", "window", "block", "bits"]
-    found = cut.select("id", "length", "window", "start", "print", F.explode(_blocks(F.col("print"), distance)).alias("b")).select("id", "length", "window", "start", "print", "b.*")
+    found = cut.select("doc", "length", "window", "start", "print", F.explode(_blocks(F.col("print"), distance)).alias("b")).select("doc", "length", "window", "start", "print", "b.*")
     sought = known.select("item_id", "length", "window", F.col("print").alias("item_print"), F.explode(_blocks(F.col("print"), distance)).alias("b")).select("item_id", "length", "window", "item_print", "b.*")
-    near = found.join(sought, by_block).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= distance).select("id", "start", "window", "length", "item_id").distinct()
+    near = found.join(sought, by_block).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= distance).select("doc", "start", "window", "length", "item_id").distinct()
     theirs = known.select("item_id", F.explode("shingles.shingle").alias("shingle")).groupBy("item_id", "shingle").agg(F.count(F.lit(1)).alias("w"))
-    ours = near.join(cut, ["id", "start", "window", "length"]).select("id", "start", "item_id", "window", F.explode("shingles").alias("shingle")).groupBy("id", "start", "item_id", "window", "shingle").agg(F.count(F.lit(1)).alias("v"))
+    ours = near.join(cut, ["doc", "start", "window", "length"]).dropDuplicates(["doc", "start", "window", "length", "item_id"]).select("doc", "start", "item_id", "window", F.explode("shingles").alias("shingle")).groupBy("doc", "start", "item_id", "window", "shingle").agg(F.count(F.lit(1)).alias("v"))
     size = known.select("item_id", F.size("shingles").alias("size"))
-    shared = ours.join(theirs, ["item_id", "shingle"], "left").groupBy("id", "start", "item_id").agg(F.sum("v").alias("v"), F.sum(F.least("v", F.coalesce("w", F.lit(0)))).alias("both"))
+    shared = ours.join(theirs, ["item_id", "shingle"], "left").groupBy("doc", "start", "item_id").agg(F.sum("v").alias("v"), F.sum(F.least("v", F.coalesce("w", F.lit(0)))).alias("both"))
     scored = shared.join(size, "item_id").withColumn("similarity", F.col("both") / (F.col("v") + F.col("size") - F.col("both"))).where(F.col("similarity") >= similarity)
-    best = scored.groupBy("id", "item_id").agg(F.max_by(F.struct("similarity", "start"), F.struct("similarity", -F.col("start"))).alias("best"))
+    one = F.when(F.col("doc.id").isNull(), F.col("doc.copy")).alias("copy")
+    best = scored.groupBy(F.col("doc.id").alias("id"), one, "item_id").agg(F.max_by(F.struct("similarity", "start"), F.struct("similarity", -F.col("start"))).alias("best"))
     return best.select("id", "item_id", F.col("best.similarity").alias("similarity"), F.col("best.start").alias("place"))

@@ -148,6 +148,20 @@ def test_benchmark_items_are_found_wherever_they_stand(spark, docs, none):
     assert sampling_step(1) == 1 and sampling_step(10) == 5
 
 
+def test_repeated_rows_and_rows_without_an_id_do_not_hide_benchmark_items(spark, tmp_path):
+    rng = random.Random(11)
+    item = _words(rng, 40)
+    leaks = [f"{_words(rng, 12)} {item} {_words(rng, n)}" for n in (9, 15, 21)]
+    clean = _words(rng, 80)
+    held = [(1, leaks[0]), (1, leaks[0]), (2, clean), (2, leaks[1]), (None, leaks[2]), (None, leaks[2]), (None, clean)]
+    docs = spark.createDataFrame(held, "doc_id long, text string")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = benchmark_leaks(docs, bench).collect()
+    assert sorted((r["id"] or 0, r["similarity"], r["place"]) for r in found) == [(0, 1.0, 12), (1, 1.0, 12), (2, 1.0, 12)]
+    bench.write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert {tuple(r) for r in corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect()} == {(2, clean), (None, clean)}
+
+
 def test_sources_reach_their_weights(spark, none):
     # Made-up sources; one holds most of the words.
     docs = spark.range(0, 6000).select(F.col("id").alias("doc_id"), F.expr("if(id % 10 < 7, 'hot', concat('s', id % 10))").alias("source"), F.lit("one two three four").alias("text"))
