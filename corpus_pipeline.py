@@ -29,9 +29,18 @@ def keep_varied(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id. Documents without an id stay."""
-    later = near_duplicates(docs.select("doc_id", "text")).where("component < id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates, one row: the one with the smallest id, or any if none has one.
+
+    Ids may repeat or be missing, so rows are told apart by a number of their own. It is stored with them, as
+    numbering them again could give other numbers.
+    """
+    path = f"{checkpoint_dir(spark)}/rows-{uuid.uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows.select("_row", "text"), id="_row").select(F.col("id").alias("_row"), "component")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

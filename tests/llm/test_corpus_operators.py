@@ -113,6 +113,15 @@ def test_near_duplicates_match_all_pairs(docs, rows, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, tmp_path):
+    rng = random.Random(12)
+    a, b, c, d = (_words(rng, 60) for _ in range(4))
+    held = [(5, a), (5, a), (2, b), (7, b), (7, c), (None, a), (None, d), (None, d)]
+    docs = spark.createDataFrame(held, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.keep_first_copies(spark, docs, str(tmp_path)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left) == sorted([(5, a), (2, b), (7, c), (0, d)])
+
+
 def test_a_long_list_is_searched_like_a_short_one():
     rng = np.random.default_rng(3)
     prints = np.unique(np.uint64(7) ^ (np.uint64(1) << rng.integers(24, 64, (6000, 5), dtype=np.uint64)).sum(axis=1))[:5000]
