@@ -53,8 +53,8 @@ def remove_repeated_words(docs: DataFrame, id: str = "doc_id", text: str = "text
     A word goes if it lies in a run of ``window`` words that also starts earlier:
     in a document with a smaller id or before in its own. Runs are judged on the
     input, not on what is left, and end at the document's end. See ``Repeats``
-    for how the corpus is searched; recurring phrases are located by automata, one
-    for each megabyte of text, which hold only phrases that occur there.
+    for how the corpus is searched; recurring phrases are located by a lookup of
+    their hashes, and an automaton for each megabyte of text marks the same places.
 
     A missing or empty text has no words. Documents without an id come last in
     order. Rows that share an id are taken as one document by the comparison
