@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewave.llm.decontaminate import benchmark_leaks
+from pricewave.llm.filter_audit import filter_counters, filter_interactions
+from pricewave.llm.hard_negatives import hard_negatives
 from pricewave.llm.language_model import score_texts
 from pricewave.llm.mixing import mix_sources
+from pricewave.llm.packing import pack_pieces, tokenized_pieces
 from pricewave.llm.personal import find_personal_data
 from pricewave.llm.repetition import with_repetition
 from pricewave.llm.shards import assign_shards
@@ -16,6 +21,8 @@ from pricewave.llm.substrings import remove_repeated_bytes, remove_repeated_word
 from pricewave.sources.readers import table_path
 
 SHARDS = 40
+#: Micro-batches in which the filter audit takes in the documents.
+AUDIT_BATCHES = 4
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +75,25 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds emails, IP addresses, card and phone numbers."""
     return find_personal_data(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of 2,048 tokens; ``TOKENIZER_DIR`` names the tokenizers' folder."""
+    pieces = tokenized_pieces(_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_pieces(pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove, per language, order and step; documents arrive in micro-batches."""
+    docs = _table(spark, tables_dir, "documents")
+    files = -(-len(docs.inputFiles()) // AUDIT_BATCHES)
+    # Braces make the path a pattern: only then may a streamed table be a single file.
+    arriving = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", max(1, files)).parquet(table_path(tables_dir, "{documents}"))
+    buckets = 1 + docs.count() // 256
+    return filter_interactions(filter_counters(arriving, _table(spark, tables_dir, "labels"), buckets=buckets))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh row first moves to the next of ten labels, as a known share of wrong ones."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(_table(spark, tables_dir, "embeddings").withColumn("label", moved), F.col("vec_id") % 100 == 0)
