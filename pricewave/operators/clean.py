@@ -13,7 +13,9 @@ so a SKU quoted by many sellers (a hot key) is reduced map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricewave.functions import geometric_mean, is_valid_price, jevons, quote_day, rejection_reason, round_half_up
@@ -24,22 +26,39 @@ class InvalidQuotesError(ValueError):
     """Raw quotes break a rule that must fail the whole load."""
 
 
-def check_quotes(quotes: DataFrame) -> None:
-    """Fail before anything is written if an id or sales is NULL, or sales is negative.
-
-    One aggregate pass over the three columns; raises :class:`InvalidQuotesError`.
-    """
-    bad = quotes.agg(
+def _broken_rules() -> list[Column]:
+    """Counts of raw rows that must fail a load."""
+    return [
         F.count_if(F.col("product_id").isNull()).alias("null_product"),
         F.count_if(F.col("category_id").isNull()).alias("null_category"),
         F.count_if(F.col("sales").isNull()).alias("null_sales"),
         F.count_if(F.col("sales") < 0).alias("negative_sales"),
-    ).first()
-    problems = {k: v for k, v in bad.asDict().items() if v}
+    ]
+
+
+def _fail_on(counts: dict[str, int]) -> None:
+    problems = {k: v for k, v in counts.items() if v}
     if problems:
         raise InvalidQuotesError(f"raw quotes rejected: {problems}")
 
 
+def check_quotes(quotes: DataFrame) -> None:
+    """Fail before anything is written if an id or sales is NULL, or sales is negative.
+
+    One aggregate pass over the three columns; raises :class:`InvalidQuotesError`.
+    """
+    _fail_on(quotes.agg(*_broken_rules()).first().asDict())
+
+
+def checked_while_read(quotes: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    """The same quotes, and a check of what :func:`check_quotes` asks for to call once they have been written.
+
+    The rows are counted in the pass that writes them, so they are read once.
+    """
+    seen = Observation()
+    return quotes.observe(seen, *_broken_rules()), lambda: _fail_on(seen.get)
+
+
 def valid_quotes(quotes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw quotes with a usable positive price and a date, in fact column names.
 

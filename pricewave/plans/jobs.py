@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from pricewave.operators.clean import check_quotes, fact_rows, rejected_quotes
+from pricewave.operators.clean import check_quotes, checked_while_read, fact_rows, rejected_quotes
 from pricewave.operators.dimension import product_dim
 from pricewave.operators.faults import inject_faults_exact, inject_faults_hashed
 from pricewave.operators.indices import (
@@ -37,6 +37,7 @@ from pricewave.sources.sinks import (
     write_result,
     write_table,
 )
+from pricewave.sources.versions import publish_tables
 from pricewave.sources.warehouse import Warehouse, checkpoint_dir
 
 log = logging.getLogger("pricewave")
@@ -55,6 +56,14 @@ def ingest_quotes(quotes: DataFrame, warehouse: Warehouse) -> DataFrame:
     return read_fact(quotes.sparkSession, warehouse.fact)
 
 
+def write_checked_facts(quotes: DataFrame, version: Warehouse) -> DataFrame:
+    """Store the facts of an unpublished version; fails after writing if an id or sales is NULL or sales is negative."""
+    quotes, check = checked_while_read(quotes)
+    write_fact(fact_rows(quotes), version.fact)
+    check()
+    return read_fact(quotes.sparkSession, version.fact)
+
+
 def repair_facts(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store facts with wrong prices repaired as a warehouse of their own, ``repaired``, for the index job.
 
@@ -150,29 +159,32 @@ def refresh_all(
 
     ``load_quotes`` is a callable returning the raw quotes DataFrame. With no
     raw input (missing folder or no rows) nothing is written and the result is
-    empty. Input is validated before the first overwrite, and every table is
-    overwritten, so running twice gives the same tables as once. The settings are
-    those of :func:`compute_yoy_index`; facts and dimension always hold all
-    categories. Returns one
-    row per stored table with its row count.
+    empty. The tables are written beside the former ones and published together
+    at the end, so a run that breaks off or meets invalid quotes changes nothing
+    for readers; they find the tables through
+    :func:`pricewave.sources.versions.published`. Running twice gives the same
+    tables as once. The settings are those of :func:`compute_yoy_index`; facts and
+    dimension always hold all categories. With SKU rows the export is a folder of
+    part files. Returns one row per stored table with its row count.
     """
     quotes = _quotes_or_none(load_quotes)
     if quotes is None:
         log.warning("refresh: no raw quotes found; stored tables left untouched")
         return spark.createDataFrame([], SUMMARY_SCHEMA)
-    fact = ingest_quotes(quotes, warehouse)
-    build_product_dim(fact, warehouse)
-    result = compute_yoy_index(fact, warehouse, categories, max_daily_change, include_sku)
-    export_index_csv(result, warehouse)
-    counts = [
-        table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-        for name, table in (
-            ("fact_price_daily", fact),
-            ("dim_product", spark.read.parquet(warehouse.dim)),
-            ("index_result", result),
-        )
-    ]
-    return counts[0].unionByName(counts[1]).unionByName(counts[2])
+    checkpoint_dir(spark, warehouse)
+
+    def write(version: Warehouse) -> DataFrame:
+        fact = write_checked_facts(quotes, version)
+        dim = build_product_dim(fact, version)
+        result = compute_yoy_index(fact, version, categories, max_daily_change, include_sku)
+        export_index_csv(result, version, single_file=not include_sku)
+        counts = [
+            table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+            for name, table in (("fact_price_daily", fact), ("dim_product", dim), ("index_result", result))
+        ]
+        return counts[0].unionByName(counts[1]).unionByName(counts[2])
+
+    return publish_tables(spark, warehouse, write)
 
 
 def faulted_refresh(

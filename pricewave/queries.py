@@ -28,6 +28,7 @@ from pricewave.sources.readers import (
     read_table,
     table_path,
 )
+from pricewave.sources.versions import published
 from pricewave.sources.warehouse import Warehouse, default_warehouse
 
 
@@ -305,7 +306,8 @@ def quotes_to_chart(spark: SparkSession, tables_dir: str, warehouse: Warehouse |
     """End to end: refresh from raw quotes, then the daily chart table of the stored index."""
     wh = _wh(spark, "quotes_to_chart", warehouse, tables_dir)
     plans.refresh_all(spark, lambda: _quotes(spark, tables_dir), wh)
-    return report.daily_chart_series(read_result(spark, wh.result))
+    tables = published(spark, wh)
+    return report.daily_chart_series(read_result(spark, tables.result) if tables else spark.createDataFrame([], RESULT_SCHEMA))
 
 
 # ---- stored history: report and repairs ------------------------------------------------
@@ -394,8 +396,8 @@ def configured_refresh(spark: SparkSession, tables_dir: str, warehouse: Warehous
     plans.refresh_all(
         spark, lambda: _quotes(spark, tables_dir), wh, CONFIGURED_CATEGORIES, max_daily_change=0.5, include_sku=True
     )
-    stored = if_stored(lambda: read_result(spark, wh.result))
-    return spark.createDataFrame([], RESULT_SCHEMA) if stored is None else stored
+    tables = published(spark, wh)
+    return read_result(spark, tables.result) if tables else spark.createDataFrame([], RESULT_SCHEMA)
 
 
 def index_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pricewave import plans
 from pricewave.operators import faults, indices
 from pricewave.schemas import QUOTE_COLUMNS
 from pricewave.sources.readers import read_quotes, read_result, table_path
+from pricewave.sources.versions import published
 from tests.conftest import data_dir
 
 
@@ -77,6 +78,6 @@ def test_faulted_refresh_equals_refresh_of_injected_quotes(spark, warehouse):
     other = Warehouse(warehouse.path("by_hand"))
     dirty = faults.inject_faults_hashed(quotes, rate=0.01, seed=42)
     plans.refresh_all(spark, lambda: dirty, other)
-    a = sorted(tuple(r) for r in read_result(spark, warehouse.result).collect())
-    b = sorted(tuple(r) for r in read_result(spark, other.result).collect())
+    a = sorted(tuple(r) for r in read_result(spark, published(spark, warehouse).result).collect())
+    b = sorted(tuple(r) for r in read_result(spark, published(spark, other).result).collect())
     assert a == b and len(a) > 0

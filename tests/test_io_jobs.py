@@ -14,6 +14,7 @@ from pricewave.operators import clean, indices
 from pricewave.schemas import QUOTE_COLUMNS, QUOTES_SCHEMA, RAW_QUOTE_COLUMNS
 from pricewave.sources import readers, sinks
 from pricewave.sources.readers import HeaderMismatchError, read_quotes, read_quotes_csv, read_result, table_path
+from pricewave.sources.versions import published
 from tests.builders import d, quotes
 from tests.compare import mismatches
 from tests.conftest import data_dir
@@ -96,7 +97,7 @@ def test_export_is_one_gzip_csv_that_reads_back(spark, warehouse):
 def test_refresh_twice_then_empty_leaves_same_tables(spark, warehouse):
     path = table_path(data_dir("sf0.001"), "quotes")
     summary1 = {r["table_name"]: r["rows"] for r in plans.refresh_all(spark, lambda: read_quotes(spark, path), warehouse).collect()}
-    first = sorted(tuple(r) for r in read_result(spark, warehouse.result).collect())
+    first = sorted(tuple(r) for r in read_result(spark, published(spark, warehouse).result).collect())
     summary2 = {r["table_name"]: r["rows"] for r in plans.refresh_all(spark, lambda: read_quotes(spark, path), warehouse).collect()}
     assert summary1 == summary2 and set(summary1) == {"fact_price_daily", "dim_product", "index_result"}
     missing = warehouse.path("no_such_folder")
@@ -104,8 +105,8 @@ def test_refresh_twice_then_empty_leaves_same_tables(spark, warehouse):
     assert empty.count() == 0
     none = plans.refresh_all(spark, lambda: read_quotes(spark, path).where(F.lit(False)), warehouse)
     assert none.count() == 0
-    assert sorted(tuple(r) for r in read_result(spark, warehouse.result).collect()) == first
-    assert os.path.isfile(warehouse.path("export/index_result.csv"))
+    assert sorted(tuple(r) for r in read_result(spark, published(spark, warehouse).result).collect()) == first
+    assert os.path.isfile(published(spark, warehouse).path("export/index_result.csv"))
 
 
 def test_window_update_replaces_only_window_dates(spark, warehouse):
@@ -163,7 +164,7 @@ def test_refresh_from_an_empty_folder_changes_nothing(spark, warehouse):
     os.makedirs(empty)
     summary = plans.refresh_all(spark, lambda: spark.read.parquet(empty), warehouse)
     assert summary.count() == 0
-    assert not os.path.exists(warehouse.fact) and not os.path.exists(warehouse.result)
+    assert published(spark, warehouse) is None
 
 
 def test_index_job_can_store_the_sku_level(spark, warehouse):

@@ -9,6 +9,7 @@ from pricewave import plans
 from pricewave.operators import revisions
 from pricewave.sources import sinks
 from pricewave.sources.readers import HeaderMismatchError, read_quotes_csv, read_result
+from pricewave.sources.versions import published
 from tests.builders import quotes
 
 TWO_YEARS = [(1, 100, 2.0, "2025-05-01", 1), (1, 100, 3.0, "2026-05-01", 1), (2, 200, 5.0, "2025-05-01", 2), (2, 200, 5.0, "2026-05-01", 2)]
@@ -19,7 +20,7 @@ def test_refresh_from_two_years_down_to_one(spark, warehouse):
     assert full == {"fact_price_daily": 4, "dim_product": 2, "index_result": 3}
     short = {r["table_name"]: r["rows"] for r in plans.refresh_all(spark, lambda: quotes(spark, TWO_YEARS[::2]), warehouse).collect()}
     assert short == {"fact_price_daily": 2, "dim_product": 2, "index_result": 0}
-    assert read_result(spark, warehouse.result).count() == 0
+    assert read_result(spark, published(spark, warehouse).result).count() == 0
 
 
 def test_ingest_of_invalid_quotes_gives_an_empty_table(spark, warehouse):
@@ -28,7 +29,7 @@ def test_ingest_of_invalid_quotes_gives_an_empty_table(spark, warehouse):
 
 def test_refresh_with_a_category_list(spark, warehouse):
     plans.refresh_all(spark, lambda: quotes(spark, TWO_YEARS), warehouse, categories=[100], include_sku=True)
-    rows = {(r["dimension"], r["dimension_id"]): float(r["yoy_pct"]) for r in read_result(spark, warehouse.result).collect()}
+    rows = {(r["dimension"], r["dimension_id"]): float(r["yoy_pct"]) for r in read_result(spark, published(spark, warehouse).result).collect()}
     assert rows == {("overall", "ALL"): 50.0, ("category", "100"): 50.0, ("sku", "1"): 50.0}
 
 
