@@ -4,6 +4,7 @@ Each job overwrites the tables it owns and reads back what it wrote, so the
 returned DataFrame has short lineage and matches the stored table exactly.
 """
 
+from pricewave.plans.backfill import backfill_csv
 from pricewave.plans.jobs import (
     build_product_dim,
     compute_yoy_index,
@@ -16,14 +17,18 @@ from pricewave.plans.jobs import (
     repair_facts,
     report_yoy,
     store_deduped_history,
+    write_checked_facts,
     write_raw_monthly_csv,
 )
 from pricewave.plans.reload import load_raw_files, reload_raw_file
+from pricewave.plans.sku_export import export_sku_results
 
 __all__ = [
+    "backfill_csv",
     "build_product_dim",
     "compute_yoy_index",
     "export_index_csv",
+    "export_sku_results",
     "faulted_refresh",
     "index_for_window",
     "ingest_quotes",
@@ -34,5 +39,6 @@ __all__ = [
     "repair_facts",
     "report_yoy",
     "store_deduped_history",
+    "write_checked_facts",
     "write_raw_monthly_csv",
 ]

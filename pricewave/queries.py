@@ -28,7 +28,7 @@ from pricewave.sources.readers import (
     read_table,
     table_path,
 )
-from pricewave.sources.versions import published
+from pricewave.sources.versions import publish_tables, published
 from pricewave.sources.warehouse import Warehouse, default_warehouse
 
 
@@ -79,7 +79,7 @@ def clean_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_quotes(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Whole ingest job: validate, clean and store ``fact_price_daily``; returns the stored facts."""
     wh = _wh(spark, "ingest_quotes", warehouse, tables_dir)
-    return plans.ingest_quotes(_quotes(spark, tables_dir), wh)
+    return publish_tables(spark, wh, lambda version: plans.write_checked_facts(_quotes(spark, tables_dir), version))
 
 
 def jevons_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,8 +256,7 @@ def yoy_daily_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compute_yoy_index(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Whole index job: ingest, index with jump check, store ``index_result``; returns it."""
     wh = _wh(spark, "compute_yoy_index", warehouse, tables_dir)
-    fact = plans.ingest_quotes(_quotes(spark, tables_dir), wh)
-    return plans.compute_yoy_index(fact, wh)
+    return publish_tables(spark, wh, lambda version: plans.compute_yoy_index(plans.write_checked_facts(_quotes(spark, tables_dir), version), version))
 
 
 def index_for_window(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -345,6 +344,12 @@ def export_index_csv(spark: SparkSession, tables_dir: str, warehouse: Warehouse
     return plans.export_index_csv(_history(spark, tables_dir), wh)
 
 
+def sku_export(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """SKU results with product names as compressed CSV files per category and month; returns their manifest."""
+    wh = _wh(spark, "sku_export", warehouse, tables_dir)
+    return plans.export_sku_results(plans.ingest_quotes(_quotes(spark, tables_dir), wh), wh)
+
+
 def dedupe_index_history(spark: SparkSession, tables_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Distinct stored result rows with copies and rerun conflicts; the repaired table is stored."""
     wh = _wh(spark, "dedupe_index_history", warehouse, tables_dir)

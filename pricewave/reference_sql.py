@@ -256,6 +256,11 @@ SELECT date, 'sku' AS dimension, CAST(sku_id AS VARCHAR) AS dimension_id, catego
        CAST(round(index_value - 100, 4) AS DECIMAL(18,4)) AS yoy_pct, CAST(0 AS DECIMAL(18,4)) AS mom_pct
 FROM s WHERE index_value IS NOT NULL"""
 
+SKU_EXPORT_SQL = f"""
+SELECT category_id, strftime(date, '%Y%m') AS month, count(*) AS rows, count(DISTINCT dimension_id) AS skus,
+       min(date) AS first_date, max(date) AS last_date
+FROM ({SKU_YOY_SQL}) GROUP BY ALL"""
+
 JEVONS_YOY_SQL = "WITH " + _FACT + _pairs() + """,
 levels AS (
   SELECT date, 'overall' AS dimension, 'ALL' AS dimension_id, avg(ln(p1 / p0)) AS m FROM pairs GROUP BY date
@@ -498,6 +503,7 @@ GROUP BY f.b, f.dimension, f.dimension_id"""
 
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
+    "sku_export": SKU_EXPORT_SQL,
     "valid_quotes": VALID_QUOTES_SQL,
     "rejected_quotes": REJECTED_QUOTES_SQL,
     "clean_quotes": CLEAN_QUOTES_SQL,

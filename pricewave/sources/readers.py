@@ -11,7 +11,6 @@ from __future__ import annotations
 import csv
 import datetime as dt
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,24 +25,7 @@ from pricewave.schemas import (
     RESULT_COLUMNS,
     RESULT_SCHEMA,
 )
-
-CSV_OPTIONS = {
-    "quote": '"',
-    "escape": '"',
-    "encoding": "UTF-8",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-
-#: Stands for a quoted empty field while reading, so that it stays an empty string
-#: instead of becoming NULL like an unquoted empty field.
-_EMPTY_MARK = "\u0001empty\u0001"
-
-
-class HeaderMismatchError(ValueError):
-    """Files of one load differ in their column names or lack a needed one."""
-
+from pricewave.sources.csv_records import csv_records, fields_by_name
 
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
@@ -91,46 +73,20 @@ def read_quotes_csv(
 
     The files may hold any further columns, in any order, but all the same set:
     a load whose files differ, or lack a needed column, fails before any row is
-    read (:class:`HeaderMismatchError`). Only the first line of each file is read
-    to find this out; files with the same header are then read together.
+    given out (:class:`~pricewave.sources.csv_records.HeaderMismatchError`).
 
     Values are read as text and cast by name, so NULL, NaN and infinities keep
     their meaning; an unquoted empty field is NULL and a quoted one (``""``) is
     the empty string. With ``source_file`` the path of each row's file is carried
-    as ``source_file``. A quoted field may hold line breaks; this takes one task
-    for each file, so for large files without them turn ``multi_line`` off.
+    as ``source_file``. A quoted field may hold line breaks, however large the
+    file is; where none does, turning ``multi_line`` off saves sorting the lines.
     """
-    reader = spark.read.option("header", "true").option("nullValue", "").option("emptyValue", _EMPTY_MARK)
-    reader = reader.option("multiLine", multi_line)
-    for k, v in CSV_OPTIONS.items():
-        reader = reader.option(k, v)
-    listed = spark.read.text(paths if isinstance(paths, str) else list(paths)).inputFiles()
-    to_path, to_uri = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jvm.java.net.URI
-    files: dict[tuple[str, ...], list[str]] = {}
-    for path in (to_path(to_uri(url)).toString() for url in listed):
-        header = csv_header(spark, path)
-        if header:
-            files.setdefault(tuple(header), []).append(path)
-    if len({tuple(sorted(header)) for header in files}) > 1:
-        raise HeaderMismatchError(f"files with different columns: {', '.join(sorted(names[0] for names in files.values())[:5])}")
-    missing = [c for c in needed if any(header.count(c) != 1 for header in files)]
-    if missing:
-        raise HeaderMismatchError(f"columns {missing} are not there once in each file")
-
-    def read(header: tuple[str, ...], names: list[str]) -> DataFrame:
-        places = [f"_c{i}" for i in range(len(header))]
-        rows = reader.schema(StructType([StructField(p, StringType()) for p in places])).csv(names)
-        picked = []
-        for f in QUOTES_SCHEMA.fields:
-            if f.name in header and f.name != "source_file":
-                value = F.col(places[header.index(f.name)])
-                picked.append(F.when(value == _EMPTY_MARK, F.lit("")).otherwise(value).cast(f.dataType).alias(f.name))
-        return rows.select(*picked, *([F.col("_metadata.file_path").alias("source_file")] if source_file else []))
-
-    parts = [read(header, names) for header, names in files.items()]
-    if not parts:
+    records, columns = csv_records(spark, paths, needed, multi_line)
+    if not columns:
         return spark.createDataFrame([], QUOTES_SCHEMA).select(*needed, *(["source_file"] if source_file else []))
-    return reduce(DataFrame.unionByName, parts)
+    types = {f.name: f.dataType for f in QUOTES_SCHEMA.fields if f.name in columns and f.name != "source_file"}
+    rows = fields_by_name(records, columns, list(types))
+    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in types.items()), *([F.col("file").alias("source_file")] if source_file else []))
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pricewave.functions import month_key
 from pricewave.schemas import CATEGORY, DIM_COLUMNS, FACT_COLUMNS, FISHER_YOY, OVERALL, RESULT_COLUMNS
-from pricewave.sources.readers import CSV_OPTIONS
+from pricewave.sources.csv_records import CSV_OPTIONS
 from pricewave.sources.warehouse import checkpoint_dir
 
 

@@ -13,7 +13,8 @@ from pricewave import plans
 from pricewave.operators import clean, indices
 from pricewave.schemas import QUOTE_COLUMNS, QUOTES_SCHEMA, RAW_QUOTE_COLUMNS
 from pricewave.sources import readers, sinks
-from pricewave.sources.readers import HeaderMismatchError, read_quotes, read_quotes_csv, read_result, table_path
+from pricewave.sources.csv_records import HeaderMismatchError
+from pricewave.sources.readers import read_quotes, read_quotes_csv, read_result, table_path
 from pricewave.sources.versions import published
 from tests.builders import d, quotes
 from tests.compare import mismatches

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pricewave import plans
 from pricewave.operators import revisions
 from pricewave.sources import sinks
-from pricewave.sources.readers import HeaderMismatchError, read_quotes_csv, read_result
+from pricewave.sources.csv_records import HeaderMismatchError
+from pricewave.sources.readers import read_quotes_csv, read_result
 from pricewave.sources.versions import published
 from tests.builders import quotes
 
