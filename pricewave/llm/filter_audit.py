@@ -32,8 +32,11 @@ LEAST_WORDS, LEAST_DISTINCT, MOST_CAPITALS = 100, 80, 10
 
 _CAPITALS, _SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 _NO_ID = np.iinfo(np.int64).max
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: The state of a large corpus does not fit in memory: it is kept on disk, without room set aside for each partition.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 _TOLD = pa.schema([("id", pa.int64()), ("part", pa.string()), ("text_key", pa.string()), ("fails", pa.int32())])
 
 
@@ -144,13 +147,14 @@ def filter_counters(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text
     def store(batch: DataFrame, number: int) -> None:
         batch.groupBy("part", "fails", "good", "toxic").agg(F.sum("docs").alias("docs")).write.mode("overwrite").parquet(f"{folder}/counters/batch={number}")
 
-    # The state of a large corpus does not fit in memory: it is kept on disk.
-    former = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKS)
+    former = {name: spark.conf.get(name, None) for name in _STATE_STORE}
+    for name, value in _STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         query = changes.writeStream.foreachBatch(store).option("checkpointLocation", f"{folder}/stream").trigger(availableNow=True).start()
     finally:
-        spark.conf.set(_STATE_STORE, former)
+        for name, value in former.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     spark.createDataFrame([], f"{kinds}, docs long").write.parquet(f"{folder}/counters/batch=-1")
     counters = spark.read.schema(f"{kinds}, docs long").parquet(f"{folder}/counters")
