@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from pricewave.llm.columns import BROADCAST_ROWS
 from pricewave.llm.lineage import settled
 
 #: Each source is dealt to this many blocks, which are passed in a random order.
@@ -71,9 +72,10 @@ def mix_sources(
 
     Documents without a source are a source of their own. Texts without a word
     use no tokens and follow their block. An empty table stays empty, and a
-    column already named ``mixing`` is replaced. Besides the texts themselves,
-    which are not shuffled, one row per block is handled, so a source with most
-    of the rows is no burden. The driver gets one row per source.
+    column already named ``mixing`` is replaced. One row per block is handled, so
+    a source with most of the rows is no burden. These rows are sent to the texts
+    if they are few enough; only with hundreds of sources are texts shuffled. The
+    driver gets one row per source.
     """
     drawn = F.xxhash64(F.col(id), F.lit(seed))
     block = F.pmod(drawn, F.lit(BLOCKS)).cast("int")
@@ -102,6 +104,8 @@ def mix_sources(
         plan.join(cuts, F.col("from").eqNullSafe(F.col("f")) & (F.col("block") == F.col("b")), "left")
         .select(F.struct("from", "block", "weight", "passes", "whole", "cut").alias("_plan"))
     )
+    if len(totals) * BLOCKS <= BROADCAST_ROWS:
+        plan = F.broadcast(plan)
     placed = docs.drop("mixing").join(plan, F.col(source).eqNullSafe(F.col("_plan.from")) & (block == F.col("_plan.block")))
     extra = F.col("_plan.whole") | F.coalesce(order <= F.col("_plan.cut"), F.lit(False))
     mixing = F.struct(F.col("_plan.weight").alias("weight"), tokens.alias("tokens"), (F.col("_plan.passes") + extra.cast("int")).cast("int").alias("copies"))
