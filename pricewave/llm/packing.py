@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import heapq
+import json
 import os
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,71 +22,99 @@ SEQUENCE_TOKENS = 2048
 #: Pieces that are packed together. Sequences left with room are packed once more, across groups.
 GROUP_PIECES = 1 << 13
 #: Different words whose ids a Python worker remembers.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000
+LEARNED_WORDS = 1 << 14
 
-_END = 0
+#: The token after each document. It stands among the words as one that no text has.
+_END, _CLOSE = 0, b" "
 _PIECES = pa.schema([("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
 
+class Runs:
+    """Runs of token ids by name, one after the other in one array."""
+
+    def __init__(self) -> None:
+        self.numbers: dict = {}
+        self._ids, self._ends, self._used = np.empty(1 << 16, np.uint32), np.zeros(1 << 12, np.int64), 0
+
+    def add(self, names: Iterable, ids: np.ndarray, lengths: np.ndarray) -> None:
+        known, end = len(self.numbers), self._used + len(ids)
+        if end > len(self._ids):
+            self._ids = np.concatenate((self._ids, np.empty(end, np.uint32)))
+        if known + len(lengths) >= len(self._ends):
+            self._ends = np.concatenate((self._ends, np.empty(known + len(lengths), np.int64)))
+        self._ids[self._used : end] = ids
+        self._ends[known + 1 : known + 1 + len(lengths)] = self._used + np.cumsum(lengths)
+        self.numbers.update(zip(names, range(known, known + len(lengths))))
+        self._used = end
+
+    def joined(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the chosen runs, and how many each has."""
+        starts = self._ends[chosen]
+        lengths = self._ends[chosen + 1] - starts
+        ends = np.cumsum(lengths)
+        return self._ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)], lengths
+
+
 class WordIds:
     """Token ids of texts, looked up word by word.
 
-    It suits tokenizers that drop white space and never join what it separates,
-    so that a text's ids are those of its words, one after the other. Each
-    different word is then tokenized once. Words are tokenized many at a time,
-    with a special token between them to tell them apart.
+    It suits tokenizers that drop white space, split words by a pattern and mark
+    the token that ends each piece. A text's ids are then those of its words, and
+    a word's those of its pieces, one after the other, so that each different
+    piece is tokenized once, many at a time.
     """
 
     def __init__(self, path: str, most: int = CACHED_WORDS) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer, self._most = Tokenizer.from_file(path), most
-        added = self._tokenizer.get_added_tokens_decoder()
-        self._mark, token = next((number, token.content) for number, token in sorted(added.items()) if token.special)
-        self._between = token
-        self._forget()
-
-    def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._ids, self._starts, self._used = np.empty(1 << 16, np.uint32), np.zeros(1, np.int64), 0
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain = [word for word in words if self._between.encode() not in word]
-        for at in range(0, len(plain), 4096):
-            part = plain[at : at + 4096]
-            ids = np.array(self._tokenizer.encode(self._between.join(word.decode() for word in part), add_special_tokens=False).ids, np.uint32)
-            marks = np.flatnonzero(ids == self._mark)
-            self._add(part, np.delete(ids, marks), np.diff(np.concatenate(([-1], marks, [len(ids)]))) - 1)
-        for word in set(words).difference(plain):
-            ids = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32)
-            self._add([word], ids, np.array([len(ids)]))
-
-    def _add(self, words: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
-        if self._used + len(ids) > len(self._ids):
-            self._ids = np.concatenate((self._ids[: self._used], np.empty(len(self._ids) + len(ids), np.uint32)))
-        self._ids[self._used : self._used + len(ids)] = ids
-        self._numbers.update(zip(words, range(len(self._numbers), len(self._numbers) + len(words))))
-        self._starts = np.concatenate((self._starts, self._used + np.cumsum(lengths)))
-        self._used += len(ids)
+        parts = json.loads(self._tokenizer.to_str())
+        self._pieces_of = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self._closing = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._closing[[number for token, number in parts["model"]["vocab"].items() if token.endswith(parts["model"]["end_of_word_suffix"])]] = True
+        self._special = [token["content"] for token in parts["added_tokens"]]
+        self._words, self._pieces = Runs(), Runs()
+        self._words.add([_CLOSE], np.array([_END], np.uint32), np.array([1]))
+
+    def _learn(self, new: list[bytes]) -> None:
+        # White space beyond ASCII, and special tokens, are left to the tokenizer.
+        text = b" ".join(new).decode()
+        if text.split() != text.split(" ") or any(token in text for token in self._special):
+            odd = {word for word in new if word.decode().split() != [word.decode()] or any(token.encode() in word for token in self._special)}
+            for word in odd:
+                ids = np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32)
+                self._words.add([word], ids, np.array([len(ids)]))
+            new = [word for word in new if word not in odd]
+        beyond, plain = [word for word in new if not word.isascii()], [word for word in new if word.isascii()]
+        normal, normalized = self._tokenizer.normalizer.normalize_str, []
+        for part in filter(None, (beyond, plain)):
+            together = normal(b" ".join(part).decode()).split(" ")
+            # Some characters beyond ASCII are white space to the tokenizer only; such words are taken one by one.
+            normalized += together if len(together) == len(part) else [normal(word.decode()) for word in part]
+        pieces = list(map(self._pieces_of, normalized))
+        unknown = list(set().union(*pieces).difference(self._pieces.numbers))
+        if unknown:
+            (encoded,) = self._tokenizer.encode_batch_fast([" ".join(unknown)], add_special_tokens=False)
+            ids = np.array(encoded.ids, np.uint32)
+            self._pieces.add(unknown, ids, np.diff(np.flatnonzero(self._closing[ids]), prepend=-1))
+        ids, lengths = self._pieces.joined(np.fromiter(map(self._pieces.numbers.__getitem__, chain.from_iterable(pieces)), np.int64))
+        ends, tokens = np.cumsum([0, *map(len, pieces)]), np.concatenate(([0], np.cumsum(lengths)))
+        self._words.add(beyond + plain, ids, np.diff(tokens[ends]))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each ended by id 0, and where each text begins (one more at the end)."""
-        words = [text.split() for text in texts]
-        if len(self._numbers) > self._most:
-            self._forget()
-        new = {word for part in words for word in part if word not in self._numbers}
-        if new:
-            self._learn(sorted(new))
-        number = self._numbers.__getitem__
-        chosen = np.fromiter((n for part in words for n in (*map(number, part), -1)), np.int64, sum(map(len, words)) + len(words))
-        lengths = np.where(chosen < 0, 1, self._starts[chosen + 1] - self._starts[chosen])
-        ends = np.cumsum(lengths)
-        places = np.repeat(self._starts[chosen] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
-        closing = ends[chosen < 0] - 1
-        places[closing] = 0
-        ids = self._ids[places]
-        ids[closing] = _END
-        return ids, np.concatenate(([0], closing + 1))
+        if len(self._pieces.numbers) > self._most:
+            self._pieces = Runs()
+        if len(self._words.numbers) > self._most:
+            self._words = Runs()
+            self._words.add([_CLOSE], np.array([_END], np.uint32), np.array([1]))
+        words = [[*text.split(), _CLOSE] for text in texts]
+        new = list(set().union(*words).difference(self._words.numbers))
+        for at in range(0, len(new), LEARNED_WORDS):
+            self._learn(new[at : at + LEARNED_WORDS])
+        ids, lengths = self._words.joined(np.fromiter(map(self._words.numbers.__getitem__, chain.from_iterable(words)), np.int64))
+        return ids, np.concatenate(([0], np.cumsum(lengths)))[np.cumsum([0, *map(len, words)])]
 
 
 _tokenizers: dict[str, WordIds] = {}
