@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewave.llm.columns import BROADCAST_ROWS
 from pricewave.llm.lineage import settled
 
 SHINGLE_WORDS = 5
@@ -89,6 +90,8 @@ def benchmark_leaks(
     start = F.greatest(F.lit(0), F.least(F.col("place") - F.col("offset"), F.col("n_words") - F.col("window")))
     windows = settled(seen.join(marks, ["length", "shingle"]).select("doc", "length", "window", start.alias("start")).distinct())
     wanted = windows.groupBy("doc").agg(F.collect_set(F.struct("length", "window", "start")).alias("windows"))
+    if windows.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
     cut = (
         rows.join(wanted, "doc").select("doc", _words(F.col("text")).alias("words"), "windows").select("doc", "words", F.explode("windows").alias("w"))
         .select("doc", "w.*", F.slice("words", F.col("w.start") + 1, F.col("w.window")).alias("words"))

@@ -96,7 +96,8 @@ class Corpus:
     def __init__(self, docs: DataFrame, id: str, text: str, block_bytes: int = BLOCK_BYTES) -> None:
         total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
         self.blocks = 1 + total // block_bytes
-        block = F.pmod(F.xxhash64(id), F.lit(self.blocks)).cast("int")
+        # Rows without an id are not compared with each other, so their texts may spread them.
+        block = F.pmod(F.coalesce(F.when(F.col(id).isNotNull(), F.xxhash64(id)), F.xxhash64(text)), F.lit(self.blocks)).cast("int")
         self._rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), block.alias("block")).groupBy("block")
 
     def ask(self, topic: str, collect: Collect, told: DataFrame | None = None, least: int = 2, earlier: bool = False) -> DataFrame:

@@ -169,6 +169,8 @@ class Repeats:
             own = first == windows.id[at]
             at, keys = at[own], keys[own]
             later = np.ones(len(at), bool)
-            later[np.unique(np.stack((keys, windows.id[at].astype(np.uint64))), axis=1, return_index=True)[1]] = False
+            # Rows that share an id are told apart, wherever they lie: none of them is earlier than another.
+            row = np.searchsorted(windows.runs.first, at, side="right").astype(np.uint64)
+            later[np.unique(np.stack((keys, row)), axis=1, return_index=True)[1]] = False
             result[at[later]] = True
         return result

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from pricewave.llm.columns import free_name
 from pricewave.llm.lineage import settled
 
 #: Bytes that each row takes besides its text.
@@ -58,9 +59,10 @@ def with_shards(docs: DataFrame, shards: int, id: str = "doc_id", text: str = "t
     in all three stay together. A column already named ``shard`` is replaced.
     """
     key = F.struct("id", "size", "text_crc32")
+    all_cuts, place = free_name(docs, "_cuts"), free_name(docs, "_own")
     ends = assign_shards(docs, shards, id, text).groupBy("shard").agg(F.max(key).alias("end"))
-    cuts = settled(ends.select(F.struct("end", "shard").alias("cut")).groupBy().agg(F.sort_array(F.collect_list("cut")).alias("_cuts")))
+    cuts = settled(ends.select(F.struct("end", "shard").alias("cut")).groupBy().agg(F.sort_array(F.collect_list("cut")).alias(all_cuts)))
     content = F.coalesce(F.col(text), F.lit(""))
     own = F.struct(F.col(id).alias("id"), (F.octet_length(content) + F.lit(ROW_BYTES)).cast("long").alias("size"), F.crc32(F.encode(content, "UTF-8")).alias("text_crc32"))
-    placed = docs.drop("shard").crossJoin(F.broadcast(cuts)).withColumn("_own", own)
-    return placed.withColumn("shard", F.filter("_cuts", lambda cut: cut.end >= F.col("_own"))[0]["shard"]).drop("_cuts", "_own")
+    placed = docs.drop("shard").crossJoin(F.broadcast(cuts)).withColumn(place, own)
+    return placed.withColumn("shard", F.filter(all_cuts, lambda cut: cut.end >= F.col(place))[0]["shard"]).drop(all_cuts, place)

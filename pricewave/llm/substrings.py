@@ -57,8 +57,8 @@ def remove_repeated_words(docs: DataFrame, id: str = "doc_id", text: str = "text
     their hashes, and an automaton for each megabyte of text marks the same places.
 
     A missing or empty text has no words. Documents without an id come last in
-    order. Rows that share an id are taken as one document by the comparison
-    between documents. An empty table gives no rows.
+    order and are not compared with each other, nor are rows that share an id. An
+    empty table gives no rows.
     """
     repeats = Repeats(_word_symbols, window, (min(PHRASE_WORDS, window),), by_automaton)
     fields = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string()), ("kept_sha256", pa.string())])
