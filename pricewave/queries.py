@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewave import plans
-from pricewave.operators import clean, dimension, drivers, faults, indices, matching, panel, quality, report, revisions
+from pricewave.operators import clean, dimension, drivers, faults, indices, matching, panel, quality, relaunch, report, revisions, sellers, spread
 from pricewave.schemas import CONFIGURED_CATEGORIES, FACT_SCHEMA, QUOTE_COLUMNS, RESULT_SCHEMA
 from pricewave.sources.readers import (
     if_stored,
@@ -390,6 +390,27 @@ def index_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drivers.index_drivers(_facts(spark, tables_dir))
 
 
+def index_standard_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's year-over-year index with its standard error from leaving out one SKU at a time."""
+    return spread.index_standard_error(_facts(spark, tables_dir))
+
+
+def price_change_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentiles of the year-over-year price changes of each day, weighted by sales value."""
+    return spread.price_change_distribution(matching.yoy_pairs(_facts(spark, tables_dir)))
+
+
+def relaunch_yoy_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year index in which a product relaunched under a new SKU continues the old one."""
+    master = read_table(spark, tables_dir, "sku_master")
+    return indices.yoy_index(relaunch.relaunch_facts(_quotes(spark, tables_dir), master))
+
+
+def seller_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly change of what buyers paid, split into price changes and moves between sellers."""
+    return sellers.seller_shift(read_table(spark, tables_dir, "seller_quotes"))
+
+
 def price_level_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly price level per category and overall, every month compared with every other."""
     return drivers.price_level_monthly(_facts(spark, tables_dir))

@@ -2,7 +2,7 @@
 
 Each constant is a self-contained query over the input tables registered as
 views under their names (``quotes``, ``sku_master``, ``category_rates``,
-``yoy_history``). They restate the rules in plain SQL so the Spark queries can
+``yoy_history``, ``seller_quotes``). They restate the rules in plain SQL so the Spark queries can
 be checked against an independent engine; the tests compare the two.
 Randomized queries (fault injection) have no entry.
 """
@@ -501,8 +501,85 @@ SELECT f.b AS month, f.dimension, f.dimension_id, 100 * exp(avg(ln(way.f * f.f))
 FROM f LEFT JOIN way ON f.dimension = way.dimension AND f.dimension_id = way.dimension_id AND f.a = way.via
 GROUP BY f.b, f.dimension, f.dimension_id"""
 
+INDEX_STANDARD_ERROR_SQL = "WITH " + _FACT + _pairs() + """,
+own AS (
+  SELECT date, dimension_id, sku_id, sum(CAST(p1 AS DECIMAL(18,4)) * q0) AS a, sum(CAST(p0 AS DECIMAL(18,4)) * q0) AS b,
+         sum(CAST(p1 AS DECIMAL(18,4)) * q1) AS c, sum(CAST(p0 AS DECIMAL(18,4)) * q1) AS d
+  FROM (SELECT *, unnest(['ALL', CAST(category_id AS VARCHAR)]) AS dimension_id FROM pairs) GROUP BY ALL
+),
+series AS (SELECT date, dimension_id, sum(a) AS a, sum(b) AS b, sum(c) AS c, sum(d) AS d, count(*) AS skus FROM own GROUP BY ALL),
+one_out AS (
+  SELECT s.*, 100 * sqrt(CAST(s.a AS DOUBLE) / NULLIF(s.b, 0) * (CAST(s.c AS DOUBLE) / NULLIF(s.d, 0))) AS i,
+         100 * sqrt(CAST(s.a - o.a AS DOUBLE) / NULLIF(s.b - o.b, 0) * (CAST(s.c - o.c AS DOUBLE) / NULLIF(s.d - o.d, 0))) AS without
+  FROM series s JOIN own o USING (date, dimension_id)
+)
+SELECT date, CASE dimension_id WHEN 'ALL' THEN 'overall' ELSE 'category' END AS dimension, dimension_id,
+       CAST(round(any_value(i), 6) AS DECIMAL(18,6)) AS index_value, skus,
+       CASE WHEN skus > 1 AND count(without) = skus
+            THEN CAST(round(sqrt((skus - 1) * var_pop(without)), 4) AS DECIMAL(18,4)) END AS standard_error
+FROM one_out WHERE i IS NOT NULL GROUP BY date, dimension_id, skus"""
+
+PRICE_CHANGE_DISTRIBUTION_SQL = "WITH " + _FACT + _pairs() + """,
+member AS (
+  SELECT date, unnest(['ALL', CAST(category_id AS VARCHAR)]) AS dimension_id, 100 * p1 / p0 AS change, CAST(p0 AS DECIMAL(18,4)) * q0 AS value, p1, p0
+  FROM pairs WHERE p0 > 0 AND q0 > 0
+),
+placed AS (
+  SELECT *, sum(value) OVER (PARTITION BY date, dimension_id ORDER BY change) AS held, sum(value) OVER (PARTITION BY date, dimension_id) AS total
+  FROM member
+)
+SELECT date, CASE dimension_id WHEN 'ALL' THEN 'overall' ELSE 'category' END AS dimension, dimension_id, count(*) AS pairs,
+       min(change) FILTER (100 * held >= 10 * total) AS p10, min(change) FILTER (100 * held >= 25 * total) AS p25,
+       min(change) FILTER (100 * held >= 50 * total) AS p50, min(change) FILTER (100 * held >= 75 * total) AS p75,
+       min(change) FILTER (100 * held >= 90 * total) AS p90,
+       CAST(coalesce(sum(value) FILTER (p1 > p0), 0) AS DOUBLE) / CAST(sum(value) AS DOUBLE) AS rising,
+       CAST(coalesce(sum(value) FILTER (p1 < p0), 0) AS DOUBLE) / CAST(sum(value) AS DOUBLE) AS falling
+FROM placed GROUP BY date, dimension_id"""
+
+RELAUNCH_YOY_INDEX_SQL = """
+WITH RECURSIVE titled AS (
+  SELECT sku_id, category_id, trim(regexp_replace(upper(name), '[\\s\\p{Z}]+', ' ', 'g')) AS title, listed_on, delisted_on
+  FROM sku_master WHERE delisted_on IS NULL OR delisted_on >= listed_on
+),
+link AS (
+  SELECT a.sku_id AS former_id, b.sku_id
+  FROM titled a JOIN titled b ON a.category_id = b.category_id AND a.title = b.title AND a.title <> ''
+   AND b.listed_on - a.delisted_on BETWEEN 1 AND 60
+  QUALIFY count(*) OVER (PARTITION BY a.sku_id) = 1 AND count(*) OVER (PARTITION BY b.sku_id) = 1
+),
+chain AS (
+  SELECT former_id AS first_id, sku_id FROM link WHERE former_id NOT IN (SELECT sku_id FROM link)
+  UNION ALL SELECT chain.first_id, link.sku_id FROM chain JOIN link ON link.former_id = chain.sku_id
+),""" + _VALID + """,
+fact AS (
+  SELECT date, coalesce(first_id, sku_id) AS sku_id, category_id, CAST(exp(avg(ln(price))) AS DECIMAL(18,4)) AS price, CAST(sum(sales) AS BIGINT) AS sales
+  FROM valid LEFT JOIN chain USING (sku_id) GROUP BY ALL
+)""" + _pairs() + _COMPS + _stored()
+
+SELLER_SHIFT_SQL = "WITH " + _VALID.replace("SELECT product_id", "SELECT seller_id, product_id").replace("FROM quotes", "FROM seller_quotes") + """,
+sold AS (SELECT *, CAST(date_trunc('month', date) AS DATE) AS month, unnest(['ALL', CAST(category_id AS VARCHAR)]) AS dimension_id FROM valid WHERE sales > 0),
+item AS (
+  SELECT dimension_id, month, -1 AS seller_id, sku_id, category_id, sum(sales) AS q, sum(price * sales) / sum(sales) AS p FROM sold GROUP BY ALL
+  UNION ALL
+  SELECT dimension_id, month, seller_id, sku_id, category_id, sum(sales), sum(price * sales) / sum(sales) FROM sold GROUP BY ALL
+),
+idx AS (
+  SELECT c.month, c.dimension_id, c.seller_id = -1 AS paid, 100 * sqrt(sum(c.p * b.q) / sum(b.p * b.q) * (sum(c.p * c.q) / sum(b.p * c.q))) AS i
+  FROM item c JOIN item b ON c.dimension_id = b.dimension_id AND c.seller_id = b.seller_id AND c.sku_id = b.sku_id
+   AND c.category_id = b.category_id AND c.month = b.month + INTERVAL 12 MONTH
+  GROUP BY ALL
+)
+SELECT p.month, CASE p.dimension_id WHEN 'ALL' THEN 'overall' ELSE 'category' END AS dimension, p.dimension_id,
+       p.i AS paid_index, s.i AS same_seller_index, p.i / s.i AS shift
+FROM idx p LEFT JOIN idx s ON p.month = s.month AND p.dimension_id = s.dimension_id AND NOT s.paid
+WHERE p.paid"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
+    "index_standard_error": INDEX_STANDARD_ERROR_SQL,
+    "price_change_distribution": PRICE_CHANGE_DISTRIBUTION_SQL,
+    "relaunch_yoy_index": RELAUNCH_YOY_INDEX_SQL,
+    "seller_shift": SELLER_SHIFT_SQL,
     "sku_export": SKU_EXPORT_SQL,
     "valid_quotes": VALID_QUOTES_SQL,
     "rejected_quotes": REJECTED_QUOTES_SQL,

@@ -14,7 +14,7 @@ from pricewave.reference_sql import REFERENCE_SQL
 from tests.compare import mismatches
 from tests.conftest import data_dir
 
-TABLES = ("quotes", "sku_master", "category_rates", "yoy_history")
+TABLES = ("quotes", "sku_master", "category_rates", "yoy_history", "seller_quotes")
 
 
 def _duck(folder: str) -> duckdb.DuckDBPyConnection:
