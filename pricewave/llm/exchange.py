@@ -60,7 +60,7 @@ def summed(keys: np.ndarray, counts: np.ndarray, firsts: np.ndarray) -> Known:
     return Known(keys[at], np.add.reduceat(counts[order], at), np.minimum.reduceat(firsts[order], at))
 
 
-def _packed(values: np.ndarray) -> bytes:
+def packed(values: np.ndarray) -> bytes:
     """The values' bytes; whole numbers take one, four or eight each, as few as hold them all.
 
     All first bytes come first, then all second ones: high bytes of sorted keys
@@ -71,15 +71,16 @@ def _packed(values: np.ndarray) -> bytes:
     return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
-def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    count = len(row["keys"]) // 8
+def unpacked(values: bytes, count: int, kind: type = np.int64) -> np.ndarray:
+    """What :func:`packed` has packed: ``count`` whole numbers, or values of another kind."""
+    stored = {count: np.uint8, 4 * count: np.uint32, 8 * count: kind}[len(values)]
+    planes = np.frombuffer(values, np.uint8).reshape(np.dtype(stored).itemsize, count)
+    return np.ascontiguousarray(planes.T).view(stored)[:, 0].astype(kind)
 
-    def values(packed: bytes, kind: type) -> np.ndarray:
-        planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, count)
-        return np.ascontiguousarray(planes.T).view(kind)[:, 0]
 
-    kinds = {count: np.uint8, 4 * count: np.uint32, 8 * count: np.int64}
-    return values(row["keys"], np.uint64), *(values(row[name], kinds[len(row[name])]).astype(np.int64) for name in ("counts", "firsts"))
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    count = len(row["keys"]) // 8
+    return unpacked(row["keys"], count, np.uint64), unpacked(row["counts"], count), unpacked(row["firsts"], count)
 
 
 #: Gets ids and texts of a block's documents and what earlier rounds have told, by topic.
@@ -100,11 +101,12 @@ class Corpus:
         block = F.pmod(F.coalesce(F.when(F.col(id).isNotNull(), F.xxhash64(id)), F.xxhash64(text)), F.lit(self.blocks)).cast("int")
         self._rows = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"), block.alias("block")).groupBy("block")
 
-    def ask(self, topic: str, collect: Collect, told: DataFrame | None = None, least: int = 2, earlier: bool = False) -> DataFrame:
+    def ask(self, topic: str, collect: Collect, told: DataFrame | None = None, least: int = 2, earlier: bool = False, noted: DataFrame | None = None) -> DataFrame:
         """For each block, what the corpus knows of its keys that occur ``least`` times or more.
 
         With ``earlier``, a key that occurs once in a block is told to it only if an earlier document has it.
-        Counts are told only where every key is (``least`` 0).
+        Counts are told only where every key is (``least`` 0). ``noted`` has further keys of each shard
+        (``shard, keys, firsts``, packed) that count nothing, but whose ``firsts`` are told if they are smaller.
         """
         shards = self.blocks
 
@@ -114,7 +116,7 @@ class Corpus:
             order = np.argsort(owner, kind="stable")
             bounds = np.searchsorted(owner[order], np.arange(shards + 1, dtype=np.uint64))
             rows = [(s, order[a:b]) for s, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
-            return pa.table([[s for s, _ in rows], [block] * len(rows), *([_packed(column[at]) for _, at in rows] for column in found)], schema=_ASK)
+            return pa.table([[s for s, _ in rows], [block] * len(rows), *([packed(column[at]) for _, at in rows] for column in found)], schema=_ASK)
 
         def answered(asks: pa.Table) -> pa.Table:
             columns = [list(column) for column in zip(*map(_unpacked, asks.to_pylist()), strict=True)]
@@ -125,14 +127,21 @@ class Corpus:
                 known = known._replace(counts=np.zeros_like(known.counts))
             replies = []
             for block, keys, counts, firsts in zip(asks.column("block").to_pylist(), *columns, strict=True):
+                if block < 0:
+                    continue
                 there, at = known.find(keys)
                 if earlier and len(known.keys):
                     there &= (counts > 1) | (known.firsts[at] < firsts)
                 if there.any():
-                    replies.append((block, topic, *(_packed(column[at[there]]) for column in known)))
+                    replies.append((block, topic, *(packed(column[at[there]]) for column in known)))
             return pa.table([list(column) for column in zip(*replies)] or [[]] * len(_REPLY), schema=_REPLY)
 
-        return self.visit(asked, _ASK, told).groupBy("shard").applyInArrow(answered, schema_of(_REPLY))
+        asks = self.visit(asked, _ASK, told)
+        if noted is not None:
+            # One zero byte for each key: as many as a key has bytes, over eight.
+            nothing = F.unhex(F.repeat(F.lit("00"), (F.octet_length("keys") / 8).cast("int")))
+            asks = asks.unionByName(noted.select("shard", F.lit(-1).alias("block"), "keys", nothing.alias("counts"), "firsts"))
+        return asks.groupBy("shard").applyInArrow(answered, schema_of(_REPLY))
 
     def visit(self, function: Callable[[np.ndarray, list[bytes], int, dict[str, Known]], pa.Table], fields: pa.Schema, told: DataFrame | None = None) -> DataFrame:
         """Apply a function to each block with what it has been told."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pricewave.llm.components import connected_components
 from pricewave.llm.decontaminate import benchmark_leaks, sampling_step
-from pricewave.llm.language_model import score_texts
+from pricewave.llm.language_model import CLASSES, NO_CLASS, Model, classify, fit_pairs, score_texts
 from pricewave.llm.mixing import mix_sources, mixing_exponent, tempered
 from pricewave.llm.personal import find_personal_data, learned_spans, pattern_spans, train_tagger
 from pricewave.llm.preferences import format_preferences
@@ -230,13 +230,37 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark, none):
         return " ".join(out)
 
     rows = [(i, text()) for i in range(700)] + [(900, None), (901, "never seen")]
-    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), head_words=60).collect()
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), frequent=60).collect()
     held = [r for r in found if r["held_out"] and r["n_tokens"] > 3]
     assert len(found) == 702 and held
     assert sum(r["score"] for r in held) > 0.5 * sum(r["base_score"] for r in held)
     assert score_texts(none).count() == 0
 
 
+def test_token_probabilities_add_up_over_the_whole_vocabulary():
+    # Two frequent words, two classes (of two words and one), two words seen once, and one for all unseen words.
+    keys = np.arange(1, 9, dtype=np.uint64) << np.uint64(10)
+    counts, classes = np.array([9, 7, 3, 2, 4, 1, 1, 0]), np.array([NO_CLASS, NO_CLASS, 0, 0, 5, NO_CLASS, NO_CLASS, NO_CLASS])
+    pairs = np.zeros((3, 2 + CLASSES + 1), np.int64)
+    pairs[:, [0, 1, 2, 7, -1]] = [[1, 6, 5, 0, 0], [8, 0, 0, 3, 1], [0, 1, 0, 1, 1]]
+    model = Model(keys[:2], fit_pairs(pairs), pairs.sum(axis=0))
+    for before in ([], [0], [1], [1, 4]):
+        texts = [[*keys[before], key] for key in keys]
+        ends = np.cumsum([0, *map(len, texts)])
+        there = np.searchsorted(keys, np.concatenate(texts))
+        scores = model.score(keys[there], ends, counts[there], classes[there])
+        assert abs((10.0 ** scores[ends[1:] - 1]).sum() - 1) < 1e-5
+
+
+def test_words_are_classed_by_what_they_follow():
+    # Contexts 0 and 1 are in group 0, context 2 in group 1; the last word is seen once.
+    noted = [(1, 0, 2), (1, 1, 2), (1, 2, 3), (2, 2, 2), (3, 0, 1)]
+    keys = np.array([word << 10 | context for word, context, _ in noted], np.uint64)
+    often, classes, chosen = classify(keys, np.array([n for *_, n in noted]), np.array([0, 0, 1]), np.array([0.5, 0.5]))
+    assert (often >> np.uint64(10)).tolist() == [1, 2] and classes.tolist() == [0, 1]
+    assert chosen.tolist() == [0, 0, 0, 1, NO_CLASS]
+
+
 def test_preferences_share_their_prompt(spark):
     # Made-up chat turns.
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "good"), (2, 0, "user", "a"), (3, 0, None, None), (None, 0, "user", "x")]
