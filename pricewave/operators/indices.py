@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewave.functions import fisher, fisher_components_agg, ratio, round_half_up
-from pricewave.operators.matching import matched_sums
+from pricewave.operators.matching import matched_both_ways, matched_sums
 from pricewave.schemas import (
     CATEGORY,
     FISHER_MOM,
@@ -199,6 +199,16 @@ def panel_yoy(fact: DataFrame) -> DataFrame:
     return _with_index(sums).select("date", "index_value", (F.col("index_value") - 100).alias("yoy_pct"))
 
 
+def both_matchings(fact: DataFrame) -> DataFrame:
+    """Per date, the overall index with SKUs matched within their category and with SKUs matched on id alone.
+
+    ``category_index`` equals :func:`overall_yoy`, ``panel_index`` :func:`panel_yoy`; either is NULL where undefined.
+    """
+    within = [f"within_{c}" for c in _SUMS]
+    sums = matched_both_ways(fact, 12).groupBy("date").agg(*[F.sum(c).alias(c) for c in (*within, *_SUMS)])
+    return sums.select("date", fisher(*within).alias("category_index"), fisher(*_SUMS).alias("panel_index"))
+
+
 def sku_yoy(fact: DataFrame) -> DataFrame:
     """Fisher index for every SKU and day, stored form, dimension ``'sku'``.
 

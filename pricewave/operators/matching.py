@@ -19,7 +19,7 @@ Two forms:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewave.functions import plus_months
@@ -116,6 +116,31 @@ def matched_sums(fact: DataFrame, months: int = 12, same_category: bool = True)
     Columns: ``date, sku_id[, category_id], pairs, l_num, l_den, p_num, p_den, sum_log``.
     """
     keys = ["sku_id", "category_id"] if same_category else ["sku_id"]
+    return _sides(fact, months, keys, keys).where((F.col("n1") > 0) & (F.col("n0") > 0)).select("date", *keys, *_pair_sums())
+
+
+def matched_both_ways(fact: DataFrame, months: int = 12) -> DataFrame:
+    """The four index sums per date and SKU, matched within the category and on the SKU alone.
+
+    Columns: ``date, sku_id``, ``within_l_num`` and so on for pairs within a
+    category (NULL if there are none), and ``l_num`` and so on for pairs of any
+    categories. A SKU's sides are summed per category first; both matchings follow
+    from these, so the panel is read and shuffled once.
+    """
+    names = ("l_num", "l_den", "p_num", "p_den")
+    sides = _sides(fact, months, ["sku_id", "category_id"], ["sku_id"])
+    paired = (F.col("n1") > 0) & (F.col("n0") > 0)
+    products = sides.select("*", *_pair_sums()).select("*", *[F.when(paired & F.col("category_id").isNotNull(), F.col(c)).alias(f"within_{c}") for c in names])
+    per_sku = products.groupBy("date", "sku_id").agg(*[F.sum(c).alias(c) for c in (*_SIDES, *(f"within_{c}" for c in names))])
+    sums = [c for c, name in zip(_pair_sums(), ("pairs", *names, "sum_log"), strict=True) if name in names]
+    return per_sku.where(paired).select("date", "sku_id", *[f"within_{c}" for c in names], *sums)
+
+
+_SIDES = ("n1", "s_p1", "s_q1", "s_p1q1", "s_lnp1", "n0", "s_p0", "s_q0", "s_p0q0", "s_lnp0")
+
+
+def _sides(fact: DataFrame, months: int, keys: list[str], dealt_by: list[str]) -> DataFrame:
+    """Counts and sums of the current and the base rows that meet on a date, per ``keys``; one exchange on ``dealt_by``."""
     roles = F.explode(
         F.array(
             F.struct(F.lit(True).alias("is_cur"), F.col("date").alias("key_date")),
@@ -124,17 +149,17 @@ def matched_sums(fact: DataFrame, months: int = 12, same_category: bool = True)
     )
     # Like an equi-join, a NULL key or date never matches (grouping alone would pair NULLs).
     present = F.col("date").isNotNull()
-    for k in keys:
+    for k in dealt_by:
         present = present & F.col(k).isNotNull()
     narrow = (
         fact.where(present)
         .select(*keys, "date", F.col("price").cast("double").alias("p"), F.col("sales").cast("double").alias("q"))
-        .repartition(*keys)
+        .repartition(*dealt_by)
     )
     stacked = narrow.select(*keys, "p", "q", roles.alias("role")).select(*keys, "p", "q", F.col("role.is_cur").alias("is_cur"), F.col("role.key_date").alias("date"))
     cur, base = F.col("is_cur"), ~F.col("is_cur")
     p, q = F.col("p"), F.col("q")
-    sums = stacked.groupBy("date", *keys).agg(
+    return stacked.groupBy("date", *keys).agg(
         F.count_if(cur).alias("n1"),
         F.sum(F.when(cur, p)).alias("s_p1"),
         F.sum(F.when(cur, q)).alias("s_q1"),
@@ -146,14 +171,16 @@ def matched_sums(fact: DataFrame, months: int = 12, same_category: bool = True)
         F.sum(F.when(base, p * q)).alias("s_p0q0"),
         F.sum(F.when(base, F.log(p))).alias("s_lnp0"),
     )
+
+
+def _pair_sums() -> list[Column]:
+    """Sums over all pairs of a current and a base row, from the sums of both sides."""
     n1, n0 = F.col("n1"), F.col("n0")
-    return sums.where((n1 > 0) & (n0 > 0)).select(
-        "date",
-        *keys,
+    return [
         (n1 * n0).alias("pairs"),
         (F.col("s_p1") * F.col("s_q0")).alias("l_num"),
         (n1 * F.col("s_p0q0")).alias("l_den"),
         (n0 * F.col("s_p1q1")).alias("p_num"),
         (F.col("s_p0") * F.col("s_q1")).alias("p_den"),
         (n0 * F.col("s_lnp1") - n1 * F.col("s_lnp0")).alias("sum_log"),
-    )
+    ]

@@ -141,7 +141,11 @@ def category_move_gap(category_overall: DataFrame, panel: DataFrame, rel_tol: fl
     """
     a = category_overall.select("date", F.col("index_value").alias("category_index"))
     b = panel.select("date", F.col("index_value").alias("panel_index"))
-    both = a.join(b, "date", "full_outer")
+    return differing_days(a.join(b, "date", "full_outer"), rel_tol)
+
+
+def differing_days(both: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """The dates of :func:`category_move_gap` from one table with ``category_index`` and ``panel_index``."""
     ci, pi = F.col("category_index"), F.col("panel_index")
     one_missing = ci.isNull() != pi.isNull()
     far = F.abs(pi - ci) > F.lit(rel_tol) * F.greatest(F.abs(ci), F.abs(pi))

@@ -205,10 +205,7 @@ def panel_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_move_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days where matching within the category and on SKU alone give different overall indices."""
-    fact = _facts(spark, tables_dir)
-    within = indices.overall_yoy(indices.yoy_components(fact))
-    anywhere = indices.panel_yoy(fact)
-    return quality.category_move_gap(within, anywhere)
+    return quality.differing_days(indices.both_matchings(_facts(spark, tables_dir)))
 
 
 def sku_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:

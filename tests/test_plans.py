@@ -73,3 +73,9 @@ def test_window_read_prunes_month_partitions(spark, warehouse):
 def test_pair_listing_computes_the_panel_once(spark):
     plan = _final_plan(queries.yoy_pairs(spark, data_dir("sf0.001")))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_both_matchings_read_and_shuffle_the_panel_once(spark):
+    plan = _final_plan(queries.category_move_gap(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan and "ReusedExchange" not in plan
