@@ -11,6 +11,7 @@ from pricewave.schemas import QUOTE_COLUMNS
 from pricewave.sources.readers import read_quotes, table_path
 from tests.builders import quotes
 from tests.conftest import data_dir
+from tests.metrics import shuffled_rows
 
 
 def _two_hundred(spark):
@@ -93,6 +94,13 @@ def test_exact_injection_reads_the_quotes_once(spark):
     assert plan.count("FileScan parquet") == 1
 
 
+def test_exact_injection_shuffles_the_quotes_once(spark):
+    rows = [(i, 100, 5.0, "2025-05-01", 1, f"bronze/2025-0{5 + i % 2}.csv") for i in range(60_000)]
+    out = faults.inject_faults_exact(quotes(spark, rows).select(*QUOTE_COLUMNS), rate=0.01, seed=42)
+    # Besides the quotes, there are counts of 4,096 buckets for each file and hash.
+    assert shuffled_rows(out) < 2.5 * len(rows)
+
+
 def test_exact_injection_with_a_huge_copy_group(spark):
     # Made-up file where one row is repeated 1,500 times among 500 distinct rows.
     rows = [(1, 100, 5.0, "2025-05-01", 10)] * 1500 + [(i, 100, 5.0 + i, "2025-05-02", 1) for i in range(2, 502)]
