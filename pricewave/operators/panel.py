@@ -88,16 +88,21 @@ def project_prices(
 
     SKUs without a category or without a usable list price are left out;
     listing dates are ignored. Days without a rate row give no row. Prices are
-    rounded half up to 4 decimals. SKUs are first spread over the days of the
-    span and meet the growth table on category and day, so a category with very
-    many SKUs is dealt over as many keys as there are days.
+    rounded half up to 4 decimals. SKUs are spread over the months of the span and
+    meet the growth of their category on category and month; a month becomes days
+    only after that. So a category with very many SKUs is dealt over many keys, and
+    the rows that are shuffled are months, not days.
     """
-    days = F.sequence(F.lit(_as_date(start)), F.lit(_as_date(end)))
+    first, last = (F.trunc(F.lit(_as_date(d)), "month") for d in (start, end))
+    months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
     skus = sku_master.where(F.col("category_id").isNotNull() & is_valid_price("list_price")).select(
-        "sku_id", "category_id", "list_price", *keep, F.explode(days).alias("date")
+        "sku_id", "category_id", "list_price", *keep, F.explode(months).alias("_month")
     )
-    growth = category_growth(rates, start, end, bounds)
-    return skus.join(growth, ["category_id", "date"]).select(
+    growth = category_growth(rates, start, end, bounds).groupBy("category_id", F.trunc("date", "month").alias("_month"))
+    growth = growth.agg(F.collect_list(F.struct("date", "growth")).alias("_days"))
+    # The planner takes the spread SKUs for as small as the master and would broadcast them.
+    joined = skus.join(growth.hint("shuffle_hash"), ["category_id", "_month"])
+    return joined.select("sku_id", "category_id", "list_price", *keep, F.inline("_days")).select(
         "sku_id",
         "category_id",
         "date",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricewave.operators import dimension, panel, quality, report
 from pricewave.schemas import HISTORY_SCHEMA
 from tests.builders import d, fact, quotes
+from tests.metrics import broadcast_rows, shuffled_rows
 
 
 def _history(spark, rows):
@@ -179,3 +180,12 @@ def test_sku_price_jumps_and_daily_share(spark):
     assert jumps == [(d("2027-03-14"), 100.0), (d("2027-03-16"), 0.01)]
     share = {r["date"]: (r["compared"], r["jumps"]) for r in quality.daily_jump_share(f).collect()}
     assert share == {d("2027-03-14"): (2, 1), d("2027-03-16"): (1, 1)}
+
+
+def test_projection_moves_months_not_days(spark):
+    # Made-up master and rates: 40 SKUs of one category over a year.
+    skus = spark.range(40).selectExpr("id AS sku_id", "1L AS category_id", "10.0D AS list_price")
+    rates = spark.sql("SELECT 1L AS category_id, explode(sequence(DATE'2025-05-01', DATE'2026-04-30')) AS rate_date, 0.01D AS annual_rate")
+    prices = panel.project_prices(skus, rates, "2025-05-01", "2026-04-30")
+    assert prices.count() == 40 * 365
+    assert broadcast_rows(prices) == 0 and shuffled_rows(prices) < 3_000
