@@ -19,7 +19,7 @@ Two forms:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewave.functions import plus_months
@@ -104,19 +104,22 @@ def matched_sums(fact: DataFrame, months: int = 12, same_category: bool = True)
         p_num = n0 * sum(p1*q1)  p_den = sum(p0) * sum(q1)
         sum ln(p1/p0) = n0 * sum(ln p1) - n1 * sum(ln p0)
 
-    A group holds at most one current row per category and two base rows, so
-    groups are tiny whatever the data size. The panel is first hash-partitioned
-    by SKU (and category): a SKU's rows are bounded by the calendar, so no
-    partition is skewed by a hot SKU, and the doubling and the grouping then
-    run inside each partition with no further exchange. The panel is thus read
+    The panel is first hash-partitioned by SKU (and category): a SKU's rows are
+    bounded by the calendar, so no partition is skewed by a hot SKU, and the rest
+    runs inside each partition with no further exchange. The panel is thus read
     once and shuffled once as narrow fact rows, where a self-join reads it
     twice, shuffles both sides and sorts them. Groups without both a current
     and a base row are dropped: they have no pair.
 
+    Over a year, the rows of a SKU are put in order instead, and each looks back
+    at its base days. A task then holds its fact rows once, not two groups of
+    sums for each.
+
     Columns: ``date, sku_id[, category_id], pairs, l_num, l_den, p_num, p_den, sum_log``.
     """
     keys = ["sku_id", "category_id"] if same_category else ["sku_id"]
-    return _sides(fact, months, keys, keys).where((F.col("n1") > 0) & (F.col("n0") > 0)).select("date", *keys, *_pair_sums())
+    sides = _sides_a_year_apart(fact, keys) if months == 12 else _sides(fact, months, keys, keys)
+    return sides.where((F.col("n1") > 0) & (F.col("n0") > 0)).select("date", *keys, *_pair_sums())
 
 
 def matched_both_ways(fact: DataFrame, months: int = 12) -> DataFrame:
@@ -139,6 +142,32 @@ def matched_both_ways(fact: DataFrame, months: int = 12) -> DataFrame:
 _SIDES = ("n1", "s_p1", "s_q1", "s_p1q1", "s_lnp1", "n0", "s_p0", "s_q0", "s_p0q0", "s_lnp0")
 
 
+def _narrow(fact: DataFrame, keys: list[str], dealt_by: list[str]) -> DataFrame:
+    """Keys, date, price ``p`` and sales ``q`` of the facts that can match, dealt by ``dealt_by``."""
+    # Like an equi-join, a NULL key or date never matches (grouping alone would pair NULLs).
+    present = F.col("date").isNotNull()
+    for k in dealt_by:
+        present = present & F.col(k).isNotNull()
+    narrow = fact.where(present).select(*keys, "date", F.col("price").cast("double").alias("p"), F.col("sales").cast("double").alias("q"))
+    return narrow.repartition(*dealt_by)
+
+
+def _sides_a_year_apart(fact: DataFrame, keys: list[str]) -> DataFrame:
+    """What :func:`_sides` gives for 12 months, for the dates that have current rows."""
+    # Two numbers for each day; 29 February takes the second one of 28 February, whose base it is a year later.
+    leap_day = (F.month("date") == 2) & (F.day("date") == 29)
+    number = (12 * F.year("date") + F.month("date")) * 64 + 2 * F.day("date") - F.when(leap_day, 1).otherwise(0)
+    ordered = Window.partitionBy(*keys).orderBy("_day")
+    p, q = F.col("p"), F.col("q")
+    sides = []
+    for side, frame in ((1, ordered.rangeBetween(0, 0)), (0, ordered.rangeBetween(-12 * 64, 1 - 12 * 64))):
+        sides.append(F.count(F.lit(1)).over(frame).alias(f"n{side}"))
+        for name, value in ((f"s_p{side}", p), (f"s_q{side}", q), (f"s_p{side}q{side}", p * q), (f"s_lnp{side}", F.log(p))):
+            sides.append(F.sum(value).over(frame).alias(name))
+    again = F.col("_day").eqNullSafe(F.lag("_day").over(ordered)).alias("_again")
+    return _narrow(fact, keys, keys).withColumn("_day", number).select("date", *keys, *sides, again).where("NOT _again").drop("_again")
+
+
 def _sides(fact: DataFrame, months: int, keys: list[str], dealt_by: list[str]) -> DataFrame:
     """Counts and sums of the current and the base rows that meet on a date, per ``keys``; one exchange on ``dealt_by``."""
     roles = F.explode(
@@ -147,15 +176,7 @@ def _sides(fact: DataFrame, months: int, keys: list[str], dealt_by: list[str]) -
             F.struct(F.lit(False).alias("is_cur"), plus_months("date", months).alias("key_date")),
         )
     )
-    # Like an equi-join, a NULL key or date never matches (grouping alone would pair NULLs).
-    present = F.col("date").isNotNull()
-    for k in dealt_by:
-        present = present & F.col(k).isNotNull()
-    narrow = (
-        fact.where(present)
-        .select(*keys, "date", F.col("price").cast("double").alias("p"), F.col("sales").cast("double").alias("q"))
-        .repartition(*dealt_by)
-    )
+    narrow = _narrow(fact, keys, dealt_by)
     stacked = narrow.select(*keys, "p", "q", roles.alias("role")).select(*keys, "p", "q", F.col("role.is_cur").alias("is_cur"), F.col("role.key_date").alias("date"))
     cur, base = F.col("is_cur"), ~F.col("is_cur")
     p, q = F.col("p"), F.col("q")

@@ -33,3 +33,8 @@ def shuffled_rows(df: DataFrame) -> int:
 def broadcast_rows(df: DataFrame) -> int:
     """Rows sent to the driver and from there to every task while ``df`` is collected."""
     return sum(_metrics(df, ("BroadcastExchangeExec",), "numOutputRows"))
+
+
+def grouped_rows(df: DataFrame) -> int:
+    """Groups that tasks keep in hash tables while ``df`` is collected."""
+    return sum(_metrics(df, ("HashAggregateExec",), "numOutputRows"))

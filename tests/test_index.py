@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricewave.functions import fisher, fisher_components_agg
 from pricewave.operators import indices, matching, quality
 from tests.builders import d, fact
+from tests.metrics import grouped_rows
 
 TWO_CATEGORIES = [
     (1, 100, "2026-05-01", 10, 5),
@@ -250,3 +251,12 @@ def test_fisher_between_laspeyres_and_paasche_on_real_quotes(spark):
     hi = F.greatest("laspeyres", "paasche") * F.lit(1 + 1e-12)
     assert df.count() > 1000
     assert df.where((F.col("fisher") < lo) | (F.col("fisher") > hi)).count() == 0
+
+
+def test_years_are_matched_without_groups_in_memory(spark):
+    # Made-up facts: 20 SKUs, each day from 27 February 2028 to 2 March 2029.
+    facts = spark.sql("""SELECT explode(sequence(DATE'2028-02-27', DATE'2029-03-02')) AS date, id AS sku_id, 1L AS category_id,
+                         CAST(2 AS DECIMAL(18,4)) AS price, 3L AS sales FROM range(20)""")
+    matched = matching.matched_sums(facts)
+    assert {(r["date"], r["pairs"]) for r in matched.collect()} == {(d("2029-02-27"), 1), (d("2029-02-28"), 2), (d("2029-03-01"), 1), (d("2029-03-02"), 1)}
+    assert grouped_rows(matched) == 0
