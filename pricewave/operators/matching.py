@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from pricewave.functions import plus_months
 
 
+#: Numbers for the days of a month, two for each, and room behind them.
+_MONTH = 128
+
+
 def _panel(fact: DataFrame) -> DataFrame:
     return fact.select(
         "date",
@@ -93,11 +97,9 @@ def mom_pairs(fact: DataFrame) -> DataFrame:
 def matched_sums(fact: DataFrame, months: int = 12, same_category: bool = True) -> DataFrame:
     """Sums over matched pairs per current date and SKU (and category), without a join.
 
-    Every fact row is emitted twice in one pass: as a *current* row on its own
-    date and as a *base* row on the date ``months`` calendar months later
-    (``add_months``, so 29 February feeds 28 February). Grouping by
-    ``(sku_id[, category_id], date)`` then puts each current row together with
-    exactly the base rows it matches, and every pair sum factors into sums
+    The rows of a SKU (and category) are put in order of their days, and each day
+    looks back at its base days, ``months`` calendar months earlier (``add_months``,
+    so 28 February also looks at a 29 February). Every pair sum factors into sums
     over the two sides::
 
         pairs = n1 * n0          l_num = sum(p1) * sum(q0)   l_den = n1 * sum(p0*q0)
@@ -108,18 +110,15 @@ def matched_sums(fact: DataFrame, months: int = 12, same_category: bool = True)
     bounded by the calendar, so no partition is skewed by a hot SKU, and the rest
     runs inside each partition with no further exchange. The panel is thus read
     once and shuffled once as narrow fact rows, where a self-join reads it
-    twice, shuffles both sides and sorts them. Groups without both a current
-    and a base row are dropped: they have no pair.
-
-    Over a year, the rows of a SKU are put in order instead, and each looks back
-    at its base days. A task then holds its fact rows once, not two groups of
-    sums for each.
+    twice and shuffles both sides. A task holds its fact rows once, without groups
+    of sums for each. Days without a base row are dropped: they have no pair.
 
     Columns: ``date, sku_id[, category_id], pairs, l_num, l_den, p_num, p_den, sum_log``.
     """
     keys = ["sku_id", "category_id"] if same_category else ["sku_id"]
-    sides = _sides_a_year_apart(fact, keys) if months == 12 else _sides(fact, months, keys, keys)
-    return sides.where((F.col("n1") > 0) & (F.col("n0") > 0)).select("date", *keys, *_pair_sums())
+    sides, first = _sides(months, keys)
+    days = _narrow(fact, months, keys, keys).select("date", *keys, *sides, first).where("_first AND n0 > 0")
+    return days.select("date", *keys, *_pair_sums())
 
 
 def matched_both_ways(fact: DataFrame, months: int = 12) -> DataFrame:
@@ -127,71 +126,53 @@ def matched_both_ways(fact: DataFrame, months: int = 12) -> DataFrame:
 
     Columns: ``date, sku_id``, ``within_l_num`` and so on for pairs within a
     category (NULL if there are none), and ``l_num`` and so on for pairs of any
-    categories. A SKU's sides are summed per category first; both matchings follow
-    from these, so the panel is read and shuffled once.
+    categories. The panel is read and shuffled once, by SKU. Inside each partition
+    it is put in order per category, then per SKU.
     """
     names = ("l_num", "l_den", "p_num", "p_den")
-    sides = _sides(fact, months, ["sku_id", "category_id"], ["sku_id"])
-    paired = (F.col("n1") > 0) & (F.col("n0") > 0)
-    products = sides.select("*", *_pair_sums()).select("*", *[F.when(paired & F.col("category_id").isNotNull(), F.col(c)).alias(f"within_{c}") for c in names])
-    per_sku = products.groupBy("date", "sku_id").agg(*[F.sum(c).alias(c) for c in (*_SIDES, *(f"within_{c}" for c in names))])
+    within = [f"within_{c}" for c in names]
     sums = [c for c, name in zip(_pair_sums(), ("pairs", *names, "sum_log"), strict=True) if name in names]
-    return per_sku.where(paired).select("date", "sku_id", *[f"within_{c}" for c in names], *sums)
-
-
-_SIDES = ("n1", "s_p1", "s_q1", "s_p1q1", "s_lnp1", "n0", "s_p0", "s_q0", "s_p0q0", "s_lnp0")
-
-
-def _narrow(fact: DataFrame, keys: list[str], dealt_by: list[str]) -> DataFrame:
-    """Keys, date, price ``p`` and sales ``q`` of the facts that can match, dealt by ``dealt_by``."""
+    sides, first = _sides(months, ["sku_id", "category_id"])
+    rows = _narrow(fact, months, ["sku_id", "category_id"], ["sku_id"]).select("*", *sides, first)
+    paired = F.col("_first") & (F.col("n0") > 0) & F.col("category_id").isNotNull()
+    rows = rows.select("date", "sku_id", "_day", "p", "q", *[F.when(paired, c).alias(name) for c, name in zip(sums, within, strict=True)])
+    sides, first = _sides(months, ["sku_id"])
+    same_day = Window.partitionBy("sku_id").orderBy("_day").rangeBetween(0, 0)
+    days = rows.select("date", "sku_id", *sides, first, *[F.sum(c).over(same_day).alias(c) for c in within])
+    return days.where("_first AND n0 > 0").select("date", "sku_id", *within, *sums)
+
+
+def _narrow(fact: DataFrame, months: int, keys: list[str], dealt_by: list[str]) -> DataFrame:
+    """Keys, date, price ``p``, sales ``q`` and the day's number of the facts that can match, dealt by ``dealt_by``."""
     # Like an equi-join, a NULL key or date never matches (grouping alone would pair NULLs).
     present = F.col("date").isNotNull()
     for k in dealt_by:
         present = present & F.col(k).isNotNull()
     narrow = fact.where(present).select(*keys, "date", F.col("price").cast("double").alias("p"), F.col("sales").cast("double").alias("q"))
-    return narrow.repartition(*dealt_by)
+    number = (12 * F.year("date") + F.month("date")) * _MONTH + 2 * F.day("date")
+    if months == 12:
+        # 29 February takes the second number of 28 February, whose base it is a year later.
+        number = number - F.when((F.month("date") == 2) & (F.day("date") == 29), 1).otherwise(0)
+    return narrow.repartition(*dealt_by).withColumn("_day", number)
 
 
-def _sides_a_year_apart(fact: DataFrame, keys: list[str]) -> DataFrame:
-    """What :func:`_sides` gives for 12 months, for the dates that have current rows."""
-    # Two numbers for each day; 29 February takes the second one of 28 February, whose base it is a year later.
-    leap_day = (F.month("date") == 2) & (F.day("date") == 29)
-    number = (12 * F.year("date") + F.month("date")) * 64 + 2 * F.day("date") - F.when(leap_day, 1).otherwise(0)
+def _sides(months: int, keys: list[str]) -> tuple[list[Column], Column]:
+    """Counts and sums over the rows of a row's own day and over its base rows, and whether it is the ``_first`` of its day."""
     ordered = Window.partitionBy(*keys).orderBy("_day")
+    back = -months * _MONTH
+    own, base = ordered.rangeBetween(0, 0), ordered.rangeBetween(back, back + 1)
+    # Days that the later month lacks are bases of its last day: up to three, and over a year only 29 February.
+    longer = None if months == 12 else ordered.rangeBetween(back, back + 6)
     p, q = F.col("p"), F.col("q")
     sides = []
-    for side, frame in ((1, ordered.rangeBetween(0, 0)), (0, ordered.rangeBetween(-12 * 64, 1 - 12 * 64))):
-        sides.append(F.count(F.lit(1)).over(frame).alias(f"n{side}"))
-        for name, value in ((f"s_p{side}", p), (f"s_q{side}", q), (f"s_p{side}q{side}", p * q), (f"s_lnp{side}", F.log(p))):
-            sides.append(F.sum(value).over(frame).alias(name))
-    again = F.col("_day").eqNullSafe(F.lag("_day").over(ordered)).alias("_again")
-    return _narrow(fact, keys, keys).withColumn("_day", number).select("date", *keys, *sides, again).where("NOT _again").drop("_again")
-
-
-def _sides(fact: DataFrame, months: int, keys: list[str], dealt_by: list[str]) -> DataFrame:
-    """Counts and sums of the current and the base rows that meet on a date, per ``keys``; one exchange on ``dealt_by``."""
-    roles = F.explode(
-        F.array(
-            F.struct(F.lit(True).alias("is_cur"), F.col("date").alias("key_date")),
-            F.struct(F.lit(False).alias("is_cur"), plus_months("date", months).alias("key_date")),
-        )
-    )
-    narrow = _narrow(fact, keys, dealt_by)
-    stacked = narrow.select(*keys, "p", "q", roles.alias("role")).select(*keys, "p", "q", F.col("role.is_cur").alias("is_cur"), F.col("role.key_date").alias("date"))
-    cur, base = F.col("is_cur"), ~F.col("is_cur")
-    p, q = F.col("p"), F.col("q")
-    return stacked.groupBy("date", *keys).agg(
-        F.count_if(cur).alias("n1"),
-        F.sum(F.when(cur, p)).alias("s_p1"),
-        F.sum(F.when(cur, q)).alias("s_q1"),
-        F.sum(F.when(cur, p * q)).alias("s_p1q1"),
-        F.sum(F.when(cur, F.log(p))).alias("s_lnp1"),
-        F.count_if(base).alias("n0"),
-        F.sum(F.when(base, p)).alias("s_p0"),
-        F.sum(F.when(base, q)).alias("s_q0"),
-        F.sum(F.when(base, p * q)).alias("s_p0q0"),
-        F.sum(F.when(base, F.log(p))).alias("s_lnp0"),
-    )
+    for side in (1, 0):
+        for name, value in ((f"n{side}", None), (f"s_p{side}", p), (f"s_q{side}", q), (f"s_p{side}q{side}", p * q), (f"s_lnp{side}", F.log(p))):
+            total = F.count(F.lit(1)) if value is None else F.sum(value)
+            over = total.over(own if side else base)
+            if longer is not None and not side:
+                over = F.when(F.col("date") == F.last_day("date"), total.over(longer)).otherwise(over)
+            sides.append(over.alias(name))
+    return sides, (~F.col("_day").eqNullSafe(F.lag("_day").over(ordered))).alias("_first")
 
 
 def _pair_sums() -> list[Column]:

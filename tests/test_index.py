@@ -260,3 +260,26 @@ def test_years_are_matched_without_groups_in_memory(spark):
     matched = matching.matched_sums(facts)
     assert {(r["date"], r["pairs"]) for r in matched.collect()} == {(d("2029-02-27"), 1), (d("2029-02-28"), 2), (d("2029-03-01"), 1), (d("2029-03-02"), 1)}
     assert grouped_rows(matched) == 0
+
+
+def test_both_matchings_and_months_are_matched_without_groups_in_memory(spark):
+    # Made-up facts: each day from 27 January 2027 to 2 April 2029; SKU 0 changes its category, once within a day.
+    facts = spark.sql("""SELECT date, id AS sku_id, category_id, CAST(1 + dayofyear(date) * (id + category_id) % 7 AS DECIMAL(18,4)) AS price, 1L + day(date) % 3 AS sales
+                         FROM (SELECT id, explode(sequence(DATE'2027-01-27', DATE'2029-04-02')) AS date FROM range(3))
+                         JOIN (SELECT explode(array(1L, 2L)) AS category_id) ON category_id = 1 AND (id > 0 OR date <= '2028-06-01') OR category_id = 2 AND id = 0 AND date >= '2028-06-01'""")
+    sums = ["l_num", "l_den", "p_num", "p_den"]
+    both = matching.matched_both_ways(facts)
+    assert grouped_rows(both) == 0
+
+    def listed(months, same_category):
+        pairs = matching.match_periods(facts, months, same_category).groupBy("date", "sku_id").agg(*fisher_components_agg())
+        return {(r["date"], r["sku_id"]): [r[c] for c in sums] for r in pairs.collect()}
+
+    rows = both.collect()
+    within = {(r["date"], r["sku_id"]): [r[f"within_{c}"] for c in sums] for r in rows if r["within_l_num"] is not None}
+    assert within == listed(12, True) and len(within) < len(rows)
+    assert {(r["date"], r["sku_id"]): [r[c] for c in sums] for r in rows} == listed(12, False)
+    for months in (1, 11, 13):
+        matched = matching.matched_sums(facts, months, same_category=False)
+        assert grouped_rows(matched) == 0
+        assert {(r["date"], r["sku_id"]): [r[c] for c in sums] for r in matched.collect()} == listed(months, False)
