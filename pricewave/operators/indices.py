@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewave.functions import fisher, fisher_components_agg, ratio, round_half_up
@@ -318,27 +318,21 @@ def category_contributions(components: DataFrame) -> DataFrame:
 
     which weights each SKU's price relative by ``p0 * (q0 + q1 / Q)``; the
     contributions of a date add up to the overall change exactly. Dates whose
-    overall index is undefined have no rows. Works on the small component
-    table only (one row per day and category).
+    overall index is undefined have no rows. The overall sums are put beside each
+    category's in one pass, so the components, and the panel under them, are
+    computed once.
     """
-    overall = overall_components(components).select(
-        "date",
-        F.col("l_num").alias("_B"),
-        F.col("l_den").alias("_A"),
-        F.col("p_num").alias("_D"),
-        F.col("p_den").alias("_C"),
-    )
-    q = F.sqrt(ratio("_C", "_A") * ratio("_D", "_B"))
-    with_q = overall.withColumn("_Q", q).where(F.col("_Q").isNotNull() & (F.col("_Q") > 0))
-    with_q = with_q.withColumn("overall_yoy_pct", fisher("_B", "_A", "_D", "_C") - 100)
-    joined = components.join(with_q, "date")
+    day = Window.partitionBy("date")
+    sums = zip(("_B", "_A", "_D", "_C"), _SUMS, strict=True)
+    with_q = components.select("date", "category_id", *_SUMS, *[F.sum(c).over(day).alias(name) for name, c in sums])
+    with_q = with_q.withColumn("_Q", F.sqrt(ratio("_C", "_A") * ratio("_D", "_B"))).where(F.col("_Q").isNotNull() & (F.col("_Q") > 0))
     num = (F.col("l_num") - F.col("l_den")) + (F.col("p_num") - F.col("p_den")) / F.col("_Q")
     den = F.col("_A") + F.col("_C") / F.col("_Q")
-    return joined.select(
+    return with_q.select(
         "date",
         "category_id",
         (F.lit(100.0) * num / den).alias("contribution"),
-        "overall_yoy_pct",
+        (fisher("_B", "_A", "_D", "_C") - 100).alias("overall_yoy_pct"),
     )
 
 
@@ -351,21 +345,17 @@ def monthly_contributions(daily: DataFrame) -> DataFrame:
     pairs counts as 0 for it), so the categories of a month add up exactly to
     the mean overall ``yoy_pct`` of that month's days.
     """
-    with_month = daily.withColumn("bucket", F.trunc("date", "month"))
-    overall = (
-        with_month.select("bucket", "date", "overall_yoy_pct")
-        .distinct()
-        .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("days"), F.avg("overall_yoy_pct").alias("overall_yoy_pct"))
+    first = F.row_number().over(Window.partitionBy("date").orderBy("category_id")) == 1
+    with_month = daily.withColumn("bucket", F.trunc("date", "month")).withColumn("_day_pct", F.when(first, F.col("overall_yoy_pct")))
+    per_cat = with_month.groupBy("bucket", "category_id").agg(
+        F.sum("contribution").alias("_sum"), F.count("_day_pct").alias("_days"), F.sum("_day_pct").alias("_pct")
     )
-    per_cat = with_month.groupBy("bucket", "category_id").agg(F.sum("contribution").alias("_sum"))
-    return (
-        per_cat.join(overall, "bucket")
-        .select(
-            "bucket",
-            "category_id",
-            (F.col("_sum") / F.col("days")).alias("contribution"),
-            "overall_yoy_pct",
-            "days",
-        )
+    month = Window.partitionBy("bucket")
+    days = F.sum("_days").over(month)
+    return per_cat.select(
+        "bucket",
+        "category_id",
+        (F.col("_sum") / days).alias("contribution"),
+        (F.sum("_pct").over(month) / days).alias("overall_yoy_pct"),
+        days.alias("days"),
     )

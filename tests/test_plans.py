@@ -79,3 +79,10 @@ def test_both_matchings_read_and_shuffle_the_panel_once(spark):
     plan = _final_plan(queries.category_move_gap(spark, data_dir("sf0.001")))
     assert plan.count("FileScan parquet") == 1
     assert "Join" not in plan and "ReusedExchange" not in plan
+
+
+@pytest.mark.parametrize("name", ["category_contributions", "category_contributions_monthly"])
+def test_contributions_match_the_panel_once(spark, name):
+    plan = _final_plan(getattr(queries, name)(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan and "ReusedExchange" not in plan
