@@ -19,6 +19,9 @@ Two forms:
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,13 +145,36 @@ def matched_both_ways(fact: DataFrame, months: int = 12) -> DataFrame:
     return days.where("_first AND n0 > 0").select("date", "sku_id", *within, *sums)
 
 
-def _narrow(fact: DataFrame, months: int, keys: list[str], dealt_by: list[str]) -> DataFrame:
-    """Keys, date, price ``p``, sales ``q`` and the day's number of the facts that can match, dealt by ``dealt_by``."""
+def matched_revisions(fact: DataFrame, months: int = 12) -> DataFrame:
+    """The four index sums per date, SKU and category, from prices as first published and from final ones.
+
+    ``fact`` has ``price, sales`` as they are now, ``own_price, own_sales`` as known
+    when their day was published, and ``base_price, base_sales`` as known when the
+    day ``months`` later was; NULL where there was no quote yet. Columns: ``date,
+    sku_id, category_id``, ``first_l_num`` and so on (NULL without a pair), and
+    ``l_num`` and so on. The panel is read, shuffled and put in order once.
+    """
+    keys, names = ["sku_id", "category_id"], ("l_num", "l_den", "p_num", "p_den")
+    known = {"own_p": "own_price", "own_q": "own_sales", "base_p": "base_price", "base_q": "base_sales"}
+    rows = _narrow(fact, months, keys, keys, known)
+    final, first = _sides(months, keys)
+    published, _ = _sides(months, keys, ("own_p", "own_q"), ("base_p", "base_q"))
+    sums = [c for c, name in zip(_pair_sums(), ("pairs", *names, "sum_log"), strict=True) if name in names]
+    days = rows.select("date", *keys, F.struct(*published).alias("_published"), F.struct(*final).alias("_final"), first).where("_first AND _final.n0 > 0")
+    days = days.select("date", *keys, "_final", "_published.*")
+    paired = (F.col("n1") > 0) & (F.col("n0") > 0)
+    days = days.select("date", *keys, *[F.when(paired, c).alias(f"first_{name}") for c, name in zip(sums, names, strict=True)], "_final.*")
+    return days.select("date", *keys, *[f"first_{name}" for name in names], *sums)
+
+
+def _narrow(fact: DataFrame, months: int, keys: list[str], dealt_by: list[str], more: Mapping[str, str] = MappingProxyType({})) -> DataFrame:
+    """Keys, date, price ``p``, sales ``q``, ``more`` and the day's number of the facts that can match, dealt by ``dealt_by``."""
     # Like an equi-join, a NULL key or date never matches (grouping alone would pair NULLs).
     present = F.col("date").isNotNull()
     for k in dealt_by:
         present = present & F.col(k).isNotNull()
-    narrow = fact.where(present).select(*keys, "date", F.col("price").cast("double").alias("p"), F.col("sales").cast("double").alias("q"))
+    values = {"p": "price", "q": "sales", **more}
+    narrow = fact.where(present).select(*keys, "date", *[F.col(c).cast("double").alias(name) for name, c in values.items()])
     number = (12 * F.year("date") + F.month("date")) * _MONTH + 2 * F.day("date")
     if months == 12:
         # 29 February takes the second number of 28 February, whose base it is a year later.
@@ -156,18 +182,21 @@ def _narrow(fact: DataFrame, months: int, keys: list[str], dealt_by: list[str])
     return narrow.repartition(*dealt_by).withColumn("_day", number)
 
 
-def _sides(months: int, keys: list[str]) -> tuple[list[Column], Column]:
-    """Counts and sums over the rows of a row's own day and over its base rows, and whether it is the ``_first`` of its day."""
+def _sides(months: int, keys: list[str], current: tuple[str, str] = ("p", "q"), bases: tuple[str, str] = ("p", "q")) -> tuple[list[Column], Column]:
+    """Counts and sums over the rows of a row's own day and over its base rows, and whether it is the ``_first`` of its day.
+
+    Where the two sides take price and sales from different columns, rows without a price don't count.
+    """
     ordered = Window.partitionBy(*keys).orderBy("_day")
     back = -months * _MONTH
     own, base = ordered.rangeBetween(0, 0), ordered.rangeBetween(back, back + 1)
     # Days that the later month lacks are bases of its last day: up to three, and over a year only 29 February.
     longer = None if months == 12 else ordered.rangeBetween(back, back + 6)
-    p, q = F.col("p"), F.col("q")
     sides = []
-    for side in (1, 0):
+    for side, columns in ((1, current), (0, bases)):
+        p, q = map(F.col, columns)
         for name, value in ((f"n{side}", None), (f"s_p{side}", p), (f"s_q{side}", q), (f"s_p{side}q{side}", p * q), (f"s_lnp{side}", F.log(p))):
-            total = F.count(F.lit(1)) if value is None else F.sum(value)
+            total = F.sum(value) if value is not None else F.count(F.lit(1) if current == bases else p)
             over = total.over(own if side else base)
             if longer is not None and not side:
                 over = F.when(F.col("date") == F.last_day("date"), total.over(longer)).otherwise(over)

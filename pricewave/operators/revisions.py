@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewave.functions import plus_years, quote_day
-from pricewave.operators.clean import fact_rows
-from pricewave.operators.indices import fisher_components, index_levels, store_result, yoy_index
+from pricewave.functions import fisher, geometric_mean, plus_years, quote_day, round_half_up
+from pricewave.operators.clean import valid_quotes
+from pricewave.operators.matching import matched_revisions
 from pricewave.operators.quality import file_month_index
 from pricewave.schemas import CATEGORY, OVERALL, OVERALL_ID, PRICE_DECIMAL
 
@@ -21,21 +21,24 @@ def index_revisions(quotes: DataFrame) -> DataFrame:
     A date is first published from the files up to its own month. So its current
     prices come from quotes that were on time, and its base prices, a year older,
     from quotes at most twelve months late. A change is NULL where the index did
-    not exist.
+    not exist. The quotes are grouped once for all three states of a day's price.
     """
     day = quote_day("change_date")
     late = file_month_index("source_file") - (F.year(day) * 12 + F.month(day))
-    current, base = fact_rows(quotes.where(late <= 0)), fact_rows(quotes.where(late <= 12))
-    side = ["sku_id", "category_id"]
-    pairs = current.select("date", *side, F.col("price").cast("double").alias("p1"), F.col("sales").alias("q1")).join(
-        base.select(plus_years("date").alias("date"), *side, F.col("price").cast("double").alias("p0"), F.col("sales").alias("q0")),
-        ["date", *side],
-    )
-    key = ["date", "dimension", "dimension_id"]
-    first = store_result(index_levels(fisher_components(pairs))).select(*key, F.col("yoy_pct").alias("first_pct"))
-    final = yoy_index(fact_rows(quotes)).select(*key, F.col("yoy_pct").alias("final_pct"))
+    valid = valid_quotes(quotes.withColumn("_late", late), keep=("_late",))
+    states = []
+    for name, known in (("", F.lit(True)), ("own_", F.col("_late") <= 0), ("base_", F.col("_late") <= 12)):
+        states.append(round_half_up(geometric_mean(F.when(known, F.col("price"))), 4).alias(f"{name}price"))
+        states.append(F.sum(F.when(known, F.col("sales"))).alias(f"{name}sales"))
+    sums = [f"{state}{c}" for state in ("first_", "") for c in ("l_num", "l_den", "p_num", "p_den")]
+    total = [F.sum(c).alias(c) for c in sums]
+    by_category = matched_revisions(valid.groupBy("sku_id", "category_id", "date").agg(*states)).groupBy("date", "category_id").agg(*total)
+    overall = by_category.groupBy("date").agg(*total).select("date", F.lit(OVERALL).alias("dimension"), F.lit(OVERALL_ID).alias("dimension_id"), *sums)
+    levels = overall.unionByName(by_category.select("date", F.lit(CATEGORY).alias("dimension"), F.col("category_id").cast("string").alias("dimension_id"), *sums))
+    first, final = (round_half_up(fisher(*columns) - 100, 4) for columns in (sums[:4], sums[4:]))
+    changes = levels.select("date", "dimension", "dimension_id", first.alias("first_pct"), final.alias("final_pct"))
     revision = (F.col("final_pct") - F.col("first_pct")).cast("decimal(18,4)")
-    return first.join(final, key, "full").select(*key, "first_pct", "final_pct", revision.alias("revision"))
+    return changes.where("first_pct IS NOT NULL OR final_pct IS NOT NULL").withColumn("revision", revision)
 
 
 def match_coverage(fact: DataFrame) -> DataFrame:

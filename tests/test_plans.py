@@ -86,3 +86,9 @@ def test_contributions_match_the_panel_once(spark, name):
     plan = _final_plan(getattr(queries, name)(spark, data_dir("sf0.001")))
     assert plan.count("FileScan parquet") == 1
     assert "Join" not in plan and "ReusedExchange" not in plan
+
+
+def test_revisions_group_the_quotes_once(spark):
+    plan = _final_plan(queries.index_revisions(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") == 1
+    assert "Join" not in plan
