@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewave.functions import fisher, month_start, round_half_up
-from pricewave.operators.matching import matched_sums
+from pricewave.operators.matching import matched_skus
 from pricewave.schemas import CATEGORY, OVERALL, OVERALL_ID
 
 _SUMS = ("l_num", "l_den", "p_num", "p_den")
@@ -23,7 +23,7 @@ def index_drivers(fact: DataFrame, top: int = 10) -> DataFrame:
     go by the smaller id. Each task keeps only its own ``top`` SKUs of a day
     before they are compared, so a day with very many SKUs is no burden.
     """
-    own = matched_sums(fact, 12).groupBy("date", "sku_id").agg(*[F.sum(F.col(c).cast("decimal(38,4)")).alias(c) for c in _SUMS])
+    own = matched_skus(fact).where("one_per_sku").select("date", "sku_id", *[F.col(f"sku_{c}").alias(c) for c in _SUMS])
     # One row per day: bounded by the calendar, so it is broadcast.
     totals = own.groupBy("date").agg(*[F.sum(c).alias(f"all_{c}") for c in _SUMS])
     with_it = fisher(*[F.col(f"all_{c}").cast("double") for c in _SUMS])

@@ -124,6 +124,23 @@ def matched_sums(fact: DataFrame, months: int = 12, same_category: bool = True)
     return days.select("date", *keys, *_pair_sums())
 
 
+def matched_skus(fact: DataFrame, months: int = 12) -> DataFrame:
+    """The four index sums per date, SKU and category, with those of the SKU over all its categories of the date.
+
+    Columns: ``date, sku_id, category_id, l_num`` and so on, ``sku_l_num`` and so
+    on, and ``one_per_sku``, true in one row for each date and SKU. Sums are
+    decimals, so that one taken from a total leaves exactly the rest. The panel
+    is dealt by SKU, so it is shuffled once, and no groups are kept in memory.
+    """
+    keys, names = ["sku_id", "category_id"], ("l_num", "l_den", "p_num", "p_den")
+    sides, first = _sides(months, keys)
+    days = _narrow(fact.where("category_id IS NOT NULL"), months, keys, ["sku_id"]).select("date", *keys, *sides, first).where("_first AND n0 > 0")
+    sums = days.select("date", *keys, *_pair_sums()).select("date", *keys, *[F.col(c).cast("decimal(38,4)").alias(c) for c in names])
+    same_day = Window.partitionBy("sku_id", "date").orderBy("category_id")
+    whole = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return sums.select("*", *[F.sum(c).over(whole).alias(f"sku_{c}") for c in names], (F.row_number().over(same_day) == 1).alias("one_per_sku"))
+
+
 def matched_both_ways(fact: DataFrame, months: int = 12) -> DataFrame:
     """The four index sums per date and SKU, matched within the category and on the SKU alone.
 
@@ -174,12 +191,13 @@ def _narrow(fact: DataFrame, months: int, keys: list[str], dealt_by: list[str],
     for k in dealt_by:
         present = present & F.col(k).isNotNull()
     values = {"p": "price", "q": "sales", **more}
-    narrow = fact.where(present).select(*keys, "date", *[F.col(c).cast("double").alias(name) for name, c in values.items()])
+    # Decimals and whole numbers take less room in the shuffle than doubles do.
+    narrow = fact.where(present).select(*keys, "date", *[F.col(c).alias(name) for name, c in values.items()]).repartition(*dealt_by)
     number = (12 * F.year("date") + F.month("date")) * _MONTH + 2 * F.day("date")
     if months == 12:
         # 29 February takes the second number of 28 February, whose base it is a year later.
         number = number - F.when((F.month("date") == 2) & (F.day("date") == 29), 1).otherwise(0)
-    return narrow.repartition(*dealt_by).withColumn("_day", number)
+    return narrow.select(*keys, "date", *[F.col(name).cast("double").alias(name) for name in values], number.alias("_day"))
 
 
 def _sides(months: int, keys: list[str], current: tuple[str, str] = ("p", "q"), bases: tuple[str, str] = ("p", "q")) -> tuple[list[Column], Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewave.functions import fisher, round_half_up
-from pricewave.operators.matching import matched_sums
+from pricewave.operators.matching import matched_skus
 from pricewave.schemas import CATEGORY, OVERALL, OVERALL_ID
 
 _SUMS = ("l_num", "l_den", "p_num", "p_den")
@@ -36,16 +36,15 @@ def index_standard_error(fact: DataFrame) -> DataFrame:
     all that there is leaves exactly 0.
     """
     series = ["date", "dimension_id"]
-    own = (
-        matched_sums(fact, 12)
-        .select("date", "sku_id", _series_ids().alias("dimension_id"), *[F.col(c).cast("decimal(38,4)").alias(c) for c in _SUMS])
-        .groupBy(*series, "sku_id")
-        .agg(*[F.sum(c).alias(c) for c in _SUMS])
-    )
-    totals = own.groupBy(*series).agg(*[F.sum(c).alias(f"all_{c}") for c in _SUMS])
+    matched = matched_skus(fact)
+    in_category = F.struct(F.col("category_id").cast("string").alias("dimension_id"), *_SUMS)
+    in_all = F.when(F.col("one_per_sku"), F.struct(F.lit(OVERALL_ID).alias("dimension_id"), *[F.col(f"sku_{c}").alias(c) for c in _SUMS]))
+    own = matched.select("date", F.explode(F.array(in_category, in_all)).alias("own")).where("own IS NOT NULL").select("date", "own.*")
+    whole_series = Window.partitionBy(*series)
+    sums = own.select("*", *[F.sum(c).over(whole_series).alias(f"all_{c}") for c in _SUMS])
     whole = fisher(*[F.col(f"all_{c}").cast("double") for c in _SUMS])
     without = fisher(*[(F.col(f"all_{c}") - F.col(c)).cast("double") for c in _SUMS])
-    left_out = own.join(totals.withColumn("whole", whole).where("whole IS NOT NULL"), series).select(*series, "whole", without.alias("without"))
+    left_out = sums.select(*series, whole.alias("whole"), without.alias("without")).where("whole IS NOT NULL")
     errors = left_out.groupBy(*series).agg(
         F.first("whole").alias("whole"), F.count(F.lit(1)).alias("skus"), F.count("without").alias("defined"), F.var_pop("without").alias("variance")
     )

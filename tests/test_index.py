@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewave.functions import fisher, fisher_components_agg
-from pricewave.operators import indices, matching, quality
+from pricewave.operators import drivers, indices, matching, quality, spread
 from tests.builders import d, fact
-from tests.metrics import grouped_rows
+from tests.metrics import grouped_rows, shuffled_rows
 
 TWO_CATEGORIES = [
     (1, 100, "2026-05-01", 10, 5),
@@ -283,3 +283,16 @@ def test_both_matchings_and_months_are_matched_without_groups_in_memory(spark):
         matched = matching.matched_sums(facts, months, same_category=False)
         assert grouped_rows(matched) == 0
         assert {(r["date"], r["sku_id"]): [r[c] for c in sums] for r in matched.collect()} == listed(months, False)
+
+
+@pytest.mark.parametrize("query", [spread.index_standard_error, drivers.index_drivers])
+def test_single_skus_are_left_out_without_groups_in_memory(spark, query):
+    # Made-up facts: 2,000 SKUs on three days of two years; every fourth is listed in two categories.
+    facts = spark.sql("""SELECT make_date(year, 5, day) AS date, id AS sku_id, category_id, CAST(1 + (id * day + year) % 7 AS DECIMAL(18,4)) AS price, 1 + id % 3 AS sales
+                         FROM range(2000) JOIN (SELECT explode(array(2027, 2028)) AS year) JOIN (SELECT explode(array(1, 2, 3)) AS day)
+                         JOIN (SELECT explode(array(1L, 2L)) AS category_id) ON category_id = 1 OR id % 4 = 0""")
+    found = query(facts)
+    # Days and series are grouped, SKUs are not.
+    assert grouped_rows(found) < 1000
+    # The facts go through one shuffle before the day's sums, and their sums through one more at most.
+    assert shuffled_rows(found) < 15_000 + 2 * 7_500 + 1000
