@@ -7,8 +7,9 @@ to one geometric-mean price and summed sales per SKU, category and day:
     quotes -> valid_quotes -> clean_quotes -> fact rows (price at 4 decimals)
 
 Exact repeats are summed, never removed: a row that arrived twice counts twice.
-The collapse is one hash aggregate whose partial step runs before the shuffle,
-so a SKU quoted by many sellers (a hot key) is reduced map-side.
+The quotes are dealt by SKU, category and day before they are grouped, so a task
+holds the groups of its own share only, however large the files are that were read.
+The days of a SKU quoted by many sellers (a hot key) lie in many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricewave.functions import geometric_mean, is_valid_price, jevons, quote_day, rejection_reason, round_half_up
+from pricewave.operators.dealing import dealt
 from pricewave.schemas import QUOTE_COLUMNS
 
 
@@ -85,7 +87,8 @@ def rejected_quotes(quotes: DataFrame) -> DataFrame:
 
 def collapse_quotes(valid: DataFrame) -> DataFrame:
     """One row per (SKU, category, day): geometric-mean price (unrounded) and summed sales."""
-    return valid.groupBy("sku_id", "category_id", "date").agg(
+    keys = ["sku_id", "category_id", "date"]
+    return dealt(valid, *keys).groupBy(*keys).agg(
         geometric_mean("price").alias("price"),
         F.sum("sales").alias("sales"),
     ).select("date", "sku_id", "category_id", "price", "sales")

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewave.functions import plus_months
-
+from pricewave.operators.dealing import dealt
 
 #: Numbers for the days of a month, two for each, and room behind them.
 _MONTH = 128
@@ -192,12 +192,12 @@ def _narrow(fact: DataFrame, months: int, keys: list[str], dealt_by: list[str],
         present = present & F.col(k).isNotNull()
     values = {"p": "price", "q": "sales", **more}
     # Decimals and whole numbers take less room in the shuffle than doubles do.
-    narrow = fact.where(present).select(*keys, "date", *[F.col(c).alias(name) for name, c in values.items()]).repartition(*dealt_by)
+    narrow = fact.where(present).select(*keys, "date", *[F.col(c).alias(name) for name, c in values.items()])
     number = (12 * F.year("date") + F.month("date")) * _MONTH + 2 * F.day("date")
     if months == 12:
         # 29 February takes the second number of 28 February, whose base it is a year later.
         number = number - F.when((F.month("date") == 2) & (F.day("date") == 29), 1).otherwise(0)
-    return narrow.select(*keys, "date", *[F.col(name).cast("double").alias(name) for name in values], number.alias("_day"))
+    return dealt(narrow, *dealt_by).select(*keys, "date", *[F.col(name).cast("double").alias(name) for name in values], number.alias("_day"))
 
 
 def _sides(months: int, keys: list[str], current: tuple[str, str] = ("p", "q"), bases: tuple[str, str] = ("p", "q")) -> tuple[list[Column], Column]:

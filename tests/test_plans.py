@@ -92,3 +92,9 @@ def test_revisions_group_the_quotes_once(spark):
     plan = _final_plan(queries.index_revisions(spark, data_dir("sf0.001")))
     assert plan.count("FileScan parquet") == 1
     assert "Join" not in plan
+
+
+def test_quotes_are_dealt_before_they_are_grouped(spark):
+    plan = _final_plan(queries.clean_quotes(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("partial_avg") < plan.index("Exchange hashpartitioning")
