@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewave import plans
-from pricewave.operators import revisions
+from pricewave.operators import clean, revisions
 from pricewave.sources import sinks
 from pricewave.sources.csv_records import HeaderMismatchError
 from pricewave.sources.readers import read_quotes_csv, read_result
@@ -107,3 +107,13 @@ def test_repair_of_a_feed_in_cents(spark, warehouse):
     rows = sorted(plans.repair_facts(fact, warehouse).collect(), key=lambda r: r["date"])
     assert [float(r["price"]) for r in rows] == [2.0, 2.0, 2.1, 2.1, 2.1, 2.1, 2.1, 30.0, 30.0, 30.0, 30.0]
     assert [r["repaired"] for r in rows] == [i == 2 for i in range(11)]
+
+
+def test_checked_facts_are_shuffled_once(spark, warehouse, monkeypatch):
+    written, write = [], sinks.write_table
+    monkeypatch.setattr(sinks, "write_table", lambda rows, *args: (written.append(rows), write(rows, *args)))
+    raw = quotes(spark, [(i % 3, 1, 2.0 + i, f"2027-0{1 + i % 4}-0{1 + i % 5}", i) for i in range(60)])
+    stored = plans.write_checked_facts(raw, warehouse)
+    plan = written[0]._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1
+    assert sorted(stored.collect()) == sorted(clean.fact_rows(raw).collect())
